@@ -53,7 +53,7 @@ def prefix(field: str, value: str) -> Column:
 
 def wildcard(field: str, pattern: str) -> Column:
     """Whole-value wildcard: * any run, ? one character, all else literal."""
-    return F.col(field).like(wildcard_to_like(pattern), "\\")
+    return F.col(field).like(wildcard_to_like(pattern))
 
 
 def must_not(pred: Column) -> Column:

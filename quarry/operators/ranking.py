@@ -26,10 +26,8 @@ query terms only, never by pairing occurrences.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
 
 from quarry.functions.text import auto_edits, literal_tokens, tokens
 
@@ -219,36 +217,40 @@ def match_counts(spark: SparkSession, docs: DataFrame, id_col: str, text_col: st
 
 # ----------------------------------------------------------------- fuzzy ---
 
-def osa_distance(a: str, b: str) -> int:
-    """Optimal-string-alignment distance: insertions, deletions,
-    substitutions and adjacent swaps each cost one edit."""
-    la, lb = len(a), len(b)
-    prev2 = None
-    prev = list(range(lb + 1))
-    for i in range(1, la + 1):
-        cur = [i] + [0] * lb
-        for j in range(1, lb + 1):
-            cost = 0 if a[i - 1] == b[j - 1] else 1
-            v = min(prev[j] + 1, cur[j - 1] + 1, prev[j - 1] + cost)
-            if i > 1 and j > 1 and a[i - 1] == b[j - 2] and a[i - 2] == b[j - 1]:
-                v = min(v, prev2[j - 2] + 1)
-            cur[j] = v
-        prev2, prev = prev, cur
-    return prev[lb]
-
-
-@F.pandas_udf(IntegerType())
-def osa_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([osa_distance(x, y) for x, y in zip(a, b)], dtype="int32")
+def swap_variants(term: str, max_swaps: int) -> list[tuple[str, int]]:
+    """`term` with up to `max_swaps` disjoint adjacent swaps applied, each
+    with its swap count; the unswapped term comes first."""
+    out = {term: 0}
+    frontier = [(term, 0, 0)]
+    for _ in range(max_swaps):
+        nxt = []
+        for t, n, start in frontier:
+            for i in range(start, len(t) - 1):
+                if t[i] == t[i + 1]:
+                    continue
+                v = t[:i] + t[i + 1] + t[i] + t[i + 2:]
+                if v not in out or out[v] > n + 1:
+                    out[v] = n + 1
+                nxt.append((v, n + 1, i + 2))
+        frontier = nxt
+    return sorted(out.items(), key=lambda kv: (kv[1], kv[0]))
+
+
+def swap_edit_distance(col: Column, term: str, max_edits: int) -> Column:
+    """Edit distance from `col` to the literal `term` where an adjacent swap
+    counts as one edit: the least of (swaps + levenshtein) over the term's
+    swap variants.  Runs in the JVM; exact up to `max_edits`."""
+    parts = [F.lit(n) + F.levenshtein(col, F.lit(v)) for v, n in swap_variants(term, max_edits)]
+    return F.least(*parts) if len(parts) > 1 else parts[0]
 
 
 def fuzzy_expansions(vocab: DataFrame, query_terms: list[str], max_expansions: int | None = 50) -> DataFrame:
     """(slot, qterm, term, edits): vocabulary terms within AUTO edits of each
     query token, the `max_expansions` closest per token (ties by term).
 
-    Spark's thresholded ``levenshtein`` (a swap counts two there) is a cheap,
-    JVM-side pre-filter: an edit distance of k with swaps implies a plain one
-    of at most 2k.  Only the survivors get the exact swap-aware distance.
+    Spark's thresholded ``levenshtein`` (a swap counts two there) is a cheap
+    pre-filter: an edit distance of k with swaps implies a plain one of at
+    most 2k.  Only the survivors get the swap-aware distance.
     """
     cands = []
     for slot, q in enumerate(query_terms):
@@ -258,13 +260,15 @@ def fuzzy_expansions(vocab: DataFrame, query_terms: list[str], max_expansions: i
         else:
             ok = ((F.abs(F.length("term") - F.lit(len(q))) <= k)
                   & (F.levenshtein(F.col("term"), F.lit(q), 2 * k) >= 0))
+        dist = F.lit(0) if k == 0 else swap_edit_distance(F.col("term"), q, k)
         cands.append(F.struct(F.lit(slot).alias("slot"), F.lit(q).alias("qterm"),
-                              F.lit(k).alias("k"), ok.alias("ok")))
+                              F.lit(k).alias("k"), ok.alias("ok"), F.when(ok, dist).alias("edits")))
     if not cands:
         return vocab.sparkSession.createDataFrame([], "slot int, qterm string, term string, edits int")
     c = (vocab.select("term", F.explode(F.filter(F.array(*cands), lambda x: x["ok"])).alias("c"))
-         .select(F.col("c.slot").alias("slot"), F.col("c.qterm").alias("qterm"), "term", F.col("c.k").alias("k")))
-    c = c.withColumn("edits", osa_udf(F.col("term"), F.col("qterm"))).where(F.col("edits") <= F.col("k")).drop("k")
+         .select(F.col("c.slot").alias("slot"), F.col("c.qterm").alias("qterm"), "term",
+                 F.col("c.edits").cast("int").alias("edits"), F.col("c.k").alias("k")))
+    c = c.where(F.col("edits") <= F.col("k")).drop("k")
     if max_expansions is None:
         return c
     from quarry.operators.paging import top_k_per_group

@@ -25,7 +25,7 @@ def rescore(spark: SparkSession, base: str, query: str = "COLUT VH5519", window:
     """BM25 match on product names; only the `window` best matches get the
     sloppy-phrase score added (statistics from the whole collection)."""
     p = _products(spark, base)
-    hits = ranking.search(spark, p, "id", "product_name", query)
+    hits = ranking.search(spark, p, "id", "product_name", query).drop("phrase_freq", "least_slop")
     top = paging.top_k(hits, [F.col("match").desc(), F.col("id").asc()], window).select("id")
     # The window holds at most `window` ids.
     in_window = p.join(F.broadcast(top), "id", "left_semi")
