@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import highlight_terms, literal_tokens
 from quarry.operators import aggs, paging, ranking
+from quarry.plans.sqltext import bm25_sql, tokens_sql
 from quarry.session import read_table
 
 FLAGSHIP_QUERY = "java spark"
@@ -182,3 +183,52 @@ def by_min_follower(spark: SparkSession, base: str) -> DataFrame:
     """Articles ordered by their least follower name, no followers last."""
     a = _articles(spark, base).select("id", F.array_min("followers").alias("min_follower"))
     return paging.global_rank(a, [F.col("min_follower").asc_nulls_last(), F.col("id").asc()])
+
+
+# ------------------------------------------- reference SQL (DuckDB) ---
+
+CONTENT_TOKENS_SQL = f"""SELECT id, (generate_subscripts(t, 1) - 1)::INT AS pos, unnest(t) AS term
+FROM (SELECT id, {tokens_sql('content')} AS t FROM articles)"""
+CONTENT_TERM_STATS_SQL = f"""WITH d AS (SELECT id, {tokens_sql('content')} AS t FROM articles),
+st AS (SELECT count(*) AS n_docs, avg(len(t)) AS avg_len FROM d WHERE len(t) > 0),
+o AS (SELECT id, unnest(t) AS term FROM d)
+SELECT term, count(DISTINCT id) AS df, count(*) AS tf_total, (SELECT n_docs FROM st) AS n_docs,
+       (SELECT avg_len FROM st) AS avg_len FROM o GROUP BY term"""
+MATCH_ANY_SQL = f"""SELECT id, matched FROM (
+  SELECT id, len(list_intersect(list_distinct({tokens_sql('content')}), ['cache', 'latency', '缓', '存']))::INT
+         AS matched FROM articles) WHERE matched > 0"""
+MATCH_EVERY_SQL = f"""SELECT id FROM articles
+WHERE len(list_intersect(list_distinct({tokens_sql('content')}), ['java', 'spark'])) = 2"""
+BM25_SQL = f"SELECT id, score FROM ({bm25_sql('articles', 'id', 'content', ['stream', 'batch', 'engine'])})"
+TOP_TEN_SQL = f"""SELECT id, score, rank::INT AS rank FROM (
+  SELECT id, score, row_number() OVER (ORDER BY score DESC, id) AS rank FROM ({BM25_SQL})) WHERE rank <= 10"""
+THIRD_PAGE_SQL = f"""WITH h AS ({BM25_SQL})
+SELECT id, score, ordinal, (SELECT count(*) FROM h) AS total, (SELECT max(score) FROM h) AS max_score FROM (
+  SELECT id, score, row_number() OVER (ORDER BY score DESC, id) AS ordinal FROM h) WHERE ordinal BETWEEN 21 AND 30"""
+PROXIMITY_SQL = f"SELECT id, score FROM ({bm25_sql('articles', 'id', 'content', ['java', 'spark'], 50)})"
+PROXIMITY_SUMMARY_SQL = f"SELECT count(*) AS total, max(score) AS max_score FROM ({PROXIMITY_SQL})"
+MUST_BOTH_SQL = f"""SELECT a.id, a.score + b.score AS score
+FROM ({bm25_sql('articles', 'id', 'content', ['spark'])}) a JOIN ({bm25_sql('articles', 'id', 'title', ['java'])}) b
+USING (id)"""
+VISIBLE_SEARCH_SQL = f"""SELECT h.id, h.score FROM ({bm25_sql('articles', 'id', 'content', ['search', 'engine'])}) h
+WHERE h.id IN (SELECT id FROM articles WHERE hidden = false)"""
+TITLE_OR_CONTENT_SQL = f"""SELECT coalesce(t.id, c.id) AS id, 8 * coalesce(t.score, 0) + coalesce(c.score, 0) AS score
+FROM ({bm25_sql('articles', 'id', 'title', ['java'])}) t
+FULL OUTER JOIN ({bm25_sql('articles', 'id', 'content', ['java'])}) c USING (id)"""
+BEST_FIELD_SQL = f"""SELECT id, greatest(t.score, s.score) AS score,
+       CASE WHEN t.score IS NOT NULL AND (s.score IS NULL OR t.score >= s.score) THEN 'title' ELSE 'sub_title' END
+       AS best_field
+FROM ({bm25_sql('articles', 'id', 'title', ['cache', 'queue'])}) t
+FULL OUTER JOIN ({bm25_sql('articles', 'id', 'sub_title', ['cache', 'queue'])}) s USING (id)"""
+VIEW_RANGE_SQL = ("SELECT id, view_cnt, tag_cnt FROM articles WHERE view_cnt BETWEEN 100 AND 1000 "
+                  "AND tag_cnt > 1 AND tag_cnt < 5")
+TOP_TAGS_SQL = """SELECT tag, doc_count, rank::INT AS rank FROM (
+  SELECT tag, count(DISTINCT id) AS doc_count, row_number() OVER (ORDER BY count(DISTINCT id) DESC, tag) AS rank
+  FROM (SELECT id, unnest(tag) AS tag FROM articles) WHERE tag IS NOT NULL GROUP BY tag) WHERE rank <= 10"""
+TAG_VALUES_SQL = """SELECT tag, count(*) AS value_count, count(DISTINCT id) AS doc_count
+FROM (SELECT id, unnest(tag) AS tag FROM articles) WHERE tag IS NOT NULL GROUP BY tag"""
+AUTHOR_STATS_SQL = """SELECT user_id, count(*) AS doc_count, count(view_cnt) AS view_values,
+       coalesce(sum(view_cnt), 0)::BIGINT AS view_sum, min(view_cnt) AS view_min, max(view_cnt) AS view_max
+FROM articles GROUP BY user_id"""
+MIN_FOLLOWER_SQL = """SELECT id, m AS min_follower, row_number() OVER (ORDER BY m ASC NULLS LAST, id) AS rank
+FROM (SELECT id, list_min(followers) AS m FROM articles)"""

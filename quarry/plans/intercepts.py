@@ -45,3 +45,16 @@ def export_december_nids(spark: SparkSession, base: str, lo_day: str = "2019-12-
     loc = new_location(spark, "intercept-nids-csv")
     documents.export_csv_column(rows, "nid", loc)
     return documents.read_lines(spark, loc).select(F.col("line").alias("nid"))
+
+
+# ------------------------------------------- reference SQL (DuckDB) ---
+
+TOP_NIDS_SQL = """SELECT nid, doc_count, rank::INT AS rank FROM (
+  SELECT nid, count(*) AS doc_count, row_number() OVER (ORDER BY count(*) DESC, nid) AS rank
+  FROM intercepts WHERE nid IS NOT NULL GROUP BY nid) WHERE rank <= 10"""
+LISTED_NIDS_SQL = ("SELECT intercept_id, nid FROM intercepts "
+                   "WHERE nid IN ('0008675309', '0042424242', '0000000000')")
+RANGE_SCAN_SQL = ("SELECT intercept_id, nid, intercept_time FROM intercepts WHERE intercept_time "
+                  "BETWEEN TIMESTAMPTZ '2019-11-20 00:00:00+00' AND TIMESTAMPTZ '2019-12-05 12:00:00+00'")
+DECEMBER_NIDS_SQL = ("SELECT coalesce(nid, '') AS nid FROM intercepts WHERE intercept_time >= "
+                     "TIMESTAMPTZ '2019-12-01 00:00:00+00' AND intercept_time < TIMESTAMPTZ '2019-12-21 00:00:00+00'")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.geo import arc_distance_m, round_half_down, valid_point
 from quarry.operators import geo
 from quarry.operators.paging import top_k_per_group
+from quarry.plans.sqltext import VALID_POINT, arc_sql, plane_sql
 from quarry.session import read_table
 
 CENTER = (39.929986, 116.395645)
@@ -71,3 +72,38 @@ def nearest_areas(spark: SparkSession, base: str) -> DataFrame:
                           tiebreak_cols=["area_id"])
     return top.select("request_id", "area_id", "complete_path", round_half_down(F.col("distance")).alias("distance_m"),
                       F.col("rank").cast("int"))
+
+
+# ------------------------------------------- reference SQL (DuckDB) ---
+
+_C = ("39.929986", "116.395645")
+_ARC = arc_sql(_C[0], _C[1], "lat", "lon")
+_PLANE = plane_sql(_C[0], _C[1], "lat", "lon")
+DISTANCE_TO_CENTER_SQL = f"SELECT id, ceil({_ARC} - 0.5)::BIGINT AS distance_m FROM locations WHERE {VALID_POINT}"
+WITHIN_5KM_SQL = f"SELECT id, d AS distance FROM (SELECT id, {_ARC} AS d FROM locations WHERE {VALID_POINT}) WHERE d <= 5000"
+WITHIN_1500KM_PLANE_SQL = (f"SELECT id, d AS distance FROM (SELECT id, {_PLANE} AS d FROM locations "
+                           f"WHERE {VALID_POINT}) WHERE d <= 1500000")
+RING_SQL = (f"SELECT id, d AS distance FROM (SELECT id, {_ARC} AS d FROM locations WHERE {VALID_POINT}) "
+            "WHERE d BETWEEN 1 AND 100")
+BY_DISTANCE_SQL = (f"SELECT id, d AS distance, ceil(d - 0.5)::BIGINT AS distance_m, "
+                   f"row_number() OVER (ORDER BY d, id) AS rank FROM (SELECT id, {_ARC} AS d FROM locations "
+                   f"WHERE {VALID_POINT})")
+NEARBY_SQL = f"""SELECT id, name, lat, lon, ceil(d - 0.5)::BIGINT AS distance_m, rank::INT AS rank FROM (
+  SELECT *, row_number() OVER (ORDER BY d, id) AS rank FROM (
+    SELECT id, name, lat, lon, {_ARC} AS d FROM locations WHERE {VALID_POINT}) WHERE d <= 80)
+WHERE rank <= 1000"""
+_RARC = arc_sql("r.lat", "r.lon", "l.lat", "l.lon")
+NEARBY_PER_REQUEST_SQL = f"""SELECT request_id, id, ceil(d - 0.5)::BIGINT AS distance_m, rank::INT AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY d, id) AS rank FROM (
+    SELECT r.request_id, l.id, {_RARC} AS d FROM search_requests r, locations l
+    WHERE r.lat BETWEEN -90 AND 90 AND r.lon BETWEEN -180 AND 180
+      AND l.lat BETWEEN -90 AND 90 AND l.lon BETWEEN -180 AND 180) WHERE d <= 80)
+WHERE rank <= 1000"""
+_RPLANE = plane_sql("r.lat", "r.lon", "a.lat", "a.lon")
+NEAREST_AREAS_SQL = f"""SELECT request_id, area_id, complete_path, ceil(d - 0.5)::BIGINT AS distance_m,
+       rank::INT AS rank FROM (
+  SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY d, area_id) AS rank FROM (
+    SELECT r.request_id, a.area_id, a.complete_path, {_RPLANE} AS d FROM search_requests r, areas a
+    WHERE r.lat BETWEEN -90 AND 90 AND r.lon BETWEEN -180 AND 180
+      AND a.lat BETWEEN -90 AND 90 AND a.lon BETWEEN -180 AND 180) WHERE d <= 1500000)
+WHERE rank <= 20"""

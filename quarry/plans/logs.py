@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import parse_mixed_timestamp, utc_date
 from quarry.functions.text import has_token, literal_tokens
 from quarry.operators import aggs, filters, paging, ranking
+from quarry.plans.sqltext import tokens_sql
 from quarry.session import new_location, read_table
 from quarry.sources.documents import LOG_COLUMNS, ingest_logs, write_table
 
@@ -153,3 +154,33 @@ def compound_search_ranked(spark: SparkSession, base: str, q: str = "timeout ret
     top = paging.top_k(scored, [F.col("score").desc(), F.col("id").asc()], 100)
     return top.select("id", "score", F.col("fields.port").alias("port"),
                       F.col("fields.entity_id").alias("entity_id"), F.col("fields.message").alias("message"), "rank")
+
+
+# ------------------------------------------- reference SQL (DuckDB) ---
+
+_ERROR_TOKEN = f"coalesce(list_contains({tokens_sql('message')}, 'error'), false)"
+STATUS_FOUR_SQL = "SELECT id, status, appli_name FROM logs WHERE status = 4"
+CHOSEN_FIELDS_SQL = ("SELECT id, CASE WHEN fields IS NULL THEN NULL ELSE {'port': fields.port, "
+                     "'entity_id': fields.entity_id, 'message': fields.message} END AS fields FROM logs")
+WITHOUT_ERROR_SQL = f"SELECT id, message FROM logs WHERE NOT {_ERROR_TOKEN}"
+ANY_OF_THREE_SQL = f"""SELECT id, clauses_matched FROM (
+  SELECT id, (coalesce(status = 5, false)::INT + coalesce(appli_name = 'gateway-edge', false)::INT
+              + {_ERROR_TOKEN}::INT) AS clauses_matched
+  FROM (SELECT DISTINCT id, status, appli_name, message FROM logs)) WHERE clauses_matched > 0"""
+DAILY_STATUS_SQL = """SELECT appli_name, (log_time AT TIME ZONE 'UTC')::DATE AS day, status, count(*) AS doc_count
+FROM (SELECT DISTINCT id, appli_name, status, log_time FROM logs) WHERE appli_name IS NOT NULL
+GROUP BY ALL"""
+POST_FILTER_SQL = """SELECT 'bucket' AS kind, appli_name, NULL::BIGINT AS id, count(*) AS doc_count
+FROM logs WHERE status = 4 AND appli_name IS NOT NULL GROUP BY appli_name
+UNION ALL
+SELECT 'hit', appli_name, id, NULL FROM logs WHERE status = 4 AND appli_name = 'gateway-edge'"""
+STATUS_FOUR_PAGE_SQL = """SELECT id, ordinal FROM (
+  SELECT id, row_number() OVER (ORDER BY id) AS ordinal FROM (SELECT DISTINCT id FROM logs WHERE status = 4))
+WHERE ordinal BETWEEN 201 AND 300"""
+ENTITY_HALF_SQL = f"""SELECT id, matched FROM (
+  SELECT id, len(list_intersect(list_distinct({tokens_sql('fields.entity_name')}),
+                                ['java', '程', '序', '员', '书', '推', '荐']))::INT AS matched FROM logs)
+WHERE matched >= 3"""
+TOP_APPS_SQL = """SELECT appli_name, doc_count, rank::INT AS rank FROM (
+  SELECT appli_name, count(*) AS doc_count, row_number() OVER (ORDER BY count(*) DESC, appli_name) AS rank
+  FROM logs WHERE appli_name IS NOT NULL GROUP BY appli_name) WHERE rank <= 10"""

@@ -284,3 +284,48 @@ def search_ranked_page(spark: SparkSession, base: str) -> DataFrame:
     page = paging.paginate(scored, [F.col("score").desc(), F.col("id").asc()], 0, 10, "rank")
     return page.select("id", "score", highlight_terms("name", F.col("_name_terms")).alias("name_highlight"),
                        highlight_terms("account", F.col("_acct_terms")).alias("account_highlight"), "rank")
+
+
+# ------------------------------------------- reference SQL (DuckDB) ---
+
+PEOPLE_ROWS_SQL = "SELECT id, name, age, money, address, birthday, account FROM people"
+REQUESTED_PEOPLE_SQL = ("SELECT p.id, p.name, p.age, p.money, p.address, p.birthday, p.account FROM people p "
+                        "WHERE p.id IN (SELECT id FROM people_changes WHERE id IS NOT NULL)")
+KEY_EXISTS_SQL = ("SELECT k.id, k.id IN (SELECT id FROM people) AS found "
+                  "FROM (SELECT DISTINCT id FROM people_changes WHERE id IS NOT NULL) k")
+ALL_COLLECTIONS_SQL = """SELECT * FROM (
+  SELECT 'people' AS table_name, id, name, NULL::VARCHAR AS product_name, NULL::VARCHAR AS title,
+         NULL::VARCHAR AS content FROM people
+  UNION ALL SELECT 'products', id, NULL, product_name, NULL, NULL FROM products
+  UNION ALL SELECT 'articles', id, NULL, NULL, title, content FROM articles)"""
+NAME_PREFIX_SQL = "SELECT id, name FROM people WHERE starts_with(name, '王')"
+NAME_WILDCARD_SQL = r"SELECT id, name FROM people WHERE name LIKE '%\%0_' ESCAPE '\'"
+MONEY_RANK_SQL = ("SELECT id, money, row_number() OVER (ORDER BY money DESC NULLS LAST, id) AS rank FROM people")
+AVG_AGE_BY_NAME_SQL = ("SELECT name, trunc(avg(age))::BIGINT AS avg_age FROM people "
+                       "WHERE name IS NOT NULL GROUP BY name")
+SUM_AGE_BY_NAME_SQL = ("SELECT name, coalesce(sum(age), 0)::BIGINT AS sum_age FROM people "
+                       "WHERE name IS NOT NULL GROUP BY name")
+AGE_STATS_SQL = ("SELECT min(age) AS min_age, max(age) AS max_age, count(age) AS age_count, "
+                 "count(*) AS doc_count FROM people")
+AGE_TERMS_SQL = """SELECT age, doc_count, rank::INT AS rank FROM (
+  SELECT age, count(*) AS doc_count, row_number() OVER (ORDER BY count(*) DESC, age) AS rank
+  FROM people WHERE age IS NOT NULL GROUP BY age) WHERE rank <= 10"""
+NAME_TERMS_SQL = """SELECT name, doc_count, count_name, rank::INT AS rank FROM (
+  SELECT name, count(*) AS doc_count, count(name) AS count_name,
+         row_number() OVER (ORDER BY count(*) DESC, name) AS rank
+  FROM people WHERE name IS NOT NULL GROUP BY name) WHERE rank <= 10"""
+DELETE_SMALLEST_SQL = ("SELECT id, name, age, money, address, birthday, account FROM people "
+                       "WHERE id <> (SELECT min(id) FROM people)")
+DELETE_LOGGED_SQL = ("SELECT id, name, age, money, address, birthday, account FROM people "
+                     "WHERE id NOT IN (SELECT id FROM people_changes WHERE op = 'delete' AND id IS NOT NULL)")
+ZERO_MONEY_SQL = ("SELECT id, name, age, CASE WHEN age = 0 THEN 0.0 ELSE money END AS money, address, birthday, "
+                  "account FROM people")
+BIRTHDAY_SEARCH_SQL = r"""WITH p AS (SELECT *, trim(birthday) AS b FROM people),
+t AS (SELECT *, CASE
+    WHEN regexp_full_match(b, '\d+') THEN make_timestamp(b::BIGINT * 1000)
+    WHEN regexp_full_match(b, '\d{4}-\d{2}-\d{2}') THEN try_strptime(b, '%Y-%m-%d')
+    WHEN regexp_full_match(b, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})')
+      THEN (try_cast(b AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END AS ts FROM p)
+SELECT id, name, age, birthday, rank::INT AS rank FROM (
+  SELECT id, name, age, birthday, row_number() OVER (ORDER BY age ASC NULLS LAST, id) AS rank FROM t
+  WHERE ts >= TIMESTAMP '1991-01-01' AND ts < TIMESTAMP '2010-10-11') WHERE rank <= 10"""

@@ -57,13 +57,20 @@ def export_json_lines(df: DataFrame, location: str) -> None:
     df.write.mode("errorifexists").json(location)
 
 
+def csv_field(c: Column) -> Column:
+    """One CSV field (RFC 4180): quoted, with quotes doubled, only when the
+    value holds a comma, quote or line break; null becomes empty."""
+    needs = c.rlike('[",\r\n]')
+    quoted = F.concat(F.lit('"'), F.regexp_replace(c, '"', '""'), F.lit('"'))
+    return F.coalesce(F.when(needs, quoted).otherwise(c), F.lit(""))
+
+
 def export_csv_column(df: DataFrame, column: str, location: str) -> None:
-    """Write one column as headerless CSV; nulls become empty lines and
-    values are written as stored (no trimming, no quoting of plain text)."""
-    (df.select(column).write.mode("errorifexists")
-     .option("header", "false").option("ignoreLeadingWhiteSpace", "false")
-     .option("ignoreTrailingWhiteSpace", "false").option("nullValue", "").option("emptyValue", "")
-     .option("quoteAll", "false").csv(location))
+    """Write one column as a headerless CSV: one line per row, values as
+    stored (spaces kept), a null as an empty line.  Spark's CSV writer skips
+    rows whose only field is empty, so the field is formatted here and the
+    lines are written as text."""
+    df.select(csv_field(F.col(column)).alias("value")).write.mode("errorifexists").text(location)
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:
