@@ -98,39 +98,82 @@ def query_table(queries: DataFrame, qid_col: str, text_col: str) -> DataFrame:
 
 def _occurrences(dt: DataFrame, qtok: DataFrame, terms: list[str] | None) -> DataFrame:
     """(id, dl, pos, term) for occurrences of query terms only."""
-    occ = dt.select("id", F.size("toks").alias("dl"), F.posexplode("toks").alias("pos", "term"))
     if terms is not None:
-        return occ.where(F.col("term").isin(sorted(set(terms))))
+        return _doc_stream(dt, qtok, terms).where(F.col("term").isNotNull())
+    occ = dt.select("id", F.size("toks").alias("dl"), F.posexplode("toks").alias("pos", "term"))
     return occ.join(qtok.select("term").distinct(), "term", "left_semi")
 
 
+def _doc_stream(dt: DataFrame, qtok: DataFrame, terms: list[str] | None,
+                broadcast_terms: bool = True) -> DataFrame:
+    """(id, dl, pos, term): per document with tokens one *doc row* (term
+    null) carrying its length, plus one row per occurrence of a query term.
+
+    For a literal query the occurrences are picked inside each row with
+    array functions, so non-matching tokens never become rows."""
+    dl = F.size("toks")
+    doc_row = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("term")))
+    if terms is not None:
+        wanted = F.array(*[F.lit(t) for t in sorted(set(terms))])
+        occ = F.filter(F.transform("toks", lambda t, i: F.struct(i.alias("pos"), t.alias("term"))),
+                       lambda x: F.array_contains(wanted, x["term"]))
+        return (dt.where(dl > 0).select("id", dl.alias("dl"), F.explode(F.concat(doc_row, occ)).alias("o"))
+                .select("id", "dl", "o.pos", "o.term"))
+    allrows = F.concat(doc_row, F.transform("toks", lambda t, i: F.struct(i.alias("pos"), t.alias("term"))))
+    stream = (dt.where(dl > 0).select("id", dl.alias("dl"), F.explode(allrows).alias("o"))
+              .select("id", "dl", "o.pos", "o.term"))
+    qterms = qtok.select("term").distinct().withColumn("_q", F.lit(True))
+    qterms = F.broadcast(qterms) if broadcast_terms else qterms
+    return stream.join(qterms, "term", "left").where(F.col("term").isNull() | F.col("_q")).drop("_q")
+
+
 def _maybe_broadcast(df: DataFrame, bounded: bool) -> DataFrame:
     # Only inputs whose size is bounded by a literal query are broadcast;
     # otherwise adaptive execution picks the join from runtime sizes.
     return F.broadcast(df) if bounded else df
 
 
+# Distinct query terms up to which a query table's terms are broadcast.
+MAX_BROADCAST_TERMS = 2_000_000
+
+
 def rank(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *,
          terms: list[str] | None = None, slop: int | None = None,
          k1: float = K1, b: float = B) -> DataFrame:
     """Score documents against every query of `qtok`.
 
-    Returns (qid, id, match, phrase_freq, least_slop, score) with one row per
-    (query, document) holding at least one query token.  With `slop` the
-    sloppy-phrase score is added; without it ``score == match``.  `terms`, the
-    token list of a single literal query, enables an IN filter and broadcasts.
+    Returns (qid, id, match, phrase_freq, least_slop, score, dl, avg_len,
+    sum_idf) with one row per (query, document) holding at least one query
+    token.  With `slop` the sloppy-phrase score is added; without it
+    ``score == match``.  `terms`, the token list of a single literal query,
+    lets occurrences be picked inside each row and the query side be
+    broadcast.
+
+    The text is scanned and analysed once: documents emit a length row and
+    their query-term occurrences, which are hash-partitioned by document id
+    once.  Corpus statistics, document frequencies, term frequencies and
+    phrase windows are all computed from that single exchange; the
+    per-(query, document) aggregates and the phrase window need no further
+    shuffle because hashing by id already clusters them.
     """
     bounded = terms is not None
     dt = doc_tokens(docs, id_col, text_col)
-    stats = corpus_stats(dt)
-    occ = _occurrences(dt, qtok, terms)
+    if bounded:
+        stream = _doc_stream(dt, qtok, terms)
+    else:
+        n_terms = qtok.select("term").distinct().count()
+        stream = _doc_stream(dt, qtok, None, broadcast_terms=n_terms <= MAX_BROADCAST_TERMS)
+    stream = stream.repartition("id")
+    doc_rows = stream.where(F.col("term").isNull())
+    occ = stream.where(F.col("term").isNotNull())
+    stats = doc_rows.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avg_len"))
     dfs = occ.groupBy("term").agg(F.countDistinct("id").alias("df"))
+    # The statistics side is a global aggregate: exactly one row.
     weights = (dfs.join(F.broadcast(stats), how="inner", on=F.lit(True))
                .select("term", idf(F.col("n_docs"), F.col("df")).alias("idf"), "avg_len"))
     qw = qtok.join(_maybe_broadcast(weights, bounded), "term")
-    slots = (occ.join(_maybe_broadcast(qw, bounded), "term")
-             .withColumn("shift", F.col("pos") - F.col("slot"))
-             .repartition("qid", "id"))
+    slots = (occ.join(_maybe_broadcast(qw, bounded or n_terms <= MAX_BROADCAST_TERMS), "term")
+             .withColumn("shift", F.col("pos") - F.col("slot")))
     tf = (slots.groupBy("qid", "id", "slot")
           .agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"),
                F.first("idf").alias("idf"), F.first("avg_len").alias("avg_len")))
