@@ -20,16 +20,17 @@ position p has shift p - i.  For each occurrence shift ``hi`` take, per slot,
 the greatest shift <= hi; with every slot present ``lo`` is their least.  Each
 distinct lo counts once with its smallest hi (minimal windows), and
 ``phrase_freq`` sums 1 / (1 + hi - lo) over windows with hi - lo <= slop.
-This is computed with one window per (query, document) over the occurrences of
-query terms only, never by pairing occurrences.
+This is computed by one ordered fold per (query, document) over the
+occurrences of query terms only, never by pairing occurrences.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import auto_edits, literal_tokens, tokens
+from quarry.session import ensure_checkpoint_dir
 
 K1 = 1.2
 B = 0.75
@@ -150,11 +151,12 @@ def rank(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *,
     broadcast.
 
     The text is scanned and analysed once: documents emit a length row and
-    their query-term occurrences, which are hash-partitioned by document id
-    once.  Corpus statistics, document frequencies, term frequencies and
-    phrase windows are all computed from that single exchange; the
-    per-(query, document) aggregates and the phrase window need no further
-    shuffle because hashing by id already clusters them.
+    their query-term occurrences, which are checkpointed.  Corpus statistics,
+    document frequencies, term frequencies and phrase windows are all
+    computed from that one copy.  Occurrences joined with their query slots
+    are hash-partitioned by (query, document) and checkpointed as well, so
+    the term-frequency, match and phrase stages all start from one written
+    copy instead of replaying the joins above it.
     """
     bounded = terms is not None
     dt = doc_tokens(docs, id_col, text_col)
@@ -163,7 +165,11 @@ def rank(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *,
     else:
         n_terms = qtok.select("term").distinct().count()
         stream = _doc_stream(dt, qtok, None, broadcast_terms=n_terms <= MAX_BROADCAST_TERMS)
-    stream = stream.repartition("id")
+    # Written once to the shared checkpoint folder: every branch below reads
+    # it, so the text is scanned and analysed a single time, and the lineage
+    # is cut before the shuffles that follow.
+    ensure_checkpoint_dir(docs.sparkSession)
+    stream = stream.checkpoint(eager=True)
     doc_rows = stream.where(F.col("term").isNull())
     occ = stream.where(F.col("term").isNotNull())
     stats = doc_rows.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avg_len"))
@@ -173,20 +179,26 @@ def rank(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *,
                .select("term", idf(F.col("n_docs"), F.col("df")).alias("idf"), "avg_len"))
     qw = qtok.join(_maybe_broadcast(weights, bounded), "term")
     slots = (occ.join(_maybe_broadcast(qw, bounded or n_terms <= MAX_BROADCAST_TERMS), "term")
-             .withColumn("shift", F.col("pos") - F.col("slot")))
+             .withColumn("shift", F.col("pos") - F.col("slot"))
+             .repartition("qid", "id")
+             .checkpoint(eager=True))
     tf = (slots.groupBy("qid", "id", "slot")
-          .agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"),
+          .agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"), F.first("n_slots").alias("n_slots"),
                F.first("idf").alias("idf"), F.first("avg_len").alias("avg_len")))
     match = (tf.groupBy("qid", "id")
              .agg(F.sum(F.col("idf") * saturation(F.col("tf"), F.col("dl"), F.col("avg_len"), k1, b)).alias("match"),
-                  F.first("dl").alias("dl"), F.first("avg_len").alias("avg_len")))
+                  F.first("dl").alias("dl"), F.first("avg_len").alias("avg_len"),
+                  (F.count(F.lit(1)) == F.first("n_slots")).alias("_all_slots")))
     sum_idf = qw.groupBy("qid").agg(F.sum("idf").alias("sum_idf"))
     if slop is None:
         out = match.join(_maybe_broadcast(sum_idf, bounded), "qid", "left")
         return out.select("qid", "id", "match", F.lit(None).cast("double").alias("phrase_freq"),
                           F.lit(None).cast("int").alias("least_slop"), F.col("match").alias("score"),
                           "dl", "avg_len", "sum_idf")
-    phrase = sloppy_phrase(slots, slop)
+    # A phrase window needs every slot: only documents holding all of them
+    # reach the window.
+    complete = match.where(F.col("_all_slots")).select("qid", "id")
+    phrase = sloppy_phrase(slots.join(complete, ["qid", "id"], "left_semi"), slop)
     out = match.join(phrase, ["qid", "id"], "left").join(_maybe_broadcast(sum_idf, bounded), "qid", "left")
     bonus = phrase_score(F.col("phrase_freq"), k1=k1, b=b)
     return out.select("qid", "id", "match", "phrase_freq", "least_slop",
@@ -214,30 +226,48 @@ def sloppy_phrase(slots: DataFrame, slop: int) -> DataFrame:
     """(qid, id, phrase_freq, least_slop) from slot occurrences
     (qid, id, slot, shift, n_slots); documents without a window drop out.
 
-    For every occurrence shift ``hi`` one probe row per slot is added; a
-    running max of (slot, shift) over real rows ordered by (slot, shift)
-    gives each probe the greatest shift of its slot that is <= hi.
+    The occurrences of one (query, document) -- bounded by the document's
+    length -- are collected, sorted by shift and folded once: the fold keeps
+    the latest shift of every slot and, whenever the shift advances, closes
+    the window ending at the previous shift.  Because the latest shifts only
+    grow, ``lo`` never decreases, so the first window seen for a ``lo`` is
+    the one with the smallest ``hi``.
     """
-    real = slots.select("qid", "id", F.col("slot").alias("j"), "shift",
-                        F.lit(0).alias("is_probe"), "n_slots")
-    his = slots.select("qid", "id", "shift", "n_slots").distinct()
-    probes = his.select("qid", "id", F.explode(F.sequence(F.lit(0), F.col("n_slots") - 1)).alias("j"),
-                        "shift", F.lit(1).alias("is_probe"), "n_slots")
-    w = (Window.partitionBy("qid", "id").orderBy("j", "shift", "is_probe")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    last = F.max(F.when(F.col("is_probe") == 0, F.struct(F.col("j").alias("j"), F.col("shift").alias("s")))).over(w)
-    probed = (real.unionByName(probes).withColumn("_last", last).where(F.col("is_probe") == 1)
-              .select("qid", "id", F.col("shift").alias("hi"), "n_slots",
-                      F.when(F.col("_last.j") == F.col("j"), F.col("_last.s")).alias("v")))
-    full = (probed.groupBy("qid", "id", "hi")
-            .agg(F.min("v").alias("lo"), F.count("v").alias("c"), F.first("n_slots").alias("n"))
-            .where(F.col("c") == F.col("n")))
-    minimal = full.groupBy("qid", "id", "lo").agg(F.min("hi").alias("hi"))
-    width = F.col("hi") - F.col("lo")
-    return (minimal.where(width <= slop)
-            .groupBy("qid", "id")
-            .agg(F.sum(F.lit(1.0) / (F.lit(1.0) + width)).alias("phrase_freq"),
-                 F.min(width).cast("int").alias("least_slop")))
+    grouped = slots.groupBy("qid", "id").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("shift").alias("s"), F.col("slot").alias("j")))).alias("occ"),
+        F.first("n_slots").alias("n"))
+
+    def close(acc):
+        complete = acc["prev"].isNotNull() & ~F.exists(acc["last"], lambda v: v.isNull())
+        lo = F.array_min(acc["last"])
+        new = complete & (acc["lo"].isNull() | (lo != acc["lo"]))
+        width = acc["prev"] - lo
+        counted = new & (width <= F.lit(slop))
+        return new, lo, width, counted
+
+    def step(acc, x):
+        advance = acc["prev"].isNotNull() & (x["s"] > acc["prev"])
+        new, lo, width, counted = close(acc)
+        new, counted = advance & new, advance & counted
+        return F.struct(
+            F.transform(acc["last"], lambda v, i: F.when(i == x["j"], x["s"]).otherwise(v)).alias("last"),
+            x["s"].alias("prev"),
+            F.when(new, lo).otherwise(acc["lo"]).alias("lo"),
+            (acc["freq"] + F.when(counted, F.lit(1.0) / (F.lit(1.0) + width)).otherwise(F.lit(0.0))).alias("freq"),
+            F.when(counted, F.least(F.coalesce(acc["least"], width), width)).otherwise(acc["least"]).alias("least"))
+
+    def finish(acc):
+        _, _, width, counted = close(acc)
+        return F.struct(
+            (acc["freq"] + F.when(counted, F.lit(1.0) / (F.lit(1.0) + width)).otherwise(F.lit(0.0))).alias("freq"),
+            F.when(counted, F.least(F.coalesce(acc["least"], width), width)).otherwise(acc["least"]).alias("least"))
+
+    init = F.struct(F.array_repeat(F.lit(None).cast("int"), F.col("n")).alias("last"),
+                    F.lit(None).cast("int").alias("prev"), F.lit(None).cast("int").alias("lo"),
+                    F.lit(0.0).alias("freq"), F.lit(None).cast("int").alias("least"))
+    folded = grouped.select("qid", "id", F.aggregate("occ", init, step, finish).alias("r"))
+    return (folded.where(F.col("r.least").isNotNull())
+            .select("qid", "id", F.col("r.freq").alias("phrase_freq"), F.col("r.least").cast("int").alias("least_slop")))
 
 
 def search(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, query: str, *,

@@ -32,6 +32,16 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure ``DataFrame.checkpoint`` writes to the shared folder."""
+    d = spark.sparkContext.getCheckpointDir()
+    if d:
+        return d
+    d = shared_dir(spark)
+    spark.sparkContext.setCheckpointDir(d)
+    return d
+
+
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder under the shared folder for one output."""
     base = shared_dir(spark).rstrip("/")
