@@ -25,25 +25,24 @@ PEOPLE_DDL = "id string, " + ", ".join(f"{f} {t}" for f, t in PEOPLE_FIELDS)
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
-def _field_checks(vname: str, name: str, typ: str) -> tuple[Column, Column, Column]:
-    """(present, compatible, typed value) of one top-level field of the
-    VARIANT column `vname`."""
-    v = f"`{vname}`"
-    fv = F.expr(f"variant_get({v}, '$.{name}')")
+def _field_checks(fcol: str, typ: str) -> tuple[Column, Column, Column]:
+    """(present, compatible, typed value) of one field, given the column
+    `fcol` holding that field's VARIANT (SQL null when the key is absent)."""
+    fv = F.col(fcol)
     present = fv.isNotNull()
-    is_null = F.coalesce(F.expr(f"is_variant_null(variant_get({v}, '$.{name}'))"), F.lit(False))
-    t = F.expr(f"schema_of_variant(variant_get({v}, '$.{name}'))")
+    is_null = F.coalesce(F.expr(f"is_variant_null(`{fcol}`)"), F.lit(False))
+    t = F.expr(f"schema_of_variant(`{fcol}`)")
     if typ == "string":
         ok = is_null | (t == "STRING")
-        val = F.expr(f"try_variant_get({v}, '$.{name}', 'string')")
+        val = F.expr(f"try_variant_get(`{fcol}`, '$', 'string')")
     elif typ in ("int", "bigint"):
-        as_int = F.expr(f"try_variant_get({v}, '$.{name}', '{typ}')")
-        as_dbl = F.expr(f"try_variant_get({v}, '$.{name}', 'double')")
+        as_int = F.expr(f"try_variant_get(`{fcol}`, '$', '{typ}')")
+        as_dbl = F.expr(f"try_variant_get(`{fcol}`, '$', 'double')")
         ok = is_null | (t.rlike(_NUMERIC) & as_int.isNotNull() & (as_int.cast("double") == as_dbl))
         val = as_int
     elif typ == "double":
         ok = is_null | t.rlike(_NUMERIC)
-        val = F.expr(f"try_variant_get({v}, '$.{name}', 'double')")
+        val = F.expr(f"try_variant_get(`{fcol}`, '$', 'double')")
     else:
         raise ValueError(f"unsupported field type {typ}")
     ok = F.coalesce(~present | ok, F.lit(False))
@@ -62,6 +61,9 @@ def parse_documents(df: DataFrame, body: str, fields: list[tuple[str, str]] = PE
     """
     vname = f"{prefix}_variant"
     out = df.withColumn(vname, F.expr(f"try_parse_json(trim(`{body}`))"))
+    # Each field's VARIANT is extracted once; the checks below read it.
+    fcols = {name: f"{prefix}_v_{name}" for name, _ in fields}
+    out = out.withColumns({c: F.expr(f"variant_get(`{vname}`, '$.{name}')") for name, c in fcols.items()})
     raw = F.col(body)
     is_obj = F.coalesce(F.expr(f"schema_of_variant(`{vname}`)").startswith("OBJECT"), F.lit(False))
     cols = {}
@@ -78,7 +80,7 @@ def parse_documents(df: DataFrame, body: str, fields: list[tuple[str, str]] = PE
                         f"{key} not a non-empty string"))
         cols[f"{prefix}{key}"] = F.when(kt == "STRING", kval)
     for name, typ in fields:
-        present, ok, val = _field_checks(vname, name, typ)
+        present, ok, val = _field_checks(fcols[name], typ)
         cols[f"{prefix}{name}"] = val
         cols[f"{prefix}{name}__present"] = F.coalesce(present & is_obj, F.lit(False))
         reasons.append((~ok, f"{name} has incompatible type"))
@@ -87,7 +89,7 @@ def parse_documents(df: DataFrame, body: str, fields: list[tuple[str, str]] = PE
         reason = F.when(cond, F.lit(label)).otherwise(reason)
     cols[f"{prefix}_reason"] = reason
     cols[f"{prefix}_valid"] = reason.isNull()
-    return out.withColumns(cols).drop(vname)
+    return out.withColumns(cols).drop(vname, *fcols.values())
 
 
 def field_count_present(prefix: str = "", fields: list[tuple[str, str]] = PEOPLE_FIELDS) -> Column:
