@@ -94,8 +94,17 @@ def test_change_stream_apply(spark, base):
 def test_people_json_stream_import(spark, base):
     root, schema = _split(spark, base, "people_json", 3, ["line_no"])
     initial = read_table(spark, base, "people").select(*PEOPLE_COLUMNS)
-    got, _ = _run_twice(spark, root, schema, lambda s, st: jobs.json_import_stream(spark, initial, s, st)[0])
+    seen = {}
+
+    def job(stream, state):
+        table, rejected = jobs.json_import_stream(spark, initial, stream, state)
+        seen["rejects"] = rejected
+        return table
+
+    got, _ = _run_twice(spark, root, schema, job)
     assert same_rows(rows_of_spark(got), rows_of_spark(people.bulk_import(spark, base)))
+    quarantined = sorted(r["line_no"] for r in seen["rejects"].collect())
+    assert quarantined == sorted(r["line_no"] for r in people.import_rejects(spark, base).collect())
 
 
 def test_log_ingest_counts_unparsed_times(spark, base):
