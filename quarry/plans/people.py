@@ -64,6 +64,51 @@ def multi_table_scan(spark: SparkSession, base: str) -> DataFrame:
         ["id", "name", "product_name", "title", "content"])
 
 
+def _collection_name(prefix: str) -> str:
+    import uuid
+    return f"{prefix}_{uuid.uuid4().hex[:10]}"
+
+
+def create_collection(spark: SparkSession, base: str) -> DataFrame:
+    """Create an empty person collection (the person schema, bucketed by key
+    so later keyed joins need no shuffle), load the people into it and read
+    it back."""
+    src = _people(spark, base)
+    name = _collection_name("people_collection")
+    catalog.create_table(spark, name, src.schema, new_location(spark, name), bucket_key="id", buckets=3)
+    src.write.insertInto(name)
+    return spark.table(name)
+
+
+def collection_exists(spark: SparkSession, base: str) -> DataFrame:
+    """Whether collections exist: the person collection once registered, and
+    a name never created."""
+    name = _collection_name("people")
+    missing = _collection_name("never_created")
+    _people(spark, base).createOrReplaceTempView(name)
+    rows = [(name, catalog.table_exists(spark, name)), (missing, catalog.table_exists(spark, missing))]
+    return spark.createDataFrame(rows, "name string, exists boolean")
+
+
+def drop_collection(spark: SparkSession, base: str) -> DataFrame:
+    """Existence of a person collection before creation, after creation and
+    after dropping it."""
+    name = _collection_name("people_collection")
+    states = [("before_create", catalog.table_exists(spark, name))]
+    create_collection_as(spark, base, name)
+    states.append(("after_create", catalog.table_exists(spark, name)))
+    catalog.drop_table(spark, name)
+    states.append(("after_drop", catalog.table_exists(spark, name)))
+    return spark.createDataFrame(states, "stage string, exists boolean")
+
+
+def create_collection_as(spark: SparkSession, base: str, name: str) -> DataFrame:
+    src = _people(spark, base)
+    catalog.create_table(spark, name, src.schema, new_location(spark, name))
+    src.write.insertInto(name)
+    return spark.table(name)
+
+
 # ------------------------------------------------------------ filters ---
 
 def name_prefix(spark: SparkSession, base: str) -> DataFrame:
