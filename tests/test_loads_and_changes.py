@@ -119,3 +119,64 @@ def test_change_log_matches_python(spark, data_root, scale):
     assert got == {k: _norm_row(v) for k, v in table.items()}
     got_o = {r["change_id"]: r["outcome"] for r in people.change_outcomes(spark, base).collect()}
     assert got_o == outcomes
+
+
+def test_json_export_round_trip(spark, odd):
+    from pyspark.sql import functions as F
+
+    from quarry.functions.documents import PEOPLE_DDL
+    out = people.export_json(spark, odd)
+    back = spark.createDataFrame([], PEOPLE_DDL).unionByName(
+        out.select(F.from_json("doc", PEOPLE_DDL).alias("d")).select("d.*"))
+    src = people.match_all(spark, odd)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, src.collect()), key=str)
+    for r in out.collect():
+        d = json.loads(r["doc"])
+        assert d["id"] == r["id"] and all(v is not None for v in d.values())
+
+
+def test_append_auto_id(spark, odd):
+    base_rows = people.match_all(spark, odd).collect()
+    out = people.append_imported(spark, odd).collect()
+    ids = [r["id"] for r in out]
+    assert None not in ids and len(set(ids)) == len(ids)
+    lines = pd.read_parquet(f"{odd}/people_json.parquet")
+    valid = [d for d in (_valid_line(b) for b in lines["body"]) if d is not None]
+    assert len(out) == len(base_rows) + len(valid)
+    new_ids = set(ids) - {r["id"] for r in base_rows}
+    assert len(new_ids) == len(valid)
+
+
+def test_name_suffix_once(spark, odd):
+    before = {r["id"]: r["name"] for r in people.match_all(spark, odd).collect()}
+    lines = pd.read_parquet(f"{odd}/people_json.parquet")
+    keys = {d["id"] for d in (_valid_line(b) for b in lines["body"]) if d is not None}
+    after = {r["id"]: r["name"] for r in people.suffix_imported_names(spark, odd).collect()}
+    for k, n in before.items():
+        want = n + " updated" if (k in keys and n is not None) else n
+        assert after[k] == want
+
+
+@pytest.mark.parametrize("op", ["index", "update"])
+def test_single_op_changes(spark, odd, op):
+    table = _people_dict(odd)
+    log = pd.read_parquet(f"{odd}/people_changes.parquet").sort_values(["batch_id", "seq"])
+    for r in log[log["op"] == op].to_dict("records"):
+        d = _parse(r["patch"])
+        if d is None or not all(_compatible(f, d[f]) for f in TYPES if f in d):
+            continue
+        if op == "index":
+            table[r["id"]] = {"id": r["id"], **{f: d.get(f) for f in TYPES}}
+        elif r["id"] in table:
+            for f, v in d.items():
+                if f in TYPES:
+                    table[r["id"]][f] = v
+    job = people.upsert_indexed if op == "index" else people.patch_people
+    got = {r["id"]: _norm_row(r.asDict()) for r in job(spark, odd).collect()}
+    assert got == {k: _norm_row(v) for k, v in table.items()}
+
+
+def test_widening_import_adds_columns(spark, odd):
+    out = people.widen_schema_import(spark, odd)
+    assert set(PEOPLE_COLUMNS) <= set(out.columns)
+    assert out.count() == out.select("id").distinct().count()
