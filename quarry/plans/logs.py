@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import parse_mixed_timestamp, utc_date
 from quarry.functions.text import has_token, literal_tokens
 from quarry.operators import aggs, filters, paging, ranking
-from quarry.plans.sqltext import tokens_sql
+from quarry.plans.sqltext import mixed_ts_sql, tokens_sql
 from quarry.session import new_location, read_table
 from quarry.sources.documents import LOG_COLUMNS, ingest_logs, write_table
 
@@ -184,3 +184,7 @@ WHERE matched >= 3"""
 TOP_APPS_SQL = """SELECT appli_name, doc_count, rank::INT AS rank FROM (
   SELECT appli_name, count(*) AS doc_count, row_number() OVER (ORDER BY count(*) DESC, appli_name) AS rank
   FROM logs WHERE appli_name IS NOT NULL GROUP BY appli_name) WHERE rank <= 10"""
+EVENT_DAYS_SQL = f"""SELECT id, event_time FROM (SELECT id, {mixed_ts_sql('fields_timestamp')} AS event_time FROM logs)
+WHERE event_time >= TIMESTAMP '2024-03-10' AND event_time < TIMESTAMP '2024-03-13'"""
+TYPED_LOGS_SQL = f"""SELECT DISTINCT id, status, appli_name, content, message, {mixed_ts_sql('fields_timestamp')} AS event_time,
+       log_time, fields FROM logs"""

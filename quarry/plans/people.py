@@ -11,6 +11,7 @@ from quarry.functions.documents import PEOPLE_COLUMNS
 from quarry.functions.text import highlight_terms, literal_tokens, tokens
 from quarry.operators import aggs, changes, filters, paging
 from quarry.operators.ranking import fuzzy_token_match
+from quarry.plans.sqltext import mixed_ts_sql
 from quarry.session import new_location, read_table
 from quarry.sources import catalog, documents
 
@@ -374,3 +375,4 @@ t AS (SELECT *, CASE
 SELECT id, name, age, birthday, rank::INT AS rank FROM (
   SELECT id, name, age, birthday, row_number() OVER (ORDER BY age ASC NULLS LAST, id) AS rank FROM t
   WHERE ts >= TIMESTAMP '1991-01-01' AND ts < TIMESTAMP '2010-10-11') WHERE rank <= 10"""
+BIRTHDAY_UTC_SQL = f"SELECT id, birthday, {mixed_ts_sql('birthday')} AS birthday_ts FROM people"

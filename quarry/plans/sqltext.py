@@ -62,3 +62,13 @@ def plane_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
 
 
 VALID_POINT = "lat IS NOT NULL AND lon IS NOT NULL AND lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180"
+
+
+def mixed_ts_sql(col: str) -> str:
+    """DuckDB form of the mixed date parsing: digits are epoch millis, an ISO
+    date is midnight UTC, an ISO date-time needs Z or an offset."""
+    b = f"trim({col})"
+    return (f"CASE WHEN regexp_full_match({b}, '\\d+') THEN make_timestamp(try_cast({b} AS BIGINT) * 1000) "
+            f"WHEN regexp_full_match({b}, '\\d{{4}}-\\d{{2}}-\\d{{2}}') THEN try_strptime({b}, '%Y-%m-%d') "
+            f"WHEN regexp_full_match({b}, '\\d{{4}}-\\d{{2}}-\\d{{2}}T\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d{{1,9}})?"
+            f"(Z|[+-]\\d{{2}}:\\d{{2}})') THEN (try_cast({b} AS TIMESTAMPTZ) AT TIME ZONE 'UTC') END")

@@ -24,6 +24,9 @@ CASES = [
     (people.delete_logged_deletes, people.DELETE_LOGGED_SQL),
     (people.zero_money_for_age_zero, people.ZERO_MONEY_SQL),
     (people.birthday_search, people.BIRTHDAY_SEARCH_SQL),
+    (people.birthday_timestamps, people.BIRTHDAY_UTC_SQL),
+    (logs.event_days, logs.EVENT_DAYS_SQL),
+    (logs.typed_log_table, logs.TYPED_LOGS_SQL),
     (logs.status_four, logs.STATUS_FOUR_SQL),
     (logs.chosen_fields, logs.CHOSEN_FIELDS_SQL),
     (logs.without_error, logs.WITHOUT_ERROR_SQL),
