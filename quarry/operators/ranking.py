@@ -55,18 +55,34 @@ def corpus_stats(dt: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("toks")).alias("avg_len")))
 
 
-def term_stats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(term, df, tf_total, n_docs, avg_len) over the whole corpus.
+def term_frequencies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(id, term, tf, dl): one row per document and distinct term, written
+    once to the shared checkpoint folder.
 
-    Per-document term counts are combined map-side, so a term present in
-    every document does not funnel its occurrences into one task.
-    """
+    Tokens are exploded and counted per (document, term); a document's tokens
+    all sit in one input partition, so the map-side combine already reduces
+    them to distinct pairs before the shuffle."""
     dt = doc_tokens(docs, id_col, text_col)
-    per_doc = (dt.select("id", F.explode("toks").alias("term"))
-               .groupBy("term", "id").agg(F.count(F.lit(1)).alias("tf")))
-    per_term = per_doc.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("tf_total"))
+    tf = (dt.select("id", F.size("toks").alias("dl"), F.explode("toks").alias("term"))
+          .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl")))
+    ensure_checkpoint_dir(docs.sparkSession)
+    return tf.checkpoint(eager=True)
+
+
+def stats_from_frequencies(tf: DataFrame) -> DataFrame:
+    """One row: n_docs and avg_len from a term-frequency table."""
+    per_doc = tf.groupBy("id").agg(F.first("dl").alias("dl"))
+    return per_doc.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avg_len"))
+
+
+def term_stats(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """(term, df, tf_total, n_docs, avg_len) over the whole corpus, from one
+    analysis of the text.  Per-term sums are combined map-side, so a term in
+    every document does not funnel into one task."""
+    tf = term_frequencies(docs, id_col, text_col)
+    per_term = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("tf_total"))
     # The statistics side is a global aggregate: exactly one row.
-    return per_term.join(F.broadcast(corpus_stats(dt)), how="inner", on=F.lit(True)) \
+    return per_term.join(F.broadcast(stats_from_frequencies(tf)), how="inner", on=F.lit(True)) \
         .select("term", "df", "tf_total", "n_docs", "avg_len")
 
 
@@ -358,15 +374,13 @@ def fuzzy_rank(docs: DataFrame, id_col: str, text_col: str, query_terms: list[st
                max_expansions: int = 50, k1: float = K1, b: float = B) -> DataFrame:
     """(id, score): per query token the best held expansion scores
     bm25(term) * (1 - edits / min(len(query token), len(term))); scores add
-    over query tokens."""
-    dt = doc_tokens(docs, id_col, text_col)
-    stats = corpus_stats(dt)
-    exp = fuzzy_expansions(vocabulary(docs, text_col), query_terms, max_expansions)
+    over query tokens.  Vocabulary, statistics and term frequencies all come
+    from one term-frequency table."""
+    tf_all = term_frequencies(docs, id_col, text_col)
+    stats = stats_from_frequencies(tf_all)
+    exp = fuzzy_expansions(tf_all.select("term").distinct(), query_terms, max_expansions)
     # At most max_expansions rows per query token: bounded, safe to broadcast.
-    exp_terms = F.broadcast(exp.select("term").distinct())
-    occ = (dt.select("id", F.size("toks").alias("dl"), F.explode("toks").alias("term"))
-           .join(exp_terms, "term", "left_semi"))
-    tf = occ.groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"))
+    tf = tf_all.join(F.broadcast(exp.select("term").distinct()), "term", "left_semi")
     dfs = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     w = dfs.join(F.broadcast(stats), how="inner", on=F.lit(True)) \
         .select("term", idf(F.col("n_docs"), F.col("df")).alias("idf"), "avg_len")

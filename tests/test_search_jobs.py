@@ -117,3 +117,39 @@ def test_compound_search_brute_force(spark, data_root, scale):
     assert got == sorted(want)[:100]
     empty = logs.compound_search(spark, base, q="")
     assert [r["id"] for r in empty.collect()] == sorted({r["id"] for r in raw.collect()})[:100]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_fuzzy_titles_brute_force(spark, data_root, scale):
+    import math
+    from collections import Counter
+
+    import regex
+
+    base = f"{data_root}/{scale}"
+    analyzer = regex.compile(r"\p{Han}|[[\p{L}\p{N}]--\p{Han}]+", regex.V1)
+    rows = read_table(spark, base, "articles").select("id", "title").collect()
+    toks = {r["id"]: analyzer.findall(r["title"].lower()) if r["title"] else [] for r in rows}
+    docs = {k: v for k, v in toks.items() if v}
+    n = len(docs)
+    avg = sum(len(v) for v in docs.values()) / n
+    df = Counter(t for v in docs.values() for t in set(v))
+    vocab = sorted(df)
+    want = {}
+    for q in ["sprak", "serach"]:
+        k = 0 if len(q) <= 2 else 1 if len(q) <= 5 else 2
+        cands = sorted(((_osa(q, t), t) for t in vocab if _osa(q, t) <= k))[:50]
+        for doc, v in docs.items():
+            c = Counter(v)
+            best = None
+            for e, t in cands:
+                if t in c:
+                    idf = math.log(1 + (n - df[t] + 0.5) / (df[t] + 0.5))
+                    s = idf * c[t] * 2.2 / (c[t] + 1.2 * (0.25 + 0.75 * len(v) / avg))
+                    s *= 1 - e / min(len(q), len(t))
+                    best = s if best is None else max(best, s)
+            if best is not None:
+                want[doc] = want.get(doc, 0.0) + best
+    got = {r["id"]: r["score"] for r in articles.fuzzy_titles(spark, base).collect()}
+    assert got.keys() == want.keys()
+    assert all(math.isclose(got[k], want[k], rel_tol=1e-9, abs_tol=1e-12) for k in got)
