@@ -3,11 +3,11 @@ compound log search."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_mixed_timestamp, utc_date
-from quarry.functions.text import has_token, literal_tokens
+from quarry.functions.text import has_token, literal_tokens, tokens
 from quarry.operators import aggs, filters, paging, ranking
 from quarry.plans.sqltext import mixed_ts_sql, tokens_sql
 from quarry.session import new_location, read_table
@@ -111,14 +111,25 @@ def top_apps_sharded(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------- compound search ---
 
+def _entity_half(spark: SparkSession) -> Column:
+    """fields.entity_name holds at least half (floor, min 1) of the distinct
+    entity query tokens; evaluated inside each row."""
+    qterms = sorted(set(literal_tokens(spark, ENTITY_QUERY)))
+    need = max(1, (len(qterms) * 50) // 100)
+    held = F.size(F.array_intersect(F.array_distinct(tokens("fields.entity_name")),
+                                    F.array(*[F.lit(t) for t in qterms])))
+    return F.coalesce(held >= need, F.lit(False))
+
+
 def _compound_matches(spark: SparkSession, base: str, q: str, lo_day: str, hi_day: str) -> DataFrame:
-    logs = _one_per_id(_logs(spark, base), ["id", "status", "content", "fields_timestamp", "fields"])
-    logs = logs.withColumn("event_time", parse_mixed_timestamp("fields_timestamp"))
-    ent = ranking.match_counts(spark, logs, "id", "fields.entity_name", ENTITY_QUERY)
-    n = len(set(literal_tokens(spark, ENTITY_QUERY)))
-    need = max(1, (n * 50) // 100)
-    cheap = (logs.where(filters.term("status", 4) & filters.date_range("event_time", lo_day, hi_day))
-             .join(ent.where(F.col("matched") >= need).select("id"), "id", "left_semi"))
+    """Log rows (one per id) meeting all four clauses.  Redelivered copies are
+    identical, so the cheap clauses run on the raw rows, in the scan's own
+    stage, and only the survivors are de-duplicated and fuzzy-matched."""
+    raw = (_logs(spark, base).select("id", "status", "content", "fields_timestamp", "fields")
+           .where(filters.term("status", 4))
+           .withColumn("event_time", parse_mixed_timestamp("fields_timestamp"))
+           .where(filters.date_range("event_time", lo_day, hi_day) & _entity_half(spark)))
+    cheap = _one_per_id(raw, ["id", "status", "content", "fields_timestamp", "fields", "event_time"])
     fuzzy = ranking.fuzzy_token_match(cheap, "id", ["content"], literal_tokens(spark, q))
     return cheap.join(fuzzy.select("id").distinct(), "id", "left_semi")
 

@@ -85,7 +85,9 @@ def _osa(a, b):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_compound_search_brute_force(spark, data_root, scale):
+@pytest.mark.parametrize("query,lo_day,hi_day", [("timeout retry", "2024-03-05", "2024-03-20"),
+                                                 ("coreah shabamios", "2024-03-01", "2024-03-31")])
+def test_compound_search_brute_force(spark, data_root, scale, query, lo_day, hi_day):
     from quarry.functions.dates import parse_mixed_timestamp
     from quarry.plans import logs
 
@@ -99,10 +101,11 @@ def test_compound_search_brute_force(spark, data_root, scale):
     def toks_of(text):
         return analyzer.findall(text.lower()) if text else []
 
-    q = toks_of("timeout retry")
+    q = toks_of(query)
     ent = set(toks_of("java 程序员 书 推荐"))
     import datetime as dt
-    lo, hi = dt.datetime(2024, 3, 5), dt.datetime(2024, 3, 21)
+    lo = dt.datetime.fromisoformat(lo_day)
+    hi = dt.datetime.fromisoformat(hi_day) + dt.timedelta(days=1)
     want = []
     for r in raw.collect():
         f = r["fields"]
@@ -113,8 +116,10 @@ def test_compound_search_brute_force(spark, data_root, scale):
         toks = set(toks_of(r["content"]))
         if any(_osa(c, w) <= (0 if len(w) <= 2 else 1 if len(w) <= 5 else 2) for c in toks for w in q):
             want.append((r["id"], f["port"], f["entity_id"], f["message"]))
-    got = sorted(tuple(r) for r in logs.compound_search(spark, base).collect())
+    got = sorted(tuple(r) for r in logs.compound_search(spark, base, query, lo_day, hi_day).collect())
     assert got == sorted(want)[:100]
+    if query.startswith("coreah"):
+        assert got
     empty = logs.compound_search(spark, base, q="")
     assert [r["id"] for r in empty.collect()] == sorted({r["id"] for r in raw.collect()})[:100]
 
