@@ -170,9 +170,9 @@ def rank(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *,
     their query-term occurrences, which are checkpointed.  Corpus statistics,
     document frequencies, term frequencies and phrase windows are all
     computed from that one copy.  Occurrences joined with their query slots
-    are hash-partitioned by (query, document) and checkpointed as well, so
-    the term-frequency, match and phrase stages all start from one written
-    copy instead of replaying the joins above it.
+    are checkpointed as well and then hash-partitioned by (query, document)
+    once, so the term-frequency, match and phrase stages start from one
+    written copy and share that partitioning.
     """
     bounded = terms is not None
     dt = doc_tokens(docs, id_col, text_col)
@@ -196,8 +196,8 @@ def rank(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *,
     qw = qtok.join(_maybe_broadcast(weights, bounded), "term")
     slots = (occ.join(_maybe_broadcast(qw, bounded or n_terms <= MAX_BROADCAST_TERMS), "term")
              .withColumn("shift", F.col("pos") - F.col("slot"))
-             .repartition("qid", "id")
-             .checkpoint(eager=True))
+             .checkpoint(eager=True)
+             .repartition("qid", "id"))
     tf = (slots.groupBy("qid", "id", "slot")
           .agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"), F.first("n_slots").alias("n_slots"),
                F.first("idf").alias("idf"), F.first("avg_len").alias("avg_len")))
