@@ -407,3 +407,27 @@ def fuzzy_token_match(docs: DataFrame, id_col: str, text_cols: list[str], query_
     exp = fuzzy_expansions(vocab, query_terms, None)
     best = exp.groupBy("term").agg(F.min("edits").alias("edits"))
     return toks.join(best, "term")
+
+
+def multi_match(spark: SparkSession, docs: DataFrame, id_col: str, fields: list[str], query: str, *,
+                fuzzy: bool = False, require_all: bool = False) -> DataFrame:
+    """(id, score, best_field): one query over several text fields; each
+    field is scored with its own statistics and the best field wins (ties go
+    to the earlier field).  With `fuzzy` each field uses the typo-tolerant
+    score; with `require_all` a field only counts when it holds every
+    distinct query token."""
+    terms = literal_tokens(spark, query)
+    scored = None
+    for i, f in enumerate(fields):
+        if fuzzy:
+            hits = fuzzy_rank(docs, id_col, f, terms)
+        else:
+            hits = search(spark, docs, id_col, f, query).select("id", "score")
+        if require_all:
+            m = match_counts(spark, docs, id_col, f, query)
+            full = m.where((F.col("n_query_terms") > 0) & (F.col("matched") == F.col("n_query_terms")))
+            hits = hits.join(full.select("id"), "id", "left_semi")
+        part = hits.select("id", F.struct(F.col("score"), F.lit(-i).alias("pref"), F.lit(f).alias("field")).alias("c"))
+        scored = part if scored is None else scored.unionByName(part)
+    best = scored.groupBy("id").agg(F.max("c").alias("c"))
+    return best.select("id", F.col("c.score").alias("score"), F.col("c.field").alias("best_field"))

@@ -114,14 +114,9 @@ def fuzzy_titles(spark: SparkSession, base: str, query: str = "sprak serach") ->
 
 
 def best_field(spark: SparkSession, base: str, query: str = "cache queue") -> DataFrame:
-    """One query over title and sub_title; the better field's score wins."""
-    a = _articles(spark, base)
-    t = ranking.search(spark, a, "id", "title", query).select("id", F.col("score").alias("t"))
-    s = ranking.search(spark, a, "id", "sub_title", query).select("id", F.col("score").alias("s"))
-    j = t.join(s, "id", "full_outer")
-    title_wins = F.col("t").isNotNull() & (F.col("s").isNull() | (F.col("t") >= F.col("s")))
-    return j.select("id", F.greatest("t", "s").alias("score"),
-                    F.when(title_wins, "title").otherwise("sub_title").alias("best_field"))
+    """One query over title and sub_title; the better field's score wins
+    (ties to title)."""
+    return ranking.multi_match(spark, _articles(spark, base), "id", ["title", "sub_title"], query)
 
 
 def exact_phrase(spark: SparkSession, base: str, query: str = "merge batch") -> DataFrame:

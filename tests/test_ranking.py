@@ -164,3 +164,15 @@ def test_han_characters_are_single_tokens(spark):
     df = spark.createDataFrame([("a", "程序员Java书")], "id string, content string")
     toks = [r["term"] for r in ranking.token_table(df, "id", "content").orderBy("pos").collect()]
     assert toks == ["程", "序", "员", "java", "书"]
+
+
+def test_multi_match_options(spark):
+    # Titles and subtitles made up for the test.
+    docs = spark.createDataFrame([("1", "spark java", "nothing"), ("2", "spark", "java"), ("3", "sprak", "x")],
+                                 "id string, title string, sub string")
+    both = {r["id"] for r in ranking.multi_match(spark, docs, "id", ["title", "sub"], "java spark",
+                                                 require_all=True).collect()}
+    assert both == {"1"}
+    fz = {r["id"]: r["best_field"] for r in ranking.multi_match(spark, docs, "id", ["title", "sub"], "spark",
+                                                                fuzzy=True).collect()}
+    assert fz == {"1": "title", "2": "title", "3": "title"}
