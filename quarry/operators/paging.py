@@ -55,8 +55,16 @@ def top_k(df: DataFrame, order, k: int, rank_col: str = "rank", offset: int = 0)
     return page.withColumn(rank_col, (F.row_number().over(Window.orderBy(*order)) + F.lit(offset)).cast("int"))
 
 
+# Pages ending beyond this many rows are cut from a whole-table rank
+# instead of a per-partition ordered limit, whose memory grows with the depth.
+DEEP_PAGE_ROWS = 100_000
+
+
 def paginate(df: DataFrame, order, from_: int = 0, size: int = 10, ordinal_col: str = "ordinal") -> DataFrame:
     """One page: skip `from_` rows, take `size`, with ordinals from_+1.."""
+    if from_ + size > DEEP_PAGE_ROWS:
+        ranked = global_rank(df, order, ordinal_col)
+        return ranked.where(F.col(ordinal_col).between(from_ + 1, from_ + size))
     return top_k(df, order, size, ordinal_col, from_).withColumn(ordinal_col, F.col(ordinal_col).cast("bigint"))
 
 

@@ -42,3 +42,15 @@ def test_top_k_per_group_with_hot_group(spark):
     for g in {"a", "b", "c", "hot"}:
         grp = sorted((r for r in rows if r[2] == g), key=lambda r: (r[1] is None, -(r[1] or 0), r[0]))[:5]
         assert [got[(g, k + 1)] for k in range(5)] == [r[0] for r in grp]
+
+
+def test_deep_page_uses_whole_table_rank(spark, monkeypatch):
+    import quarry.operators.paging as paging
+
+    rows = _rows(3000)
+    df = spark.createDataFrame(rows, "id long, v double, g string")
+    order = [F.col("v").asc_nulls_last(), F.col("id").asc()]
+    shallow = [(r["ordinal"], r["id"]) for r in paginate(df, order, 2500, 100).collect()]
+    monkeypatch.setattr(paging, "DEEP_PAGE_ROWS", 10)
+    deep = [(r["ordinal"], r["id"]) for r in paginate(df, order, 2500, 100).collect()]
+    assert sorted(shallow) == sorted(deep) and len(deep) == 100
