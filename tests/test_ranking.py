@@ -1,8 +1,6 @@
 """Scores, phrase windows, fuzzy distances and highlighting on small
 documents built here.  Filler words are made up for the test."""
 
-import itertools
-import math
 import random
 
 import pytest
