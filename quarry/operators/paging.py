@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.session import ensure_checkpoint_dir
+from quarry.session import materialize
 
 SALT_BUCKETS = 32
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
@@ -29,14 +29,13 @@ def global_rank(df: DataFrame, order, rank_col: str = "rank") -> DataFrame:
     (end it with a unique key).  Works at any size: rows are range
     partitioned and sorted, each partition numbers its rows, and a prefix
     sum over the per-partition counts turns local ordinals into ranks.  The
-    numbered rows are checkpointed so both uses see identical partitions."""
+    numbered rows are written once so both uses see identical rows."""
     order = _cols(order)
     s = (df.repartitionByRange(*order).sortWithinPartitions(*order)
          .withColumn("_mid", F.monotonically_increasing_id()))
     # Sizes and rows must come from the very same partitions: range bounds
     # are sampled per evaluation, so the numbered rows are written once.
-    ensure_checkpoint_dir(df.sparkSession)
-    s = s.checkpoint(eager=True)
+    s = materialize(s, "numbered-rows")
     s = s.withColumn("_part", F.shiftright("_mid", _LOCAL_BITS)) \
          .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_part"), _LOCAL_BITS))
     counts = s.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

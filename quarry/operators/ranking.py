@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import auto_edits, literal_tokens, tokens
-from quarry.session import ensure_checkpoint_dir
+from quarry.session import materialize, materialize_bucketed, spread
 
 K1 = 1.2
 B = 0.75
@@ -40,7 +40,8 @@ B = 0.75
 
 def doc_tokens(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, toks): the analysed token array of every document."""
-    return docs.select(F.col(id_col).alias("id"), tokens(text_col).alias("toks"))
+    return spread(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text"))).select(
+        "id", tokens("_text").alias("toks"))
 
 
 def token_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -57,7 +58,7 @@ def corpus_stats(dt: DataFrame) -> DataFrame:
 
 def term_frequencies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, term, tf, dl): one row per document and distinct term, written
-    once to the shared checkpoint folder.
+    once as Parquet to the shared folder.
 
     Tokens are exploded and counted per (document, term); a document's tokens
     all sit in one input partition, so the map-side combine already reduces
@@ -65,8 +66,7 @@ def term_frequencies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     dt = doc_tokens(docs, id_col, text_col)
     tf = (dt.select("id", F.size("toks").alias("dl"), F.explode("toks").alias("term"))
           .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl")))
-    ensure_checkpoint_dir(docs.sparkSession)
-    return tf.checkpoint(eager=True)
+    return materialize(tf, "term-frequencies")
 
 
 def stats_from_frequencies(tf: DataFrame) -> DataFrame:
@@ -150,8 +150,8 @@ def _maybe_broadcast(df: DataFrame, bounded: bool) -> DataFrame:
     return F.broadcast(df) if bounded else df
 
 
-# Distinct query terms up to which a query table's terms are broadcast.
-MAX_BROADCAST_TERMS = 2_000_000
+# Query-token rows up to which a query table is broadcast to the text side.
+MAX_BROADCAST_QUERY_ROWS = 2_000_000
 
 
 def rank(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *,
@@ -167,55 +167,67 @@ def rank(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *,
     broadcast.
 
     The text is scanned and analysed once: documents emit a length row and
-    their query-term occurrences, which are checkpointed.  Corpus statistics,
-    document frequencies, term frequencies and phrase windows are all
-    computed from that one copy.  Occurrences joined with their query slots
-    are checkpointed as well and then hash-partitioned by (query, document)
-    once, so the term-frequency, match and phrase stages start from one
-    written copy and share that partitioning.
+    their query-term occurrences, which are written once to the shared
+    folder.  Corpus statistics, document frequencies, term frequencies and
+    phrase windows all come from that copy.  Occurrences joined with their
+    query slots are stored bucketed by (query, document), so the
+    term-frequency, match and phrase stages share one exchange; BM25 is summed
+    by hash aggregates, and only documents holding every slot of a query of
+    two or more tokens collect their occurrences for the phrase fold.
     """
     bounded = terms is not None
     dt = doc_tokens(docs, id_col, text_col)
     if bounded:
+        small = True
         stream = _doc_stream(dt, qtok, terms)
     else:
-        n_terms = qtok.select("term").distinct().count()
-        stream = _doc_stream(dt, qtok, None, broadcast_terms=n_terms <= MAX_BROADCAST_TERMS)
-    # Written once to the shared checkpoint folder: every branch below reads
-    # it, so the text is scanned and analysed a single time, and the lineage
-    # is cut before the shuffles that follow.
-    ensure_checkpoint_dir(docs.sparkSession)
-    stream = stream.checkpoint(eager=True)
+        small = qtok.count() <= MAX_BROADCAST_QUERY_ROWS
+        stream = _doc_stream(dt, qtok, None, broadcast_terms=small)
+    stream = materialize(stream, "query-term-occurrences")
     doc_rows = stream.where(F.col("term").isNull())
     occ = stream.where(F.col("term").isNotNull())
     stats = doc_rows.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avg_len"))
-    dfs = occ.groupBy("term").agg(F.countDistinct("id").alias("df"))
+    # Document frequency: distinct (term, document) pairs counted per term
+    # with a map-side partial count, so a term in every document is spread.
+    dfs = occ.select("term", "id").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     # The statistics side is a global aggregate: exactly one row.
     weights = (dfs.join(F.broadcast(stats), how="inner", on=F.lit(True))
                .select("term", idf(F.col("n_docs"), F.col("df")).alias("idf"), "avg_len"))
     qw = qtok.join(_maybe_broadcast(weights, bounded), "term")
-    slots = (occ.join(_maybe_broadcast(qw, bounded or n_terms <= MAX_BROADCAST_TERMS), "term")
-             .withColumn("shift", F.col("pos") - F.col("slot"))
-             .checkpoint(eager=True)
-             .repartition("qid", "id"))
+    sum_idf = qw.groupBy("qid").agg(F.sum("idf").alias("sum_idf"))
+    qw = qw.join(_maybe_broadcast(sum_idf, bounded), "qid")
+    if not bounded:
+        # One row per query token: written once so the statistics behind it
+        # are computed a single time for all the stages below.
+        qw = materialize(qw, "query-weights")
+    slots = (occ.join(_maybe_broadcast(qw, small), "term")
+             .select("qid", "id", "slot", (F.col("pos") - F.col("slot")).alias("shift"), "dl", "n_slots",
+                     "idf", "avg_len", "sum_idf"))
+    # Stored bucketed by (query, document): the term-frequency, match and
+    # phrase stages and the join between them read the buckets in place.
+    slots = materialize_bucketed(slots, "query-slots", ["qid", "id"])
     tf = (slots.groupBy("qid", "id", "slot")
           .agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"), F.first("n_slots").alias("n_slots"),
-               F.first("idf").alias("idf"), F.first("avg_len").alias("avg_len")))
+               F.first("idf").alias("idf"), F.first("avg_len").alias("avg_len"), F.first("sum_idf").alias("sum_idf")))
     match = (tf.groupBy("qid", "id")
              .agg(F.sum(F.col("idf") * saturation(F.col("tf"), F.col("dl"), F.col("avg_len"), k1, b)).alias("match"),
-                  F.first("dl").alias("dl"), F.first("avg_len").alias("avg_len"),
+                  F.first("dl").alias("dl"), F.first("avg_len").alias("avg_len"), F.first("sum_idf").alias("sum_idf"),
+                  F.first("n_slots").alias("n_slots"), F.sum("tf").alias("tf"),
                   (F.count(F.lit(1)) == F.first("n_slots")).alias("_all_slots")))
-    sum_idf = qw.groupBy("qid").agg(F.sum("idf").alias("sum_idf"))
     if slop is None:
-        out = match.join(_maybe_broadcast(sum_idf, bounded), "qid", "left")
-        return out.select("qid", "id", "match", F.lit(None).cast("double").alias("phrase_freq"),
-                          F.lit(None).cast("int").alias("least_slop"), F.col("match").alias("score"),
-                          "dl", "avg_len", "sum_idf")
-    # A phrase window needs every slot: only documents holding all of them
-    # reach the window.
-    complete = match.where(F.col("_all_slots")).select("qid", "id")
-    phrase = sloppy_phrase(slots.join(complete, ["qid", "id"], "left_semi"), slop)
-    out = match.join(phrase, ["qid", "id"], "left").join(_maybe_broadcast(sum_idf, bounded), "qid", "left")
+        return match.select("qid", "id", "match", F.lit(None).cast("double").alias("phrase_freq"),
+                            F.lit(None).cast("int").alias("least_slop"), F.col("match").alias("score"),
+                            "dl", "avg_len", "sum_idf")
+    # A phrase window needs every slot.  With one slot every occurrence is a
+    # window of width 0, so the phrase frequency is the term frequency; only
+    # longer queries fold their occurrences.
+    multi = match.where(F.col("_all_slots") & (F.col("n_slots") > 1)).select("qid", "id")
+    folded = sloppy_phrase(slots.join(multi, ["qid", "id"], "left_semi"), slop)
+    single = F.col("_all_slots") & (F.col("n_slots") == 1)
+    out = match.join(folded, ["qid", "id"], "left").select(
+        "qid", "id", "match", "dl", "avg_len", "sum_idf",
+        F.when(single, F.col("tf").cast("double")).otherwise(F.col("phrase_freq")).alias("phrase_freq"),
+        F.when(single, F.lit(0)).otherwise(F.col("least_slop")).alias("least_slop"))
     bonus = phrase_score(F.col("phrase_freq"), k1=k1, b=b)
     return out.select("qid", "id", "match", "phrase_freq", "least_slop",
                       (F.col("match") + F.coalesce(bonus, F.lit(0.0))).alias("score"),
@@ -252,6 +264,15 @@ def sloppy_phrase(slots: DataFrame, slop: int) -> DataFrame:
     grouped = slots.groupBy("qid", "id").agg(
         F.array_sort(F.collect_list(F.struct(F.col("shift").alias("s"), F.col("slot").alias("j")))).alias("occ"),
         F.first("n_slots").alias("n"))
+    folded = grouped.select("qid", "id", _phrase_fold(F.col("occ"), F.col("n"), slop).alias("r"))
+    return (folded.where(F.col("r.least").isNotNull())
+            .select("qid", "id", F.col("r.freq").alias("phrase_freq"), F.col("r.least").cast("int").alias("least_slop")))
+
+
+def _phrase_fold(occ: Column, n_slots: Column, slop: int) -> Column:
+    """struct(freq, least) of a shift-sorted occurrence list (fields s =
+    shift, j = slot) of one (query, document); ``least`` is null when no
+    window fits within `slop`."""
 
     def close(acc):
         complete = acc["prev"].isNotNull() & ~F.exists(acc["last"], lambda v: v.isNull())
@@ -278,12 +299,10 @@ def sloppy_phrase(slots: DataFrame, slop: int) -> DataFrame:
             (acc["freq"] + F.when(counted, F.lit(1.0) / (F.lit(1.0) + width)).otherwise(F.lit(0.0))).alias("freq"),
             F.when(counted, F.least(F.coalesce(acc["least"], width), width)).otherwise(acc["least"]).alias("least"))
 
-    init = F.struct(F.array_repeat(F.lit(None).cast("int"), F.col("n")).alias("last"),
+    init = F.struct(F.array_repeat(F.lit(None).cast("int"), n_slots).alias("last"),
                     F.lit(None).cast("int").alias("prev"), F.lit(None).cast("int").alias("lo"),
                     F.lit(0.0).alias("freq"), F.lit(None).cast("int").alias("least"))
-    folded = grouped.select("qid", "id", F.aggregate("occ", init, step, finish).alias("r"))
-    return (folded.where(F.col("r.least").isNotNull())
-            .select("qid", "id", F.col("r.freq").alias("phrase_freq"), F.col("r.least").cast("int").alias("least_slop")))
+    return F.aggregate(occ, init, step, finish)
 
 
 def search(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, query: str, *,
@@ -367,7 +386,8 @@ def fuzzy_expansions(vocab: DataFrame, query_terms: list[str], max_expansions: i
 
 def vocabulary(docs: DataFrame, text_col: str) -> DataFrame:
     """Distinct terms of a text column (partial distinct per partition first)."""
-    return docs.select(F.explode(F.array_distinct(tokens(text_col))).alias("term")).distinct()
+    text = spread(docs.select(F.col(text_col).alias("_text")))
+    return text.select(F.explode(F.array_distinct(tokens("_text"))).alias("term")).distinct()
 
 
 def fuzzy_rank(docs: DataFrame, id_col: str, text_col: str, query_terms: list[str],
@@ -397,9 +417,10 @@ def fuzzy_token_match(docs: DataFrame, id_col: str, text_cols: list[str], query_
     of a query token, without an expansion cap; one row per distinct
     (document, field, token)."""
     parts = []
-    for f in text_cols:
-        parts.append(docs.select(F.col(id_col).alias("id"), F.lit(f).alias("field"),
-                                 F.explode(F.array_distinct(tokens(f))).alias("term")))
+    docs = spread(docs.select(F.col(id_col).alias("id"), *[F.col(f).alias(f"_f{i}") for i, f in enumerate(text_cols)]))
+    for i, f in enumerate(text_cols):
+        parts.append(docs.select("id", F.lit(f).alias("field"),
+                                 F.explode(F.array_distinct(tokens(f"_f{i}"))).alias("term")))
     toks = parts[0]
     for p in parts[1:]:
         toks = toks.unionByName(p)

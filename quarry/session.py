@@ -48,6 +48,45 @@ def new_location(spark: SparkSession, name: str) -> str:
     return f"{base}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """`df` spread round-robin over the cluster's cores when it arrives in
+    fewer partitions than that, so CPU-heavy row work (text analysis, JSON
+    parsing) is not confined to a few tasks.  Input that already comes in
+    enough splits -- any large table -- is returned unchanged, with no
+    shuffle."""
+    want = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write `df` once as Parquet to a fresh folder under the shared folder
+    and return it read back.
+
+    Used where several later stages read the same intermediate rows: they
+    then share one stored copy, and the lineage is cut so a lost executor
+    re-reads files instead of recomputing the plan.  Unlike an eager
+    ``checkpoint()`` of an unpersisted plan, which evaluates the plan once to
+    count it and once more to write it, the plan runs a single time."""
+    location = new_location(df.sparkSession, name)
+    df.write.parquet(location)
+    return df.sparkSession.read.parquet(location)
+
+
+def materialize_bucketed(df: DataFrame, name: str, keys: list[str], buckets: int | None = None) -> DataFrame:
+    """Like :func:`materialize`, but the stored rows are bucketed by `keys`
+    (``spark.sql.shuffle.partitions`` buckets unless given).
+
+    Every later aggregate or join on those keys reads the buckets in place,
+    with no further exchange, whichever columns it needs.  The table is
+    registered under a fresh name in the session catalog."""
+    spark = df.sparkSession
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
+    (df.write.format("parquet").option("path", new_location(spark, name))
+     .bucketBy(n, *keys).saveAsTable(table))
+    return spark.table(table)
+
+
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quarry") -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE on)."""
     return (SparkSession.builder.master(f"local[{cores}]").appName(app)

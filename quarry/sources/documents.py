@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import parse_mixed_timestamp
 from quarry.functions.documents import PEOPLE_COLUMNS, PEOPLE_FIELDS, parse_documents
 from quarry.operators.changes import latest_per_key, upsert
+from quarry.session import spread
 
 
 def split_json_lines(lines: DataFrame, body: str = "body",
@@ -16,6 +17,7 @@ def split_json_lines(lines: DataFrame, body: str = "body",
     """(valid, rejected) JSON lines.  Valid rows keep the line's other columns
     and gain typed fields; rejected rows keep the line's columns and gain
     ``reason``, the first problem found."""
+    lines = spread(lines)
     p = parse_documents(lines, body, fields, key=key, prefix="d_")
     base_cols = lines.columns
     valid = p.where(F.col("d__valid"))

@@ -174,3 +174,24 @@ def test_multi_match_options(spark):
     fz = {r["id"]: r["best_field"] for r in ranking.multi_match(spark, docs, "id", ["title", "sub"], "spark",
                                                                 fuzzy=True).collect()}
     assert fz == {"1": "title", "2": "title", "3": "title"}
+
+
+def test_single_token_phrase_equals_fold(spark):
+    # One-token queries skip the window fold: every occurrence is a window of
+    # width 0, so the phrase frequency is the term frequency.  The general
+    # fold must agree, for a batch of queries as for a literal one.
+    docs = _docs(spark, [("a", "java x java java"), ("b", "x y"), ("c", "java"), ("d", None)])
+    got = _scores(ranking.search(spark, docs, "id", "content", "Java", slop=50))
+    folded = _scores(ranking.phrase_hits(spark, docs, "id", "content", "java", 50))
+    assert set(got) == set(folded) == {"a", "c"}
+    for k in got:
+        assert got[k]["phrase_freq"] == folded[k]["phrase_freq"]
+        assert got[k]["least_slop"] == folded[k]["least_slop"] == 0
+    assert got["a"]["phrase_freq"] == 3.0
+    queries = spark.createDataFrame([(1, "java"), (2, "java x"), (3, "")], "qid long, text string")
+    batch = ranking.rank(docs, "id", "content", ranking.query_table(queries, "qid", "text"), slop=50)
+    rows = {(r["qid"], r["id"]): r for r in batch.collect()}
+    assert rows[(1, "a")]["phrase_freq"] == 3.0 and rows[(1, "a")]["least_slop"] == 0
+    assert rows[(2, "b")]["phrase_freq"] is None
+    assert rows[(2, "a")]["least_slop"] == 0
+    assert not any(q == 3 for q, _ in rows)
