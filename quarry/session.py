@@ -53,7 +53,10 @@ def spread(df: DataFrame) -> DataFrame:
     fewer partitions than that, so CPU-heavy row work (text analysis, JSON
     parsing) is not confined to a few tasks.  Input that already comes in
     enough splits -- any large table -- is returned unchanged, with no
-    shuffle."""
+    shuffle, and so is a stream, whose micro-batches keep their source's
+    partitioning."""
+    if df.isStreaming:
+        return df
     want = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(want) if df.rdd.getNumPartitions() < want else df
 
