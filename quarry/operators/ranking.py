@@ -203,9 +203,15 @@ def rank(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *,
     slots = (occ.join(_maybe_broadcast(qw, small), "term")
              .select("qid", "id", "slot", (F.col("pos") - F.col("slot")).alias("shift"), "dl", "n_slots",
                      "idf", "avg_len", "sum_idf"))
-    # Stored bucketed by (query, document): the term-frequency, match and
-    # phrase stages and the join between them read the buckets in place.
-    slots = materialize_bucketed(slots, "query-slots", ["qid", "id"])
+    if bounded:
+        # One literal query: its occurrences are few next to the text, so
+        # they are simply hash-partitioned by (query, document).
+        slots = slots.repartition("qid", "id")
+    else:
+        # Stored bucketed by (query, document): the term-frequency, match
+        # and phrase stages and the join between them read the buckets in
+        # place, whichever columns each needs.
+        slots = materialize_bucketed(slots, "query-slots", ["qid", "id"])
     tf = (slots.groupBy("qid", "id", "slot")
           .agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"), F.first("n_slots").alias("n_slots"),
                F.first("idf").alias("idf"), F.first("avg_len").alias("avg_len"), F.first("sum_idf").alias("sum_idf")))
