@@ -20,59 +20,83 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm import bytetext
 from quarry.llm.tables import numbered, unused
 from quarry.session import materialize, read_table
 
-PRETOKENS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+")
+LATIN = re.compile("[!-~À-ÖØ-öø-įı-ž]+")
+PRETOKENS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ž]+|[0-9]|[^a-zß-öø-ž0-9]+")
+SHOWN_AS_THEMSELVES = {*range(33, 127), *range(161, 173), *range(174, 256)}
+SPACED = np.arange(256, dtype=np.uint8)
+SPACED[[9, 10, 13]] = 32
+BYTE_LETTERS = {b: 256 + n for n, b in enumerate(sorted({*range(256)} - SHOWN_AS_THEMSELVES))}
 
 
 class WordTokenizer:
-    """Token ids of texts by a tokenizer that never joins words across white
-    space, with the ids of words seen before kept at hand.
+    """Token ids of texts by a lower-casing byte-level BPE tokenizer that drops
+    white space, with the ids of words seen before kept at hand.
 
-    The memory is a cache of at most `words` entries; it changes no result.
+    Words of Latin letters, digits and ASCII signs go straight to the merges of
+    the tokenizer, all others through the whole of it.  The memory is a cache of
+    about `words` entries; it changes no result.
     """
 
     def __init__(self, definition: str, words: int = 600_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         self.tokenizer, self.words = Tokenizer.from_str(definition), words
+        self.merges = Tokenizer.from_str(definition)
+        self.merges.normalizer = normalizers.Sequence([])
+        self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.known: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
-    def _part(self, part: str) -> bytes:
-        ids = self.parts.get(part)
-        if ids is None:
-            ids = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
-            self.parts[part] = ids
-        return ids
-
     def _learn(self, words: list[str]) -> None:
-        if len(self.known) + len(words) > self.words:
-            self.known.clear()
-        if len(self.parts) > self.words:
-            self.parts.clear()
-        whole = []
+        """Add `words`, of which none is known yet."""
+        split = {}
         for w in words:
-            if w.isascii() and w.isprintable() and "<|" not in w:
-                self.known[w] = b"".join(map(self._part, PRETOKENS.findall(w.lower())))
+            if w.isascii() and w.isalpha():
+                split[w] = [w.lower()]
+            elif "<|" in w or not LATIN.fullmatch(w):
+                self.known[w] = np.array(self.tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes()
             else:
-                whole.append(w)
-        for w, e in zip(whole, self.tokenizer.encode_batch(whole, add_special_tokens=False)):
-            self.known[w] = np.array(e.ids, "<u4").tobytes()
-
-    def ids(self, text: str) -> bytes:
-        """The ids of `text` as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
-        try:
-            return b"".join(map(self.known.__getitem__, words))
-        except KeyError:
-            self._learn([w for w in set(words) if w not in self.known])
-            return b"".join(map(self.known.__getitem__, words))
+                parts = PRETOKENS.findall(w.lower())
+                split[w] = parts if w.isascii() else [
+                    p.encode().decode("latin-1").translate(BYTE_LETTERS) for p in parts]
+        new = list({p for parts in split.values() for p in parts}.difference(self.parts))
+        if new:
+            tokens = self.merges.encode(" ".join(new), add_special_tokens=False)
+            ids = np.array(tokens.ids, "<u4").tobytes()
+            ends = (4 * np.searchsorted(np.array(tokens.word_ids), np.arange(len(new)), "right")).tolist()
+            self.parts.update((p, ids[a:b]) for p, a, b in zip(new, [0, *ends], ends))
+        known = self.parts.__getitem__
+        for w, parts in split.items():
+            self.known[w] = known(parts[0]) if len(parts) == 1 else b"".join(map(known, parts))
+
+    def ids(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of the UTF-8 texts ``data[bounds[i]:bounds[i + 1]]`` one
+        after the other, and where each text's ids start and end."""
+        texts = pa.LargeStringArray.from_buffers(
+            len(bounds) - 1, pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(SPACED[data]))
+        split = pc.split_pattern(texts, " ")
+        coded = split.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if len(self.known) > self.words:
+            self.known.clear()
+            self.parts.clear()
+        self._learn([w for w in distinct if w not in self.known])
+        found = [self.known[w] for w in distinct]
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts = np.cumsum(sizes) - sizes
+        codes = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[codes])])
+        at = np.repeat(starts[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
+        return np.frombuffer(b"".join(found), "<u4")[at], ends[split.offsets.to_numpy()]
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
@@ -85,28 +109,29 @@ def token_pieces(text: str | Column, definition: str, capacity: int, end_id: int
     `definition` is the JSON text of a tokenizer.  A null text is empty: one
     piece that holds only `end_id`.
     """
-    end = np.array([end_id], "<u4").tobytes()
     key = zlib.crc32(definition.encode())
 
     def cut(texts: pa.Array) -> pa.Array:
         if key not in _tokenizers:
             _tokenizers[key] = WordTokenizer(definition)
-        encode = _tokenizers[key].ids
-        bounds, rows = [0], []
-        for t in texts:
-            ids = encode(t.as_py() or "") + end
-            for k, at in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[at:at + 4 * capacity]
-                rows.append((k, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
-            bounds.append(len(rows))
+        counts, rows = [], []
+        for _, data, bounds in bytetext.blocks(texts, 1 << 23):
+            ids, ends = _tokenizers[key].ids(data, bounds)
+            for first, last in zip(ends[:-1].tolist(), ends[1:].tolist()):
+                whole = np.append(ids[first:last], np.uint32(end_id))
+                counts.append(-(-len(whole) // capacity))
+                for k in range(counts[-1]):
+                    part = whole[k * capacity:(k + 1) * capacity]
+                    rows.append((k, k * capacity, len(part), zlib.crc32(part), part if with_ids else None))
         piece, start, length, crc, ids = zip(*rows) if rows else ([],) * 5
         arrays = [pa.array(piece, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, length, crc))]
         names = ["piece", "start", "length", "ids_crc32"]
         if with_ids:
-            flat = np.frombuffer(b"".join(ids), "<u4").astype(np.int32)
+            flat = np.concatenate([*ids, np.zeros(0, np.uint32)]).astype(np.int32)
             arrays.append(pa.ListArray.from_arrays(np.cumsum([0, *length]).astype(np.int32), flat))
             names.append("ids")
-        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.StructArray.from_arrays(arrays, names))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *counts]), pa.int32()),
+                                        pa.StructArray.from_arrays(arrays, names))
 
     fields = "piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     return F.arrow_udf(cut, f"array<struct<{fields}>>").asNondeterministic()(text)
