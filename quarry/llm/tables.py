@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,3 +42,21 @@ def all_of(conditions: list[Column]) -> Column:
     for c in conditions:
         out = out & c
     return out
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str, rows: int = 100_000) -> Iterator[pa.Table]:
+    """Tables of about `rows` rows from batches that are sorted by the long
+    column `key`; no group of equal keys is spread over two tables."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) < rows:
+            continue
+        table = pa.Table.from_batches(held)
+        keys = table[key].to_numpy()
+        cut = int(np.searchsorted(keys, keys[-1]))
+        if cut:
+            yield table[:cut]
+            held = table[cut:].to_batches()
+    if held:
+        yield pa.Table.from_batches(held)
