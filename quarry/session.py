@@ -9,6 +9,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read the Parquet table `name` stored under `base_dir`."""
     return spark.read.parquet(os.path.join(base_dir, f"{name}.parquet"))
@@ -69,10 +72,17 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     then share one stored copy, and the lineage is cut so a lost executor
     re-reads files instead of recomputing the plan.  Unlike an eager
     ``checkpoint()`` of an unpersisted plan, which evaluates the plan once to
-    count it and once more to write it, the plan runs a single time."""
-    location = new_location(df.sparkSession, name)
-    df.write.parquet(location)
-    return df.sparkSession.read.parquet(location)
+    count it and once more to write it, the plan runs a single time.  The
+    shuffle files of that run are removed at its end, so disk use follows the
+    largest step of a job and not their sum."""
+    spark, location = df.sparkSession, new_location(df.sparkSession, name)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(location)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.parquet(location)
 
 
 def materialize_bucketed(df: DataFrame, name: str, keys: list[str], buckets: int | None = None) -> DataFrame:
