@@ -192,7 +192,7 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
         _resolve(length), "doc long, start long, end long")
     finished = shared.where("place < 0").select(
         "doc", (-1 - F.col("place")).alias("start"), F.col("trigger").alias("end"))
-    return searched.union(finished)
+    return materialize(searched.union(finished), "repeated_spans")
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
