@@ -199,7 +199,7 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
             .where((F.size("shingles") - F.coalesce("hits", F.lit(0))) * 100 <= (100 - percent) * F.col("n"))
             .groupBy("low", "high").agg(F.min("doc").alias("node")))
     near = materialize(near, "near")
-    full = (rows.join(near.select(F.col("node").alias("doc"), F.col("low").alias("near_low")), "doc")
+    full = (rows.join(near.select(F.col("node").alias("doc"), F.col("low").alias("near_low")).hint("merge"), "doc")
             .select("doc", "near_low", shingle_set("text", size).alias("s")).where("near_low = s.low")
             .select(F.col("doc").alias("node"), "s.n", "s.shingles").dropDuplicates(["node"]))
     full = materialize(full, "near_sets")

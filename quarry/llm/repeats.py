@@ -67,8 +67,9 @@ def _joined(start: np.ndarray, end: np.ndarray, owner: np.ndarray) -> tuple[np.n
 
 
 def _parse(length: int):
-    """Texts to triggers (trigger, doc, place), place being 64 times the first
-    start plus the number of further starts.
+    """Texts to triggers (trigger, doc, place).  A place packs the first start
+    of the phrase, the trigger's distance from it and the number of further
+    starts, the last two in 6 bits each.
 
     A phrase that a smaller id of the same batch holds needs no search: it
     becomes part of a finished span (end, doc, -1 - start), so large groups of
@@ -89,10 +90,10 @@ def _parse(length: int):
                     hashes = bytetext.SpanHashes(data[a:b])
                     text = np.searchsorted(bounds, first + a, "right") - 1
                     parts.append((hashes.of(at, at + TRIGGER), hashes.of(first, last + length), text + row,
-                                  first + a - bounds[text], last - first))
+                                  first + a - bounds[text], at - first, last - first))
             if not parts:
                 continue
-            trigger, phrase, text, start, more = (np.concatenate(x) for x in zip(*parts))
+            trigger, phrase, text, start, ahead, more = (np.concatenate(x) for x in zip(*parts))
             doc = ids[text]
             order = np.lexsort((doc, phrase))
             new = np.append(True, phrase[order][1:] != phrase[order][:-1])
@@ -103,32 +104,30 @@ def _parse(length: int):
             yield pa.record_batch([
                 pa.array(np.concatenate([trigger[~known].view(np.int64), b])),
                 pa.array(np.concatenate([doc[~known], ids[owner]])),
-                pa.array(np.concatenate([(64 * start + more)[~known], -1 - a]))], ["trigger", "doc", "place"])
+                pa.array(np.concatenate([(4096 * start + 64 * ahead + more)[~known], -1 - a]))], ["trigger", "doc", "place"])
 
     return parse
 
 
 def _phrases(length: int):
-    """Texts with their shared triggers to the phrases around them."""
+    """Texts with the places of their shared triggers to the phrases there."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, len(batch), 256):
                 part = batch[at:at + 256]
-                out = ([], [], [], [])
-                for text, doc, found in zip(part["text"], part["doc"], part["found"]):
+                docs, places, bodies = [], [], []
+                for text, doc, found in zip(part["text"], part["doc"].to_pylist(), part["found"]):
                     text = (text.as_py() or "").encode()
-                    triggers, places = (found.values.field(i).to_numpy() for i in (0, 1))
-                    for t, p in zip(triggers.tolist(), places.tolist()):
-                        start = p >> 6
-                        body = text[start:start + (p & 63) + length]
-                        if len(body) == (p & 63) + length:
-                            out[0].append(t)
-                            out[1].append(doc.as_py())
-                            out[2].append(p)
-                            out[3].append(body)
-                yield pa.record_batch([*(pa.array(x, pa.int64()) for x in out[:3]), pa.array(out[3], pa.binary())],
-                                      ["trigger", "doc", "place", "phrase"])
+                    for place in found.values.to_pylist():
+                        size = (place & 63) + length
+                        body = text[place >> 12:(place >> 12) + size]
+                        if len(body) == size:
+                            docs.append(doc)
+                            places.append(place)
+                            bodies.append(body)
+                yield pa.record_batch([pa.array(docs, pa.int64()), pa.array(places, pa.int64()),
+                                       pa.array(bodies, pa.binary())], ["doc", "place", "phrase"])
 
     return cut
 
@@ -169,7 +168,7 @@ def _resolve(length: int):
             row = np.repeat(np.arange(len(doc)), counts)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
             held = first[begin[row] + nth] < doc[row]
-            start = ((place >> 6)[row] + nth)[held]
+            start = ((place >> 12)[row] + nth)[held]
             a, b, owner = _joined(start, start + length, row[held])
             yield pa.record_batch([pa.array(doc[owner]), pa.array(a), pa.array(b)], ["doc", "start", "end"])
 
@@ -183,15 +182,15 @@ def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
     by_trigger = Window.partitionBy("trigger")
     shared = materialize(
         rows.withColumn("first", F.min("doc").over(by_trigger)).withColumn("last", F.max("doc").over(by_trigger))
-        .where("first < last or place < 0").select("trigger", "doc", "place"), "shared_triggers")
-    found = (shared.where("place >= 0").groupBy("doc")
-             .agg(F.collect_list(F.struct("trigger", "place")).alias("found")))
-    phrases = docs.join(found, "doc").mapInArrow(
-        _phrases(length), "trigger long, doc long, place long, phrase binary")
-    searched = phrases.repartition("trigger").sortWithinPartitions("trigger").mapInArrow(
-        _resolve(length), "doc long, start long, end long")
-    finished = shared.where("place < 0").select(
-        "doc", (-1 - F.col("place")).alias("start"), F.col("trigger").alias("end"))
+        .where("first < last or place < 0")
+        .select("doc", "place", F.when(F.col("place") < 0, F.col("trigger")).alias("end")), "shared_triggers")
+    found = shared.where("place >= 0").groupBy("doc").agg(F.collect_list("place").alias("found"))
+    phrases = docs.join(found.hint("merge"), "doc").mapInArrow(_phrases(length), "doc long, place long, phrase binary")
+    ahead = F.shiftright("place", 6).bitwiseAND(63).cast("int") + 1
+    trigger = F.xxhash64(F.substring("phrase", ahead, F.lit(TRIGGER)))
+    searched = (phrases.repartition(trigger).withColumn("trigger", trigger).sortWithinPartitions("trigger")
+                .mapInArrow(_resolve(length), "doc long, start long, end long"))
+    finished = shared.where("place < 0").select("doc", (-1 - F.col("place")).alias("start"), "end")
     return materialize(searched.union(finished), "repeated_spans")
 
 
@@ -229,7 +228,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     found = (repeated_spans(keyed.select(F.col(doc).alias("doc"), F.col(text).alias("text")), length)
              .groupBy(F.col("doc").alias(doc)).agg(F.collect_list(F.struct("start", "end")).alias(spans)))
     udf = F.arrow_udf(_cut, "struct<n_bytes: long, n_removed: long, n_spans: long, kept_sha256: string, kept: string>")
-    return (keyed.join(found, doc, "left").withColumn(result, udf.asNondeterministic()(text, F.col(spans)))
+    return (keyed.join(found.hint("merge"), doc, "left").withColumn(result, udf.asNondeterministic()(text, F.col(spans)))
             .drop(doc, spans)), result
 
 
