@@ -45,7 +45,7 @@ class WordTokenizer:
     about `words` entries; it changes no result.
     """
 
-    def __init__(self, definition: str, words: int = 400_000):
+    def __init__(self, definition: str, words: int = 500_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
@@ -54,6 +54,7 @@ class WordTokenizer:
         self.merges.normalizer = normalizers.Sequence([])
         self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.known: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
         """Add `words`, of which none is known yet."""
@@ -67,11 +68,12 @@ class WordTokenizer:
                 parts = PRETOKENS.findall(w.lower())
                 split[w] = parts if w.isascii() else [
                     p.encode().decode("latin-1").translate(BYTE_LETTERS) for p in parts]
-        new = list({p for parts in split.values() for p in parts})
+        new = list({p for parts in split.values() for p in parts}.difference(self.parts))
         tokens = self.merges.encode(" ".join(new), add_special_tokens=False)
         ids = np.array(tokens.ids, "<u4").tobytes()
         ends = (4 * np.searchsorted(np.array(tokens.word_ids), np.arange(len(new)), "right")).tolist()
-        known = {p: ids[a:b] for p, a, b in zip(new, [0, *ends], ends)}.__getitem__
+        self.parts.update((p, ids[a:b]) for p, a, b in zip(new, [0, *ends], ends))
+        known = self.parts.__getitem__
         for w, parts in split.items():
             self.known[w] = known(parts[0]) if len(parts) == 1 else b"".join(map(known, parts))
 
@@ -85,6 +87,7 @@ class WordTokenizer:
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > self.words:
             self.known.clear()
+            self.parts.clear()
         self._learn([w for w in distinct if w not in self.known])
         found = [self.known[w] for w in distinct]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
