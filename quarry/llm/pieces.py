@@ -31,7 +31,7 @@ class PieceCoder:
     Ids of words seen before are kept in a cache of about `words` entries.
     """
 
-    def __init__(self, model: bytes, words: int = 300_000):
+    def __init__(self, model: bytes, words: int = 500_000):
         from sentencepiece import SentencePieceProcessor
 
         sp = SentencePieceProcessor(model_proto=model)
@@ -157,7 +157,7 @@ def encoded(text: str | Column, model: bytes) -> Column:
     """The token ids (array of int) of a whole text; a null text has none."""
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids = [i for _, data, bounds in bytetext.blocks(texts, 1 << 21) for i in _coder(model).encode(data, bounds)]
+        ids = [i for _, data, bounds in bytetext.blocks(texts, 1 << 22) for i in _coder(model).encode(data, bounds)]
         sizes = np.cumsum([0, *(len(i) // 4 for i in ids)])
         return pa.ListArray.from_arrays(pa.array(sizes, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
@@ -185,7 +185,7 @@ def encode_documents(docs: DataFrame, model_file: str) -> DataFrame:
 
     def code(texts: pa.Array) -> pa.Array:
         coder, rows = _coder(model), []
-        for row, data, bounds in bytetext.blocks(texts, 1 << 21):
+        for row, data, bounds in bytetext.blocks(texts, 1 << 22):
             for at, ids in enumerate(coder.encode(data, bounds), row):
                 rows.append((ids, zlib.crc32(ids), coder.decode(ids) == (texts[at].as_py() or "")))
         ids, crc, same = zip(*rows) if rows else ((), (), ())
