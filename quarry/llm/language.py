@@ -82,7 +82,7 @@ class CrossParser:
             self.roots.append(base)
             self.weights.append(np.log2(max(2, len(symbols))))
             base += table.size
-        self.steps = np.concatenate(tables).astype(np.int32)
+        self.steps = np.concatenate([*tables, np.zeros(0)]).astype(np.int32)
 
     def _symbols(self, data: np.ndarray) -> np.ndarray:
         """Symbols with every run of non-letters made a single space."""
