@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
 _ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
 _DIGITS = r"^\d+$"
+LAST_MILLI = 253_402_300_799_999  # the end of the year 9999
 
 
 def parse_mixed_timestamp(raw: Column | str) -> Column:
     """Parse date text of mixed forms into an absolute (UTC) timestamp.
 
-    * only digits: epoch milliseconds;
+    * only digits: epoch milliseconds, up to the year 9999;
     * ``yyyy-MM-dd``: midnight UTC of that day;
     * ``yyyy-MM-ddTHH:mm:ss[.fff](Z|+hh:mm)``: that instant;
     * anything else (blank, junk, impossible dates, zone-less times): null.
@@ -23,7 +24,8 @@ def parse_mixed_timestamp(raw: Column | str) -> Column:
     Surrounding white space is ignored and sub-millisecond digits are cut.
     """
     c = F.trim(F.col(raw) if isinstance(raw, str) else raw)
-    epoch = F.timestamp_millis(c.try_cast("bigint"))
+    millis = c.try_cast("bigint")
+    epoch = F.when(millis <= LAST_MILLI, F.timestamp_millis(millis))
     day = F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))  # validated below, session-free conversion follows
     day_utc = F.timestamp_seconds(F.unix_date(F.to_date(day)).cast("bigint") * 86400)
     instant = c.try_cast("timestamp")

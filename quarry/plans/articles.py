@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import highlight_terms, literal_tokens
+from quarry.functions.dates import utc_date
+from quarry.functions.text import highlight_terms, literal_tokens, tokens
 from quarry.operators import paging, ranking
 from quarry.plans.sqltext import bm25_sql, tokens_sql
 from quarry.session import read_table
@@ -227,3 +228,10 @@ AUTHOR_STATS_SQL = """SELECT user_id, count(*) AS doc_count, count(view_cnt) AS
 FROM articles GROUP BY user_id"""
 MIN_FOLLOWER_SQL = """SELECT id, m AS min_follower, row_number() OVER (ORDER BY m ASC NULLS LAST, id) AS rank
 FROM (SELECT id, list_min(followers) AS m FROM articles)"""
+
+
+def search_requests_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """Logged searches per UTC day, and those among them whose text has no token."""
+    empty = F.coalesce(F.size(tokens("query_text")) == 0, F.lit(True))
+    return (read_table(spark, base, "search_requests").groupBy(utc_date("requested_at").alias("day"))
+            .agg(F.count("*").alias("requests"), F.count_if(empty | F.col("query_text").isNull()).alias("tokenless")))

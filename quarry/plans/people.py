@@ -291,11 +291,10 @@ def _people_search(spark: SparkSession, base: str, query: str = SEARCH_QUERY):
     def contains(toks):
         return F.filter(toks, lambda t: F.instr(t, needle) > 0)
 
-    name_sub = F.coalesce(contains(tokens("name")), F.array().cast("array<string>"))
     acct_sub = F.coalesce(contains(tokens("account")), F.array().cast("array<string>"))
     empty = F.array().cast("array<string>")
     j = j.withColumns({
-        "_name_terms": F.array_union(F.coalesce("name_terms", empty), name_sub),
+        "_name_terms": F.coalesce("name_terms", empty),
         "_acct_terms": F.array_union(F.coalesce("acct_terms", empty), acct_sub),
         "_a": F.col("name_terms").isNotNull() | F.col("acct_terms").isNotNull(),
         "_b": F.size(acct_sub) > 0,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import utc_date, utc_hour
 from quarry.functions.documents import PEOPLE_COLUMNS
 from quarry.functions.text import has_token
-from quarry.plans import logs, people
+from quarry.plans import logs, people, streams
 from quarry.session import read_table
 from quarry.sources.documents import ingest_logs
 from quarry.streaming import jobs
@@ -110,3 +110,35 @@ def test_people_json_stream_import(spark, base):
 def test_log_ingest_counts_unparsed_times(spark, base):
     t = logs.typed_log_table(spark, base)
     assert t.select("id").distinct().count() == t.count()
+
+
+def _folder_table(spark, base, name, order, files):
+    """A tables folder that holds `name` as a folder of part files cut in `order`."""
+    root = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    for other in ("people", name):
+        df = read_table(spark, base, other)
+        if other == name:
+            df = df.repartitionByRange(files, *order)
+        df.write.parquet(f"{root}/{other}.parquet")
+    return root
+
+
+def test_change_stream_over_many_files_that_cut_batches(spark, base):
+    root = _folder_table(spark, base, "people_changes", ["batch_id", "seq"], 4)
+    state = tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    want = rows_of_spark(people.apply_changes(spark, base))
+    for _ in range(2):  # the second run resumes and finds nothing new
+        assert same_rows(rows_of_spark(streams.change_apply(spark, root, state)), want)
+
+
+def test_daily_counts_over_many_files(spark, base):
+    root = _folder_table(spark, base, "intercepts", ["intercept_id"], 3)
+    assert same_rows(rows_of_spark(streams.intercept_daily_counts(spark, root)),
+                     rows_of_spark(streams.intercept_daily_counts(spark, base)))
+
+
+def test_empty_stream_gives_an_empty_table(spark, base):
+    root = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
+    read_table(spark, base, "logs").limit(0).write.parquet(f"{root}/logs.parquet")
+    assert streams.log_hourly_counts(spark, root).count() == 0
+    assert streams.log_ingest(spark, root).count() == 0
