@@ -41,11 +41,12 @@ class WordTokenizer:
     white space, with the ids of words seen before kept at hand.
 
     Words of Latin letters, digits and ASCII signs go straight to the merges of
-    the tokenizer, all others through the whole of it.  The memory is a cache of
-    about `words` entries; it changes no result.
+    the tokenizer, all others through the whole of it.  The memory is a cache: at
+    about `words` entries it starts anew and keeps those that are still in use.
+    It changes no result.
     """
 
-    def __init__(self, definition: str, words: int = 500_000):
+    def __init__(self, definition: str, words: int = 300_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
@@ -54,6 +55,7 @@ class WordTokenizer:
         self.merges.normalizer = normalizers.Sequence([])
         self.merges.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.known: dict[str, bytes] = {}
+        self.earlier: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
@@ -86,9 +88,11 @@ class WordTokenizer:
         coded = split.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > self.words:
-            self.known.clear()
+            self.known, self.earlier = {}, self.known
             self.parts.clear()
-        self._learn([w for w in distinct if w not in self.known])
+        new = [w for w in distinct if w not in self.known]
+        self.known.update((w, self.earlier[w]) for w in new if w in self.earlier)
+        self._learn([w for w in new if w not in self.earlier])
         found = [self.known[w] for w in distinct]
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         starts = np.cumsum(sizes) - sizes
@@ -114,7 +118,7 @@ def token_pieces(text: str | Column, definition: str, capacity: int, end_id: int
         if key not in _tokenizers:
             _tokenizers[key] = WordTokenizer(definition)
         counts, rows = [], []
-        for _, data, bounds in bytetext.blocks(texts, 1 << 22):
+        for _, data, bounds in bytetext.blocks(texts, 1 << 23):
             ids, ends = _tokenizers[key].ids(data, bounds)
             for first, last in zip(ends[:-1].tolist(), ends[1:].tolist()):
                 whole = np.append(ids[first:last], np.uint32(end_id))
