@@ -46,7 +46,7 @@ class WordTokenizer:
     It changes no result.
     """
 
-    def __init__(self, definition: str, words: int = 300_000):
+    def __init__(self, definition: str, words: int = 200_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
@@ -118,7 +118,7 @@ def token_pieces(text: str | Column, definition: str, capacity: int, end_id: int
         if key not in _tokenizers:
             _tokenizers[key] = WordTokenizer(definition)
         counts, rows = [], []
-        for _, data, bounds in bytetext.blocks(texts, 1 << 23):
+        for _, data, bounds in bytetext.blocks(texts, 1 << 22):
             ids, ends = _tokenizers[key].ids(data, bounds)
             for first, last in zip(ends[:-1].tolist(), ends[1:].tolist()):
                 whole = np.append(ids[first:last], np.uint32(end_id))
