@@ -92,9 +92,3 @@ def parse_documents(df: DataFrame, body: str, fields: list[tuple[str, str]] = PE
     return out.withColumns(cols).drop(vname, *fcols.values())
 
 
-def field_count_present(prefix: str = "", fields: list[tuple[str, str]] = PEOPLE_FIELDS) -> Column:
-    """Number of known fields present in a parsed document."""
-    total = F.lit(0)
-    for name, _ in fields:
-        total = total + F.col(f"{prefix}{name}__present").cast("int")
-    return total

@@ -69,14 +69,6 @@ def auto_edits(term_len: int) -> int:
     return 2
 
 
-def auto_edits_col(length: Column) -> Column:
-    return F.when(length <= 2, 0).when(length <= 5, 1).otherwise(2)
-
-
-def _regex_quote(s: str) -> str:
-    return "".join("\\" + ch if not ch.isalnum() else ch for ch in s)
-
-
 def highlight_terms(text: Column | str, terms: Column) -> Column:
     """Wrap every token of `text` whose lower-cased form is in the array
     `terms` with the highlight tags, keeping the original case.

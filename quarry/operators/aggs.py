@@ -28,13 +28,6 @@ def array_terms(df: DataFrame, id_col: str, array_col: str, key: str = "tag") ->
             .where(F.col(key).isNotNull()))
 
 
-def value_count_by_element(df: DataFrame, id_col: str, array_col: str, key: str = "tag") -> DataFrame:
-    """(key, value_count, doc_count): element occurrences and documents per value."""
-    el = array_terms(df, id_col, array_col, key)
-    per_doc = el.groupBy(key, "_doc").agg(F.count(F.lit(1)).alias("_n"))
-    return per_doc.groupBy(key).agg(F.sum("_n").alias("value_count"), F.count(F.lit(1)).alias("doc_count"))
-
-
 def metric_stats(df: DataFrame, field: str, prefix: str) -> DataFrame:
     """One row: min, max and value count of `field`, plus all rows."""
     return df.agg(F.min(field).alias(f"min_{prefix}"), F.max(field).alias(f"max_{prefix}"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import day_range
-from quarry.functions.text import has_token, wildcard_to_like
+from quarry.functions.text import wildcard_to_like
 
 
 def term(field: str, value) -> Column:
@@ -74,11 +74,6 @@ def should_count(*preds: Column) -> Column:
     return total
 
 
-def token_clause(field: str, token: str) -> Column:
-    """The analysed field holds `token`."""
-    return has_token(field, token)
-
-
 def select_fields(df: DataFrame, includes: list[str], excludes: list[str] = ()) -> DataFrame:
     """Keep included fields (dotted paths reach into structs); excludes win.
     Sub-fields keep the order given; a null struct stays null."""

@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import auto_edits, literal_tokens, tokens
-from quarry.session import materialize, materialize_bucketed, spread
+from quarry.session import materialize, materialize_bucketed
 
 K1 = 1.2
 B = 0.75
@@ -40,7 +40,7 @@ B = 0.75
 
 def doc_tokens(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, toks): the analysed token array of every document."""
-    return spread(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text"))).select(
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("_text")).select(
         "id", tokens("_text").alias("toks"))
 
 
@@ -50,12 +50,6 @@ def token_table(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .select("id", F.posexplode("toks").alias("pos", "term")))
 
 
-def corpus_stats(dt: DataFrame) -> DataFrame:
-    """One row: n_docs (documents with at least one token) and avg_len."""
-    return (dt.where(F.size("toks") > 0)
-            .agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("toks")).alias("avg_len")))
-
-
 def term_frequencies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(id, term, tf, dl): one row per document and distinct term, written
     once as Parquet to the shared folder.
@@ -358,44 +352,37 @@ def swap_edit_distance(col: Column, term: str, max_edits: int) -> Column:
     return F.least(*parts) if len(parts) > 1 else parts[0]
 
 
-def fuzzy_expansions(vocab: DataFrame, query_terms: list[str], max_expansions: int | None = 50) -> DataFrame:
-    """(slot, qterm, term, edits): vocabulary terms within AUTO edits of each
-    query token, the `max_expansions` closest per token (ties by term).
+def edits_to(term: Column, query_term: str) -> Column:
+    """Edits between `term` and a query token, null beyond AUTO fuzziness.
 
     Spark's thresholded ``levenshtein`` (a swap counts two there) is a cheap
     pre-filter: an edit distance of k with swaps implies a plain one of at
     most 2k.  Only the survivors get the swap-aware distance.
     """
-    cands = []
-    for slot, q in enumerate(query_terms):
-        k = auto_edits(len(q))
-        if k == 0:
-            ok = F.col("term") == F.lit(q)
-        else:
-            ok = ((F.abs(F.length("term") - F.lit(len(q))) <= k)
-                  & (F.levenshtein(F.col("term"), F.lit(q), 2 * k) >= 0))
-        dist = F.lit(0) if k == 0 else swap_edit_distance(F.col("term"), q, k)
-        cands.append(F.struct(F.lit(slot).alias("slot"), F.lit(q).alias("qterm"),
-                              F.lit(k).alias("k"), ok.alias("ok"), F.when(ok, dist).alias("edits")))
-    if not cands:
+    k = auto_edits(len(query_term))
+    if k == 0:
+        return F.when(term == query_term, F.lit(0))
+    near = (F.abs(F.length(term) - len(query_term)) <= k) & (F.levenshtein(term, F.lit(query_term), 2 * k) >= 0)
+    edits = F.when(near, swap_edit_distance(term, query_term, k))
+    return F.when(edits <= k, edits)
+
+
+def fuzzy_expansions(vocab: DataFrame, query_terms: list[str], max_expansions: int | None = 50) -> DataFrame:
+    """(slot, qterm, term, edits): vocabulary terms within AUTO edits of each
+    query token, the `max_expansions` closest per token (ties by term)."""
+    if not query_terms:
         return vocab.sparkSession.createDataFrame([], "slot int, qterm string, term string, edits int")
-    c = (vocab.select("term", F.explode(F.filter(F.array(*cands), lambda x: x["ok"])).alias("c"))
-         .select(F.col("c.slot").alias("slot"), F.col("c.qterm").alias("qterm"), "term",
-                 F.col("c.edits").cast("int").alias("edits"), F.col("c.k").alias("k")))
-    c = c.where(F.col("edits") <= F.col("k")).drop("k")
+    slots = F.array(*[F.struct(F.lit(slot).alias("slot"), F.lit(q).alias("qterm"), edits_to(F.col("term"), q).alias("edits"))
+                      for slot, q in enumerate(query_terms)])
+    near = (vocab.select("term", F.inline(F.filter(slots, lambda s: s["edits"].isNotNull())))
+            .select("slot", "qterm", "term", "edits"))
     if max_expansions is None:
-        return c
+        return near
     from quarry.operators.paging import top_k_per_group
-    return top_k_per_group(c, ["slot"], [F.col("edits").asc(), F.col("term").asc()], max_expansions,
+    return top_k_per_group(near, ["slot"], [F.col("edits").asc(), F.col("term").asc()], max_expansions,
                            tiebreak_cols=["term"]).drop("rank")
 
 
-def vocabulary(docs: DataFrame, text_col: str) -> DataFrame:
-    """Distinct terms of a text column (partial distinct per partition first)."""
-    text = spread(docs.select(F.col(text_col).alias("_text")))
-    return text.select(F.explode(F.array_distinct(tokens("_text"))).alias("term")).distinct()
-
-
 def fuzzy_rank(docs: DataFrame, id_col: str, text_col: str, query_terms: list[str],
                max_expansions: int = 50, k1: float = K1, b: float = B) -> DataFrame:
     """(id, score): per query token the best held expansion scores
@@ -419,21 +406,15 @@ def fuzzy_rank(docs: DataFrame, id_col: str, text_col: str, query_terms: list[st
 
 
 def fuzzy_token_match(docs: DataFrame, id_col: str, text_cols: list[str], query_terms: list[str]) -> DataFrame:
-    """(id, term, edits, field): tokens of the given fields within AUTO edits
+    """(id, field, term, edits): tokens of the given fields within AUTO edits
     of a query token, without an expansion cap; one row per distinct
-    (document, field, token)."""
-    parts = []
-    docs = spread(docs.select(F.col(id_col).alias("id"), *[F.col(f).alias(f"_f{i}") for i, f in enumerate(text_cols)]))
-    for i, f in enumerate(text_cols):
-        parts.append(docs.select("id", F.lit(f).alias("field"),
-                                 F.explode(F.array_distinct(tokens(f"_f{i}"))).alias("term")))
-    toks = parts[0]
-    for p in parts[1:]:
-        toks = toks.unionByName(p)
-    vocab = toks.select("term").distinct()
-    exp = fuzzy_expansions(vocab, query_terms, None)
-    best = exp.groupBy("term").agg(F.min("edits").alias("edits"))
-    return toks.join(best, "term")
+    (document, field, token).  Tokens are compared within their row, so
+    nothing is shuffled."""
+    fields = F.array(*[F.struct(F.lit(f).alias("field"), F.array_distinct(tokens(f)).alias("terms")) for f in text_cols])
+    held = (docs.select(F.col(id_col).alias("id"), F.inline(fields))
+            .select("id", "field", F.explode("terms").alias("term")))
+    edits = F.array_min(F.array(F.lit(None).cast("int"), *[edits_to(F.col("term"), q) for q in query_terms]))
+    return held.withColumn("edits", edits).where(F.col("edits").isNotNull())
 
 
 def multi_match(spark: SparkSession, docs: DataFrame, id_col: str, fields: list[str], query: str, *,

@@ -200,11 +200,17 @@ def upsert_indexed(spark: SparkSession, base: str) -> DataFrame:
     return _write_people(spark, changes.apply_change_log(_people(spark, base), log), "people-upsert")
 
 
-def append_imported(spark: SparkSession, base: str) -> DataFrame:
-    """Every valid import line appended under a newly generated key."""
+def append_imported(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
+    """Every valid import line appended under a newly generated key.
+
+    Only the new rows are written, to the people table at `location`; without
+    one, the people are first copied to a new table."""
+    if location is None:
+        location = new_location(spark, "people-append")
+        documents.write_table(_people(spark, base), location)
     valid, _ = documents.split_json_lines(read_table(spark, base, "people_json"))
     bodies = valid.select(*[F.col(f"d_{c}").alias(c) for c in PEOPLE_COLUMNS])
-    return _write_people(spark, changes.append_with_new_keys(_people(spark, base), bodies), "people-append")
+    return documents.write_table(changes.with_new_keys(bodies), location, "append")
 
 
 def patch_people(spark: SparkSession, base: str) -> DataFrame:
@@ -240,11 +246,11 @@ def import_rejects(spark: SparkSession, base: str) -> DataFrame:
                                  new_location(spark, "people-import-rejects"))
 
 
-def apply_changes(spark: SparkSession, base: str) -> DataFrame:
+def apply_changes(spark: SparkSession, base: str, state_root: str | None = None) -> DataFrame:
     """The change log applied in (batch_id, seq) order, written as a new table;
-    the last applied batch is recorded so a rerun resumes after it."""
+    the last applied batch is recorded, so a rerun with the same `state_root` resumes after it."""
     from quarry.streaming.changes import ChangeLogApplier
-    job = ChangeLogApplier(spark, new_location(spark, "people-changes-state"))
+    job = ChangeLogApplier(spark, state_root or new_location(spark, "people-changes-state"))
     return job.run(_people(spark, base), _changes(spark, base))
 
 
@@ -265,7 +271,7 @@ def export_json(spark: SparkSession, base: str) -> DataFrame:
 
 def widen_schema_import(spark: SparkSession, base: str) -> DataFrame:
     """Import lines as arbitrary JSON objects, adding columns for new keys."""
-    return documents.widen_import(spark, read_table(spark, base, "people"), read_table(spark, base, "people_json"))
+    return documents.widen_import(read_table(spark, base, "people"), read_table(spark, base, "people_json"))
 
 
 # ------------------------------------------------------------- search ---

@@ -35,35 +35,12 @@ def shared_dir(spark: SparkSession) -> str:
     return d
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure ``DataFrame.checkpoint`` writes to the shared folder."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    d = shared_dir(spark)
-    spark.sparkContext.setCheckpointDir(d)
-    return d
-
-
 def new_location(spark: SparkSession, name: str) -> str:
     """A fresh, never used folder under the shared folder for one output."""
     base = shared_dir(spark).rstrip("/")
     return f"{base}/quarry/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """`df` spread round-robin over the cluster's cores when it arrives in
-    fewer partitions than that, so CPU-heavy row work (text analysis, JSON
-    parsing) is not confined to a few tasks.  Input that already comes in
-    enough splits -- any large table -- is returned unchanged, with no
-    shuffle, and so is a stream, whose micro-batches keep their source's
-    partitioning."""
-    if df.isStreaming:
-        return df
-    want = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(want) if df.rdd.getNumPartitions() < want else df
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write `df` once as Parquet to a fresh folder under the shared folder
     and return it read back.

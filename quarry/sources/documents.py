@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import parse_mixed_timestamp
 from quarry.functions.documents import PEOPLE_COLUMNS, PEOPLE_FIELDS, parse_documents
 from quarry.operators.changes import latest_per_key, upsert
-from quarry.session import spread
 
 
 def split_json_lines(lines: DataFrame, body: str = "body",
@@ -17,7 +16,6 @@ def split_json_lines(lines: DataFrame, body: str = "body",
     """(valid, rejected) JSON lines.  Valid rows keep the line's other columns
     and gain typed fields; rejected rows keep the line's columns and gain
     ``reason``, the first problem found."""
-    lines = spread(lines)
     p = parse_documents(lines, body, fields, key=key, prefix="d_")
     base_cols = lines.columns
     valid = p.where(F.col("d__valid"))
@@ -49,11 +47,6 @@ def write_table(df: DataFrame, location: str, mode: str = "errorifexists") -> Da
     return df.sparkSession.read.parquet(location)
 
 
-def to_json_docs(df: DataFrame, key: str = "id") -> DataFrame:
-    """(key, doc): every row as a JSON object; null fields are omitted."""
-    return df.select(F.col(key), F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("doc"))
-
-
 def export_json_lines(df: DataFrame, location: str) -> None:
     """Write JSON lines (null fields omitted), one file per partition."""
     df.write.mode("errorifexists").json(location)
@@ -116,37 +109,41 @@ def _spark_type(variant_type: str | None) -> str:
     return _SCALAR_TYPES.get(variant_type, "json")
 
 
-def widen_import(spark: SparkSession, current: DataFrame, lines: DataFrame, body: str = "body",
-                 key: str = "id", order_col: str = "line_no") -> DataFrame:
+def widen_import(current: DataFrame, lines: DataFrame, body: str = "body", key: str = "id",
+                 order_col: str = "line_no", max_keys: int = 2000) -> DataFrame:
     """Import arbitrary JSON objects, widening the schema with fields first
     seen in the input.
 
-    Top-level keys and their merged types are found with a distributed
-    aggregate over the parsed lines (``variant_explode`` and
-    ``schema_of_variant_agg``); only that key list -- the schema, not the data
-    -- reaches the driver.  Known columns keep their type (a value that does
-    not fit becomes null); new scalar fields get the inferred type and nested
-    ones are kept as JSON text.  Lines that are not objects or lack a string
-    key are left out; the last line per key wins and wholly replaces the row.
+    Top-level keys and their merged types come from a distributed aggregate;
+    only this key list reaches the driver.  Input with more than `max_keys`
+    different keys has data for keys, which no table can hold as columns, and
+    is refused with an error.  Known columns keep their type (a value that
+    does not fit becomes null); new scalar fields get the inferred type and
+    nested ones are kept as JSON text.  A new key that differs from a column
+    only in case gets underscores at its end.  Lines that are not objects or
+    lack a string key are left out; the last line per key wins and wholly
+    replaces the row.
     """
-    v = lines.select(F.expr(f"try_parse_json(trim(`{body}`))").alias("_v"), F.col(order_col).alias("_ord"))
-    v = v.where(F.expr("schema_of_variant(_v)").startswith("OBJECT")
-                & (F.expr(f"schema_of_variant(variant_get(_v, '$.{key}'))") == "STRING"))
-    v.createOrReplaceTempView("_widen_src")
-    keys = spark.sql(
-        "SELECT e.key AS k, schema_of_variant_agg(e.value) AS t "
-        "FROM _widen_src, LATERAL variant_explode(_widen_src._v) AS e GROUP BY e.key").collect()
-    cur_types = {f.name: f.dataType.simpleString() for f in current.schema.fields}
-    cols = []
-    for row in sorted(keys, key=lambda r: r["k"]):
-        k = row["k"]
-        t = cur_types.get(k) or _spark_type(row["t"])
-        path = "$." + k.replace("'", "")
-        if t == "json":
-            cols.append(F.to_json(F.expr(f"variant_get(_v, '{path}')")).alias(k))
-        else:
-            cols.append(F.expr(f"try_variant_get(_v, '{path}', '{t}')").alias(k))
-    docs = v.select(*cols, "_ord")
-    docs = latest_per_key(docs, key, ["_ord"]).drop("_ord")
-    kept = current.join(docs.select(key), key, "left_anti")
-    return kept.unionByName(docs, allowMissingColumns=True)
+    objects = (lines.select(F.expr(f"try_cast(try_parse_json(trim(`{body}`)) AS map<string, variant>)").alias("fields"),
+                            F.col(order_col).alias("line"))
+               .where(F.schema_of_variant(F.try_element_at("fields", F.lit(key))) == "STRING"))
+    found = (objects.select(F.explode("fields")).groupBy("key")
+             .agg(F.schema_of_variant_agg("value").alias("type")).limit(max_keys + 1).collect())
+    if len(found) > max_keys:
+        raise ValueError(f"more than {max_keys} different keys")
+    known = {f.name: f.dataType.simpleString() for f in current.schema.fields}
+    taken, columns = {name.lower() for name in known}, []
+    for row in sorted(found, key=lambda r: r["key"]):
+        name, value = row["key"], F.try_element_at("fields", F.lit(row["key"]))
+        if name not in known:
+            while not name or name.lower() in taken:
+                name += "_"
+            taken.add(name.lower())
+        target = known.get(name) or _spark_type(row["type"])
+        columns.append((F.to_json(value) if target == "json" else F.try_variant_get(value, "$", target)).alias(name))
+    if not columns:
+        return current
+    last = (objects.groupBy(F.try_variant_get(F.try_element_at("fields", F.lit(key)), "$", "string").alias("owner"))
+            .agg(F.max_by("fields", "line").alias("fields")))
+    docs = last.select(*columns)
+    return current.join(docs.select(key), key, "left_anti").unionByName(docs, allowMissingColumns=True)

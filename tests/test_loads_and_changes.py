@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from quarry.functions.documents import PEOPLE_COLUMNS, PEOPLE_FIELDS
+from quarry.sources import documents
 from quarry.plans import people
 
 TYPES = dict(PEOPLE_FIELDS)
@@ -180,3 +181,33 @@ def test_widening_import_adds_columns(spark, odd):
     out = people.widen_schema_import(spark, odd)
     assert set(PEOPLE_COLUMNS) <= set(out.columns)
     assert out.count() == out.select("id").distinct().count()
+
+
+def test_widening_import_keeps_awkward_keys(spark):
+    # JSON lines made up for this test: keys with dots, quotes and other case.
+    current = spark.createDataFrame([("a", "old", 1), ("z", "kept", 2)], "id string, name string, age int")
+    rows = [(1, '{"id": "a", "name": "first"}'), (3, '{"id": "a", "Name": "N", "x.y": 2, "it\'s": true, "o": {"p": [1]}}'),
+            (2, '{"id": "b", "age": "text", "name": null}'), (4, '[1]'), (5, "{"), (6, '{"id": 7}'), (7, None)]
+    out = documents.widen_import(current, spark.createDataFrame(rows, "line_no long, body string"))
+    got = {r["id"]: r.asDict() for r in out.collect()}
+    assert got["a"] == {"id": "a", "name": None, "age": None, "Name_": "N", "x.y": 2, "it's": True, "o": '{"p":[1]}'}
+    assert got["z"]["name"] == "kept" and got["b"]["age"] is None and set(got) == {"a", "b", "z"}
+    with pytest.raises(ValueError):
+        documents.widen_import(current, spark.createDataFrame(rows, "line_no long, body string"), max_keys=3)
+    assert documents.widen_import(current, spark.createDataFrame([], "line_no long, body string")).count() == 2
+
+
+def test_append_writes_only_new_rows(spark, odd, tmp_path):
+    table = str(tmp_path / "people")
+    people.match_all(spark, odd).write.parquet(table)
+    files = {f.name for f in (tmp_path / "people").glob("*.parquet")}
+    n = people.append_imported(spark, odd, table).count()
+    assert files < {f.name for f in (tmp_path / "people").glob("*.parquet")}
+    assert n == people.append_imported(spark, odd).count()
+
+
+def test_change_log_resumes_from_its_folder(spark, odd, tmp_path):
+    state = str(tmp_path / "state")
+    first = sorted(map(str, people.apply_changes(spark, odd, state).collect()))
+    assert sorted(map(str, people.apply_changes(spark, odd, state).collect())) == first
+    assert [p.name for p in (tmp_path / "state").glob("v=*")] == ["v=1"]
