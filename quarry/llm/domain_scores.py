@@ -1,13 +1,18 @@
 """Cross-entropy difference: how much a text resembles a chosen kind of text.
 
 Two word-bigram models are counted over the corpus, one on the target documents
-and one on all documents, with the same vocabulary, tables and smoothing.  The
-score of a document is its loss per word under the background model minus that
-under the target model; high scores mark text like the target.
-
-The models have a fixed size whatever the corpus: the most frequent words form
-the vocabulary, all others are one unknown word, and word pairs are counted in
-hashed cells.
+and one on all documents, with the same vocabulary and smoothing.  The score of
+a document is its loss per word under the background model minus that under the
+target model; high scores mark text like the target.
+
+Every word and every pair of neighbouring words of the corpus has counts of its
+own, so the models grow with the corpus and no task may hold one whole:
+
+1. Texts are gathered into blocks, in which words are numbered.
+2. Each block sends its distinct words and pairs with their counts, cut into
+   parts by hash.  The task of a part adds up the counts of all blocks and
+   answers each block with the totals of what it sent.
+3. Each block computes the losses of its texts from the answers.
 """
 
 from __future__ import annotations
@@ -16,116 +21,181 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import bytetext
 from quarry.llm.near_copies import LOWER
-from quarry.session import read_table
-
-PAIR = "cell long, n long"
-
+from quarry.llm.tables import unused, whole_groups
+from quarry.session import materialize, read_table
 
-def _word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    data = LOWER[data]
-    starts, ends, first = bytetext.words(data, bounds)
-    return bytetext.SpanHashes(data).of(starts, ends), first
+BLOCK_BYTES = 1 << 21
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Words have odd hashes and pairs even ones.  This one stands for the start of a text.
+START = np.uint64(1)
 
 
-def _counted(cells: list[np.ndarray]) -> pa.RecordBatch:
-    cell, n = np.unique(np.concatenate([*cells, np.zeros(0, np.int64)]), return_counts=True)
-    return pa.record_batch([pa.array(cell.astype(np.int64)), pa.array(n.astype(np.int64))], ["cell", "n"])
+def _lists(values: np.ndarray | pa.Array, ends: np.ndarray | None = None) -> pa.Array:
+    """A column of lists that end at `ends`, or with a single list of all values."""
+    values = values if isinstance(values, pa.Array) else pa.array(values)
+    ends = [len(values)] if ends is None else ends
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]), pa.int32()), values)
 
 
-def _words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _number_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts to blocks: the sorted hashes of their words, the number of each
+    running word among them, and where each text starts."""
+    block = TaskContext.get().partitionId() << 32
     for batch in batches:
-        yield _counted([_word_hashes(d, b)[0].view(np.int64) for _, d, b in bytetext.blocks(batch["text"])])
-
-
-class Vocabulary:
-    """Numbers of words: 0 for an unknown one, the last for the start of a text."""
-
-    def __init__(self, hashes: np.ndarray, cells: int):
-        self.hashes, self.cells = np.sort(hashes), cells
-
-    def pairs(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(word, word before, cell of the pair) of every word, and where texts start."""
-        hashes, first = _word_hashes(data, bounds)
-        hashes = hashes.view(np.int64)
-        word = np.zeros(len(hashes), np.int64)
-        if len(self.hashes):
-            at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            word = np.where(self.hashes[at] == hashes, at + 1, 0)
-        before = np.append(0, word[:-1])[:len(word)]
-        opening = first[:-1][np.diff(first) > 0]
-        before[opening] = len(self.hashes) + 1
-        cell = bytetext.mixed((before * (len(self.hashes) + 2) + word).astype(np.uint64)) % np.uint64(self.cells)
-        return word, before, cell.astype(np.int64), first
-
-
-class BigramModel:
-    """Pair counts smoothed with word counts, each from a table of fixed size."""
-
-    def __init__(self, words: int, cells: int, counts: pa.Table, weight: float = 50.0):
-        cell, n = counts["cell"].to_numpy(), counts["n"].to_numpy()
-        self.pairs = np.zeros(cells, np.float32)
-        self.pairs[cell[cell >= 0]] = n[cell >= 0]
-        single = np.ones(words + 2)
-        single[-1 - cell[cell < 0]] += n[cell < 0]
-        self.single, self.weight = single, weight
-        self.base = weight * single / single.sum()
-
-    def losses(self, word: np.ndarray, before: np.ndarray, cell: np.ndarray) -> np.ndarray:
-        return -np.log((self.pairs[cell] + self.base[word]) / (np.maximum(self.single[before], self.pairs[cell]) + self.weight))
-
-
-def _count_pairs(docs: DataFrame, vocabulary: Vocabulary) -> pa.Table:
-    """Counts of the pairs by cell, and of words and text starts at -1 - number."""
-    start = len(vocabulary.hashes) + 1
+        for row, data, bounds in bytetext.blocks(batch["text"], BLOCK_BYTES):
+            data = LOWER[data]
+            starts, ends, first = bytetext.words(data, bounds)
+            words, at = np.unique(bytetext.SpanHashes(data).of(starts, ends) | START, return_inverse=True)
+            texts = batch.slice(row, len(bounds) - 1)
+            yield pa.record_batch(
+                [pa.array([block]), _lists(texts["doc_id"]), _lists(texts["target"]), _lists(first.astype(np.int32)),
+                 _lists(words.view(np.int64)), _lists(at.astype(np.int32)), pa.array([len(words) + len(at)])],
+                ["block", "ids", "target", "first", "words", "at", "size"])
+            block += 1
+
+
+class Block:
+    """The distinct pairs and words of a block.
+
+    `items` are their sorted hashes.  `word` and `before` give, for each pair, the
+    places of its words among the items, and `pair` its own.  `pair_at` is the
+    number of the pair that ends with each running word.
+    """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self, words: np.ndarray, at: np.ndarray, first: np.ndarray):
+        words = np.append(words.view(np.uint64), START)
+        start = len(words) - 1
+        before = np.append(start, at[:-1])[:len(at)].astype(np.int64)
+        self.opening = first[:-1][np.diff(first) > 0]
+        before[self.opening] = start
+        pairs, self.pair_at = np.unique(before * len(words) + at, return_inverse=True)
+        before, word = np.divmod(pairs, len(words))
+        hashes = bytetext.mixed(words[before] * bytetext.ODD + words[word]) & ~START
+        order = np.argsort(np.concatenate([hashes, words]))
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.items = np.concatenate([hashes, words])[order]
+        self.pair, places = place[:len(pairs)], place[len(pairs):]
+        self.word, self.before, self.start = places[word], places[before], places[start]
+
+    def counts(self, chosen: np.ndarray) -> np.ndarray:
+        """How often each item occurs at the running words that are `chosen`."""
+        n = np.zeros(len(self.items), np.int64)
+        pairs = np.bincount(self.pair_at[chosen], minlength=len(self.pair))
+        n[self.pair] = pairs
+        n += np.bincount(self.word, pairs, len(n)).astype(np.int64)
+        n[self.start] = chosen[self.opening].sum()
+        return n
+
+
+def _send_counts(parts: int):
+    """Blocks to one row for each part of the hashes that they hold."""
+    limits = np.array([k * 2**64 // parts for k in range(1, parts)], np.uint64)
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = []
-            for _, data, bounds in bytetext.blocks(batch["text"], 1 << 20):
-                word, before, cell, _ = vocabulary.pairs(data, bounds)
-                cells += [cell, -1 - word, np.full((before == start).sum(), -1 - start)]
-            yield _counted(cells)
-
-    return docs.select("text").mapInArrow(count, PAIR).groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-
-
-def score_documents(docs: DataFrame, is_target: DataFrame, words: int = 50_000, cells: int = 1 << 20) -> DataFrame:
+            for row in range(len(batch)):
+                words, at, first, target = (batch[c][row].values.to_numpy(zero_copy_only=False)
+                                            for c in ("words", "at", "first", "target"))
+                block = Block(words, at, first)
+                ends = np.append(np.searchsorted(block.items, limits), len(block.items))
+                some = np.flatnonzero(np.diff(ends, prepend=0))
+                yield pa.record_batch(
+                    [pa.array(some), pa.array(np.full(len(some), batch["block"][row].as_py())),
+                     _lists(block.items.view(np.int64), ends[some]), _lists(block.counts(np.ones(len(at), bool)).astype(np.int32), ends[some]),
+                     _lists(block.counts(np.repeat(target, np.diff(first))).astype(np.int32), ends[some])],
+                    ["part", "block", "items", "n", "n_target"])
+
+    return send
+
+
+def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows sorted by part, with the totals of all blocks in place of their
+    counts.  The first row of each batch also tells how many different words its
+    parts have, and how many running ones in all and in target documents."""
+    for sent in whole_groups(batches, "part", 1):
+        if not len(sent):
+            continue
+        lists = sent["items"].combine_chunks()
+        items, code = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        ends = np.cumsum(lists.value_lengths().to_numpy())
+        is_word = (items & 1).astype(bool)
+        totals = [np.bincount(code, sent[c].combine_chunks().flatten().to_numpy(), len(items)).astype(np.int64)
+                  for c in ("n", "n_target")]
+        sums = [np.append(x, np.zeros(len(sent) - 1, np.int64)) for x in (is_word.sum(), *(t[is_word].sum() for t in totals))]
+        yield pa.record_batch([sent["part"].combine_chunks(), sent["block"].combine_chunks(),
+                               *(_lists(t[code], ends) for t in totals), *map(pa.array, sums)],
+                              ["part", "block", "n", "n_target", "words", "running", "running_target"])
+
+
+def _score_blocks(words: int, running: int, running_target: int, weight: float):
+    """Blocks with their answers, in the order of the parts, to the losses of their texts."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                hashes, at, first = (batch[c][row].values.to_numpy() for c in ("words", "at", "first"))
+                block, answers = Block(hashes, at, first), dict(zip(("part", "n", "n_target"), batch["answers"][row].values.flatten()))
+                n = np.diff(first).astype(np.int64)
+                losses = []
+                for column, total in (("n_target", running_target), ("n", running)):
+                    count = answers[column].flatten().to_numpy()
+                    single = count + 1.0
+                    loss = -np.log((count[block.pair] + weight * single[block.word] / (total + words))
+                                   / (single[block.before] + weight))
+                    sums = np.concatenate([[0.0], np.cumsum(loss[block.pair_at])])
+                    losses.append(pa.array(np.diff(sums[first]) / np.maximum(n, 1)))
+                yield pa.record_batch([batch["ids"][row].values, pa.array(n), *losses],
+                                      ["doc_id", "n_words", "target_loss", "background_loss"])
+
+    return score
+
+
+def score_documents(docs: DataFrame, is_target: DataFrame, weight: float = 50.0, part_items: int = 1 << 19) -> DataFrame:
     """(doc_id, n_words, target_loss, background_loss, score) of every row of `docs`.
 
     `is_target` holds the doc_id of every target document.  Losses are means
     over the words of the whole text, in nats.  A text that is null or has no word scores 0.
-    `words` and `cells` fix the size of the models; all documents are counted.
-    Without target documents the target model is uniform.
+    The chance of a word after another is the count of the pair, smoothed by
+    `weight` times the part of the word, counted once more than it occurs, in
+    all words; the start of a text counts as a word.  Without target documents
+    the target model is uniform.  `part_items` bounds what one task holds, not
+    what is counted.
     """
-    common = (docs.select("text").mapInArrow(_words, PAIR).groupBy("cell").agg(F.sum("n").alias("n"))
-              .orderBy(F.desc("n"), "cell").limit(words).select("cell").toArrow())
-    vocabulary = Vocabulary(common["cell"].to_numpy(), cells)
-    chosen = docs.join(is_target.select("doc_id").hint("merge"), "doc_id", "left_semi")
-    models = [BigramModel(len(common), cells, _count_pairs(d, vocabulary)) for d in (chosen, docs)]
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, models))
-
-    def score(texts: pa.Array) -> pa.Array:
-        vocabulary, models = shared.value
-        out = [[], [], []]
-        for _, data, bounds in bytetext.blocks(texts, 1 << 20):
-            word, before, cell, first = vocabulary.pairs(data, bounds)
-            n = np.diff(first)
-            out[0].append(n)
-            for sums, model in zip(out[1:], models):
-                total = np.concatenate([[0.0], np.cumsum(model.losses(word, before, cell))])
-                sums.append(np.diff(total[first]) / np.maximum(n, 1))
-        return pa.StructArray.from_arrays([pa.array(np.concatenate([*x, np.zeros(0, t)]), k) for x, t, k in zip(
-            out, (np.int64, float, float), (pa.int64(), pa.float64(), pa.float64()))], ["n_words", "target", "background"])
-
-    udf = F.arrow_udf(score, "struct<n_words: long, target: double, background: double>").asNondeterministic()
-    return docs.select("doc_id", udf("text").alias("s")).select(
-        "doc_id", "s.n_words", F.col("s.target").alias("target_loss"), F.col("s.background").alias("background_loss"),
-        (F.col("s.background") - F.col("s.target")).alias("score"))
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    mark = unused(docs, "target")
+    chosen = is_target.select("doc_id").distinct().withColumn(mark, F.lit(True))
+    texts = (docs.join(chosen.hint("merge"), "doc_id", "left")
+             .select("doc_id", "text", F.coalesce(mark, F.lit(False)).alias("target")))
+    blocks = materialize(texts.mapInArrow(
+        _number_words, f"block long, ids array<{kind}>, target array<boolean>, first array<int>, words array<long>, "
+                       "at array<int>, size long"), "word_blocks")
+    parts = -(-(blocks.agg(F.sum("size")).first()[0] or 1) // part_items)
+    answers = materialize(
+        blocks.select("block", "target", "first", "words", "at")
+        .mapInArrow(_send_counts(parts), "part long, block long, items array<long>, n array<int>, n_target array<int>")
+        .repartition("part").sortWithinPartitions("part")
+        .mapInArrow(_add_counts, "part long, block long, n array<long>, n_target array<long>, "
+                                 "words long, running long, running_target long"), "word_counts")
+    sums = [n or 0 for n in answers.agg(F.sum("words"), F.sum("running"), F.sum("running_target")).first()]
+    answered = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "n_target"))).alias("answers"))
+    losses = (blocks.select("block", "ids", "first", "words", "at").join(answered.hint("merge"), "block")
+              .mapInArrow(_score_blocks(*sums, weight),
+                          f"doc_id {kind}, n_words long, target_loss double, background_loss double"))
+    # A block is a row of many megabytes, so Python gets one at a time.
+    spark, before = docs.sparkSession, docs.sparkSession.conf.get(BATCH_ROWS)
+    spark.conf.set(BATCH_ROWS, "1")
+    try:
+        losses = materialize(losses, "losses")
+    finally:
+        spark.conf.set(BATCH_ROWS, before)
+    return losses.withColumn("score", F.col("background_loss") - F.col("target_loss"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

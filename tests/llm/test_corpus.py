@@ -3,9 +3,11 @@
 All texts are made up for these tests."""
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -164,10 +166,37 @@ def test_scores_prefer_the_target(spark):
     assert got[99]["score"] == 0
 
 
+@pytest.mark.parametrize("part_items", [50, 1 << 19])
+def test_scores_count_every_word_and_pair(spark, part_items):
+    rng = random.Random(2)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.3)) % 200_000}" for _ in range(300)) for _ in range(240)]
+    texts += [None, "", "one", "One one", texts[0]]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)] + [(7, "twice", None, None, None)], SCHEMA)
+    words = {i: ["", *(t or "").lower().split()] for i, t in enumerate(texts)}
+    models = []
+    for ids in ([i for i in words if i % 3 == 0], [*words, None]):
+        runs = [["", "twice"] if i is None else words[i] for i in ids]
+        models.append((Counter(w for r in runs if len(r) > 1 for w in r), Counter(p for r in runs for p in zip(r, r[1:]))))
+    (_, _), (vocabulary, _) = models
+
+    def loss(run, single, pairs):
+        total = sum(single.values()) + len(vocabulary)
+        chances = [(pairs[v, w] + 50 * (single[w] + 1) / total) / (single[v] + 51) for v, w in zip(run, run[1:])]
+        return -sum(map(math.log, chances)) / max(1, len(chances))
+
+    got = domain_scores.score_documents(docs, docs.where("doc_id % 3 = 0"), part_items=part_items).collect()
+    assert len(got) == len(texts) + 1
+    for r in got:
+        run = ["", "twice"] if r["doc_id"] == 7 and r["n_words"] == 1 else words[r["doc_id"]]
+        assert r["n_words"] == len(run) - 1
+        assert [r["target_loss"], r["background_loss"]] == pytest.approx([loss(run, *m) for m in models])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_copies.keep_one_of_each(none).count() == 0
     assert repeats.cut_repeats(none).count() == 0
     assert language.keep_known_language(none).count() == 0
     assert sharding.shard_documents(none, 4).count() == 0
+    assert domain_scores.score_documents(none, none).count() == 0
     assert packing.pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
