@@ -15,6 +15,7 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -22,32 +23,74 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm import bytetext
 from quarry.session import read_table
 
 #: The split pattern that belongs to the vocabulary file byte_bpe_50k.tiktoken.
 WORDS_NUMBERS_SIGNS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Characters that the pattern may look at behind the end of a piece.
 LOOKAHEAD = 2
+LONG_PIECE = 64
 
 
 class ByteCoder:
     """Encoder and decoder for a file of base64 tokens and their ranks.
 
-    Ids of pieces seen before are kept in a cache of about `pieces` entries.
+    Ids of short words and pieces seen before are kept in caches of about
+    `words` entries.
     """
 
-    def __init__(self, ranks: bytes, pattern: str, pieces: int = 300_000):
-        self.pattern, self.pieces = regex.compile(pattern), pieces
+    def __init__(self, ranks: bytes, pattern: str, words: int = 300_000):
+        self.pattern, self.words = regex.compile(pattern), words
         self.rank = {base64.b64decode(token): int(n) for token, n in map(bytes.split, ranks.splitlines())}
         self.bytes_of = dict(zip(self.rank.values(), self.rank))
+        self.none = max(self.bytes_of) + 1
+        self.single = np.array([self.rank[bytes([b])] for b in range(256)])
+        joins = sorted((self.rank[t[:k]] * self.none + self.rank[t[k:]], n) for t, n in self.rank.items()
+                       for k in range(1, len(t)) if t[:k] in self.rank and t[k:] in self.rank)
+        self.pairs, self.joined_id = np.array([*joins, (1 << 62, self.none)]).T.copy()
         self.known: dict[str, bytes] = {}
-
-    def _joined(self, piece: bytes) -> list[int]:
-        """Tokens of `piece`: the neighbours that form the token of least rank
-        are joined, leftmost first, until no two form one."""
+        self.known_words: dict[str, bytes] = {}
+
+    def _pair_ids(self, token: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The token that those at `at` and behind form together, `none` if there is none."""
+        after = np.minimum(at + 1, len(token) - 1)
+        pair = token[at] * self.none + token[after]
+        found = np.searchsorted(self.pairs, pair)
+        real = (self.pairs[found] == pair) & (owner[at] == owner[after]) & (after > at)
+        return np.where(real, self.joined_id[found], self.none)
+
+    def _join(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of `pieces`, side by side: in each, the neighbours that form the
+        token of least rank are joined, leftmost first, until no two form one."""
+        token = self.single[np.frombuffer(b"".join(pieces), np.uint8)]
+        owner = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+        pair = self._pair_ids(token, owner, np.arange(len(token)))
+        done = []
+        while len(token):
+            first = np.flatnonzero(np.diff(owner, prepend=-1))
+            least = np.repeat(np.minimum.reduceat(pair, first), np.diff(first, append=len(owner)))
+            ready = least == self.none
+            done.append((owner[ready], token[ready]))
+            token, owner, pair, least = (x[~ready] for x in (token, owner, pair, least))
+            at = np.flatnonzero(pair == least)
+            at = at[np.diff(owner[at], prepend=-1) > 0]
+            token[at] = pair[at]
+            kept = np.ones(len(token), bool)
+            kept[at + 1] = False
+            token, owner, pair = token[kept], owner[kept], pair[kept]
+            at -= np.arange(len(at))
+            changed = np.concatenate([at, at[at > 0] - 1])
+            pair[changed] = self._pair_ids(token, owner, changed)
+        owner, token = (np.concatenate(x) for x in zip(*done))
+        order = np.argsort(owner, kind="stable")
+        ids = token[order].astype("<u4").tobytes()
+        ends = (4 * np.searchsorted(owner[order], np.arange(len(pieces) + 1))).tolist()
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
+
+    def _join_long(self, piece: bytes) -> bytes:
+        """The same for one piece of any length, in little more than linear time."""
         rank = self.rank.get
-        if (whole := rank(piece)) is not None:
-            return [whole]
         end = list(range(1, len(piece) + 1))
         before = list(range(-1, len(piece) - 1))
         queue = [(n, at, at + 2) for at in range(len(piece) - 1) if (n := rank(piece[at:at + 2])) is not None]
@@ -64,24 +107,67 @@ class ByteCoder:
                     heapq.heappush(queue, (n, at, end[until]))
             if (left := before[at]) >= 0 and (n := rank(piece[left:until])) is not None:
                 heapq.heappush(queue, (n, left, until))
-        return [self.rank[piece[at:until]] for at, until in enumerate(end) if until]
+        return np.array([self.rank[piece[at:until]] for at, until in enumerate(end) if until], "<u4").tobytes()
 
     def encoded_pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as little-endian unsigned 32-bit integers."""
-        if len(self.known) > self.pieces:
-            self.known.clear()
         known = self.known
+        if len(known) > self.words:
+            known.clear()
+        short = []
         for new in set(pieces).difference(known):
-            known[new] = np.array(self._joined(new.encode()), "<u4").tobytes()
+            body = new.encode()
+            if (whole := self.rank.get(body)) is not None:
+                known[new] = whole.to_bytes(4, "little")
+            elif len(body) > LONG_PIECE:
+                known[new] = self._join_long(body)
+            else:
+                short.append((new, body))
+        if short:
+            names, bodies = zip(*short)
+            known.update(zip(names, self._join(list(bodies))))
         return list(map(known.__getitem__, pieces))
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(self.encoded_pieces(self.pattern.findall(text)))
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> list[bytes]:
+        """The ids of each UTF-8 text ``data[bounds[i]:bounds[i + 1]]``.
+
+        The texts are cut before white space that follows a word, where a piece
+        always ends, and each different word is encoded once.
+        """
+        offsets = np.append(word_starts(data, bounds), len(data))
+        words = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        known = self.known_words
+        if len(known) > self.words:
+            known.clear()
+        if new := [w for w in distinct if w not in known]:
+            pieces = list(map(self.pattern.findall, new))
+            ids = iter(self.encoded_pieces([p for word in pieces for p in word]))
+            known.update((w, b"".join(islice(ids, len(p)))) for w, p in zip(new, pieces))
+        found = list(map(known.__getitem__, distinct))
+        codes = coded.indices.to_numpy().tolist()
+        cuts = np.searchsorted(offsets[:-1], bounds).tolist()
+        return [b"".join([found[c] for c in codes[a:b]]) for a, b in zip(cuts, cuts[1:])]
 
     def decode(self, ids: np.ndarray) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, ids.tolist()))
 
 
+def word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Where texts start, and where ASCII white space follows something that is
+    surely none.  Characters that share their first bytes with wide white space
+    count as possible white space."""
+    white = ~bytetext.IS_WORD[data]
+    wide = np.zeros(len(data), bool)
+    wide[1:] = data[:-1] == 0xC2
+    wide[2:] |= (data[:-2] >= 0xE1) & (data[:-2] <= 0xE3) & np.isin(data[1:-1], (0x80, 0x81, 0x9A))
+    starts = white.copy()
+    starts[1:] &= ~(white | wide)[:-1]
+    starts[bounds[:-1][np.diff(bounds) > 0]] = True
+    return np.flatnonzero(starts)
+
+
 _coders: dict[int, ByteCoder] = {}
 
 
@@ -102,7 +188,7 @@ def encoded(text: str | Column, ranks: bytes, pattern: str = WORDS_NUMBERS_SIGNS
 
     def encode(texts: pa.Array) -> pa.Array:
         coder = _coder(ranks, pattern)
-        return _id_lists([coder.encode(t.as_py() or "") for t in texts])
+        return _id_lists([i for _, data, bounds in bytetext.blocks(texts, 1 << 22) for i in coder.encode(data, bounds)])
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 

@@ -11,7 +11,8 @@ from quarry.llm import byte_tokens
 
 TEXTS = [None, "", " ", "\n\n  x", "It's we'll they'RE 'twas", "größe  \t naïve 漢字かな 12345 ½ ٣", "x" * 5000, " " * 700 + "a",
          "end of line  \n\n   next" * 40, "?!?!… —— ''' 's" * 60, "a'r" * 300, "emoji 👩‍👩‍👧 é  　 done", "<|endoftext|>",
-         "wordswithoutspaces" * 90, "lorem ipsum dolor sit amet, " * 80]
+         "wordswithoutspaces" * 90, "\x1c\x1f a\x1e\x85b \x0b\x1cc\u2028 \u200b d",
+         "aababcabcdabcdeabcdef" * 30 + "漢字仮名交じり文" * 30, "lorem ipsum dolor sit amet, " * 80]
 
 
 @pytest.fixture(scope="module")
