@@ -20,7 +20,6 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +30,13 @@ from quarry.session import materialize, read_table
 LATIN = re.compile("[!-~À-ÖØ-öø-įı-ž]+")
 PRETOKENS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ž]+|[0-9]|[^a-zß-öø-ž0-9]+")
 SHOWN_AS_THEMSELVES = {*range(33, 127), *range(161, 173), *range(174, 256)}
-SPACED = np.arange(256, dtype=np.uint8)
-SPACED[[9, 10, 13]] = 32
+IS_SPACE = np.zeros(256, bool)
+IS_SPACE[[9, 10, 13, 32]] = True
+#: Letters and signs that never share a token when they meet.  Apostrophes open
+#: endings such as 's, and angle brackets and bars enclose special tokens.
+IS_LETTER, IS_SIGN = np.zeros((2, 256), bool)
+IS_LETTER[[*range(65, 91), *range(97, 123)]] = True
+IS_SIGN[list(b'!"#$%&()*+,-./:;=?@[\\]^_`{}~')] = True
 BYTE_LETTERS = {b: 256 + n for n, b in enumerate(sorted({*range(256)} - SHOWN_AS_THEMSELVES))}
 
 
@@ -82,10 +86,16 @@ class WordTokenizer:
     def ids(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of the UTF-8 texts ``data[bounds[i]:bounds[i + 1]]`` one
         after the other, and where each text's ids start and end."""
-        texts = pa.LargeStringArray.from_buffers(
-            len(bounds) - 1, pa.py_buffer(np.ascontiguousarray(bounds)), pa.py_buffer(SPACED[data]))
-        split = pc.split_pattern(texts, " ")
-        coded = split.flatten().dictionary_encode()
+        inside, letter, sign = ~IS_SPACE[data], IS_LETTER[data], IS_SIGN[data]
+        opens = inside.copy()
+        opens[1:] &= ~inside[:-1] | (letter[:-1] & sign[1:]) | (sign[:-1] & letter[1:])
+        first = bounds[:-1][np.diff(bounds) > 0]
+        opens[first] = inside[first]
+        places = np.flatnonzero(opens)
+        body = data[inside]
+        offsets = np.append(np.flatnonzero(opens[inside]), len(body))
+        words = pa.LargeStringArray.from_buffers(len(places), pa.py_buffer(offsets), pa.py_buffer(body))
+        coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.words:
             self.known, self.earlier = {}, self.known
@@ -99,7 +109,7 @@ class WordTokenizer:
         codes = coded.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(sizes[codes])])
         at = np.repeat(starts[codes] - ends[:-1], sizes[codes]) + np.arange(ends[-1])
-        return np.frombuffer(b"".join(found), "<u4")[at], ends[split.offsets.to_numpy()]
+        return np.frombuffer(b"".join(found), "<u4")[at], ends[np.searchsorted(places, bounds)]
 
 
 _tokenizers: dict[int, WordTokenizer] = {}
