@@ -40,7 +40,7 @@ class ByteCoder:
     `words` entries.
     """
 
-    def __init__(self, ranks: bytes, pattern: str, words: int = 300_000):
+    def __init__(self, ranks: bytes, pattern: str, words: int = 100_000):
         self.pattern, self.words = regex.compile(pattern), words
         self.rank = {base64.b64decode(token): int(n) for token, n in map(bytes.split, ranks.splitlines())}
         self.bytes_of = dict(zip(self.rank.values(), self.rank))
@@ -188,7 +188,7 @@ def encoded(text: str | Column, ranks: bytes, pattern: str = WORDS_NUMBERS_SIGNS
 
     def encode(texts: pa.Array) -> pa.Array:
         coder = _coder(ranks, pattern)
-        return _id_lists([i for _, data, bounds in bytetext.blocks(texts, 1 << 22) for i in coder.encode(data, bounds)])
+        return _id_lists([i for _, data, bounds in bytetext.blocks(texts, 1 << 20) for i in coder.encode(data, bounds)])
 
     return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
 
