@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-_ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})$"
+_ISO_DATETIME = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}(:?\d{2})?)$"
 _DIGITS = r"^\d+$"
 LAST_MILLI = 253_402_300_799_999  # the end of the year 9999
 
@@ -18,17 +18,19 @@ def parse_mixed_timestamp(raw: Column | str) -> Column:
 
     * only digits: epoch milliseconds, up to the year 9999;
     * ``yyyy-MM-dd``: midnight UTC of that day;
-    * ``yyyy-MM-ddTHH:mm:ss[.fff](Z|+hh:mm)``: that instant;
+    * ``yyyy-MM-ddTHH:mm:ss[.fff]`` with ``Z``, ``+hh:mm``, ``+hhmm`` or ``+hh``: that instant;
     * anything else (blank, junk, impossible dates, zone-less times): null.
 
     Surrounding white space is ignored and sub-millisecond digits are cut.
     """
-    c = F.trim(F.col(raw) if isinstance(raw, str) else raw)
+    c = F.btrim(F.col(raw) if isinstance(raw, str) else raw, F.lit(" \t\n\r\x0b\x0c"))
     millis = c.try_cast("bigint")
     epoch = F.when(millis <= LAST_MILLI, F.timestamp_millis(millis))
     day = F.try_to_timestamp(c, F.lit("yyyy-MM-dd"))  # validated below, session-free conversion follows
     day_utc = F.timestamp_seconds(F.unix_date(F.to_date(day)).cast("bigint") * 86400)
-    instant = c.try_cast("timestamp")
+    # The cast reads offsets only as +hh:mm.
+    full_offset = F.regexp_replace(F.regexp_replace(c, r"([+-]\d{2})(\d{2})$", "$1:$2"), r"(:\S*[+-]\d{2})$", "$1:00")
+    instant = full_offset.try_cast("timestamp")
     instant_ms = F.timestamp_millis(F.unix_millis(instant))
     return (F.when(c.rlike(_DIGITS), epoch)
              .when(c.rlike(_ISO_DATE), day_utc)

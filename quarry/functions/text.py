@@ -7,6 +7,8 @@ Positions count from 0.  Null or empty text yields no tokens.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +73,13 @@ def auto_edits(term_len: int) -> int:
 
 def highlight_terms(text: Column | str, terms: Column) -> Column:
     """Wrap every token of `text` whose lower-cased form is in the array
-    `terms` with the highlight tags, keeping the original case.
+    `terms` with the highlight tags, keeping the original case.  Null when no
+    token is tagged."""
+    return highlight_where(text, lambda token: F.array_contains(terms, F.lower(token)))
+
+
+def highlight_where(text: Column | str, tagged: Callable[[Column], Column]) -> Column:
+    """Wrap every token for which `tagged` is true, given its original form.
 
     Works token by token: the text is split into alternating token and
     separator pieces with the analyzer pattern, so a longer token that merely
@@ -81,10 +89,6 @@ def highlight_terms(text: Column | str, terms: Column) -> Column:
     c = F.col(text) if isinstance(text, str) else text
     # Pieces: every token of the analyzer and every run of other characters.
     pieces = F.regexp_extract_all(c, F.lit(r"(?s)" + TOKEN_PATTERN + r"|(?:(?!" + TOKEN_PATTERN + r").)+"), 0)
-    tagged = F.transform(
-        pieces,
-        lambda p: F.when(F.array_contains(terms, F.lower(p)),
-                         F.concat(F.lit(HIGHLIGHT_PRE), p, F.lit(HIGHLIGHT_POST))).otherwise(p),
-    )
-    any_hit = F.exists(pieces, lambda p: F.array_contains(terms, F.lower(p)))
-    return F.when(c.isNotNull() & any_hit, F.array_join(tagged, ""))
+    marked = F.transform(pieces, lambda p: F.when(tagged(p), F.concat(F.lit(HIGHLIGHT_PRE), p, F.lit(HIGHLIGHT_POST)))
+                         .otherwise(p))
+    return F.when(c.isNotNull() & F.exists(pieces, tagged), F.array_join(marked, ""))

@@ -1,8 +1,8 @@
 """Full-text matching and ranking over a text column.
 
-A *hit table* has one row per matching document and a ``score``.  Queries are
-given as a query-token table ``(qid, slot, term, n_slots)`` so that one code
-path ranks a single literal query or a whole table of logged queries.
+A *hit table* has one row per matching document and a ``score``.  A query is
+a literal text, scored within each row, or a table of query tokens
+``(qid, slot, term, n_slots)``, joined with the documents on the term.
 
 Corpus statistics (document count ``N``, mean length ``avgdl`` and document
 frequencies) always cover the whole input table before any filter, so scores
@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import auto_edits, literal_tokens, tokens
-from quarry.session import materialize, materialize_bucketed
+from quarry.session import materialize
 
 K1 = 1.2
 B = 0.75
@@ -90,14 +90,6 @@ def saturation(f: Column, dl: Column, avg_len: Column, k1: float = K1, b: float
 
 # --------------------------------------------------------------- queries ---
 
-def literal_query(spark: SparkSession, text: str | None) -> tuple[DataFrame, list[str]]:
-    """Query-token table of one literal query (qid 0) and its token list."""
-    toks = literal_tokens(spark, text)
-    rows = [(0, i, t, len(toks)) for i, t in enumerate(toks)]
-    qt = spark.createDataFrame(rows, "qid long, slot int, term string, n_slots int")
-    return qt, toks
-
-
 def query_table(queries: DataFrame, qid_col: str, text_col: str) -> DataFrame:
     """Query-token table of a DataFrame of queries (token-less queries drop out)."""
     q = queries.select(F.col(qid_col).alias("qid"), tokens(text_col).alias("qt"))
@@ -107,131 +99,155 @@ def query_table(queries: DataFrame, qid_col: str, text_col: str) -> DataFrame:
 
 # --------------------------------------------------------------- ranking ---
 
-def _occurrences(dt: DataFrame, qtok: DataFrame, terms: list[str] | None) -> DataFrame:
-    """(id, dl, pos, term) for occurrences of query terms only."""
-    if terms is not None:
-        return _doc_stream(dt, qtok, terms).where(F.col("term").isNotNull())
-    occ = dt.select("id", F.size("toks").alias("dl"), F.posexplode("toks").alias("pos", "term"))
-    return occ.join(qtok.select("term").distinct(), "term", "left_semi")
-
-
-def _doc_stream(dt: DataFrame, qtok: DataFrame, terms: list[str] | None,
-                broadcast_terms: bool = True) -> DataFrame:
-    """(id, dl, pos, term): per document with tokens one *doc row* (term
-    null) carrying its length, plus one row per occurrence of a query term.
-
-    For a literal query the occurrences are picked inside each row with
-    array functions, so non-matching tokens never become rows."""
-    dl = F.size("toks")
-    doc_row = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("term")))
-    if terms is not None:
-        wanted = F.array(*[F.lit(t) for t in sorted(set(terms))])
-        occ = F.filter(F.transform("toks", lambda t, i: F.struct(i.alias("pos"), t.alias("term"))),
-                       lambda x: F.array_contains(wanted, x["term"]))
-        return (dt.where(dl > 0).select("id", dl.alias("dl"), F.explode(F.concat(doc_row, occ)).alias("o"))
-                .select("id", "dl", "o.pos", "o.term"))
-    allrows = F.concat(doc_row, F.transform("toks", lambda t, i: F.struct(i.alias("pos"), t.alias("term"))))
-    stream = (dt.where(dl > 0).select("id", dl.alias("dl"), F.explode(allrows).alias("o"))
-              .select("id", "dl", "o.pos", "o.term"))
-    qterms = qtok.select("term").distinct().withColumn("_q", F.lit(True))
-    qterms = F.broadcast(qterms) if broadcast_terms else qterms
-    return stream.join(qterms, "term", "left").where(F.col("term").isNull() | F.col("_q")).drop("_q")
-
-
-def _maybe_broadcast(df: DataFrame, bounded: bool) -> DataFrame:
-    # Only inputs whose size is bounded by a literal query are broadcast;
-    # otherwise adaptive execution picks the join from runtime sizes.
-    return F.broadcast(df) if bounded else df
-
-
-# Query-token rows up to which a query table is broadcast to the text side.
-MAX_BROADCAST_QUERY_ROWS = 2_000_000
-
-
-def rank(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *,
-         terms: list[str] | None = None, slop: int | None = None,
+class LiteralQuery:
+    """One query text, scored row by row.
+
+    A row is a struct (dl, places): the length of the document and the places
+    (pos, t) of the query's terms in it, t being the number of the term.  The
+    statistics are a struct (n_docs, avg_len, df), with one df for each term.
+    """
+
+    def __init__(self, spark: SparkSession, text: str | None):
+        toks = literal_tokens(spark, text)
+        self.terms = list(dict.fromkeys(toks))
+        self.slots = [self.terms.index(t) for t in toks]
+
+    def row(self, toks: Column) -> Column:
+        wanted = F.array(*map(F.lit, self.terms)).cast("array<string>")
+        numbered = F.transform(toks, lambda t, pos: F.struct(
+            pos.alias("pos"), (F.array_position(wanted, t) - 1).cast("int").alias("t")))
+        return F.struct(F.size(toks).alias("dl"), F.filter(numbered, lambda x: x["t"] >= 0).alias("places"))
+
+    def statistics(self, row: Column) -> Column:
+        """Aggregate of the rows of all documents, matching or not."""
+        held = [F.count_if(F.array_contains(row["places"]["t"], t)) for t in range(len(self.terms))]
+        return F.struct(F.count_if(row["dl"] > 0).alias("n_docs"), F.avg(F.when(row["dl"] > 0, row["dl"])).alias("avg_len"),
+                        F.array(*held).cast("array<long>").alias("df"))
+
+    def held(self, row: Column) -> Column:
+        """How many of the query's terms a document holds."""
+        return F.size(F.array_distinct(row["places"]["t"]))
+
+    def phrase(self, row: Column, slop: int) -> Column:
+        """struct (freq, least) of the windows with every token within `slop`
+        moves; `least` is null if there is none."""
+        if len(self.slots) < 2:
+            n = F.size(row["places"])
+            return F.struct(n.cast("double").alias("freq"), F.when(n > 0, 0).alias("least"))
+        slots = F.array(*[F.struct(F.lit(j).alias("j"), F.lit(t).alias("t")) for j, t in enumerate(self.slots)])
+        shifts = F.transform(row["places"], lambda x: F.transform(
+            F.filter(slots, lambda s: s["t"] == x["t"]), lambda s: F.struct((x["pos"] - s["j"]).alias("s"), s["j"].alias("j"))))
+        folded = _phrase_fold(F.array_sort(F.flatten(shifts)), F.lit(len(self.slots)), slop)
+        return F.when(self.held(row) == len(self.terms), folded)
+
+    def scores(self, row: Column, stats: Column, slop: int | None = None, k1: float = K1, b: float = B) -> Column:
+        """struct (match, phrase_freq, least_slop, score, dl, avg_len, sum_idf)."""
+        slots = F.array(*map(F.lit, self.slots)).cast("array<int>")
+        weight = F.transform(slots, lambda t: F.struct(
+            idf(stats["n_docs"], F.get(stats["df"], t)).alias("idf"),
+            F.size(F.filter(row["places"], lambda x: x["t"] == t)).alias("tf")))
+        zero = F.lit(0.0)
+        match = F.aggregate(weight, zero, lambda sum_, w: sum_ + w["idf"] * saturation(w["tf"], row["dl"], stats["avg_len"], k1, b))
+        sum_idf = F.aggregate(weight, zero, lambda sum_, w: sum_ + w["idf"])
+        found = F.lit(None).cast("struct<freq: double, least: int>") if slop is None else self.phrase(row, slop)
+        freq = F.when(found["least"].isNotNull(), found["freq"])
+        bonus = F.coalesce(sum_idf * saturation(freq, row["dl"], stats["avg_len"], k1, b), zero)
+        return F.struct(match.alias("match"), freq.alias("phrase_freq"), found["least"].cast("int").alias("least_slop"),
+                        (match + bonus).alias("score"), row["dl"].alias("dl"), stats["avg_len"].alias("avg_len"),
+                        sum_idf.alias("sum_idf"))
+
+
+def search(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, query: str, *,
+           slop: int | None = None) -> DataFrame:
+    """Hit table (id, match, phrase_freq, least_slop, score, dl, avg_len,
+    sum_idf) of one literal query.  A token-less query matches nothing.
+
+    Every document is analysed once and scored within its row; only the corpus
+    statistics, one row, are aggregated.  What the row needs for that, its length
+    and the places of the query's terms, is written once and read by both."""
+    q = LiteralQuery(spark, query)
+    rows = materialize(doc_tokens(docs, id_col, text_col).where(F.size("toks") > 0).select("id", q.row(F.col("toks")).alias("row")),
+                       "query-places")
+    row, stats = F.col("row"), rows.agg(q.statistics(F.col("row")).alias("stats"))
+    # The statistics side is a global aggregate: exactly one row.
+    hits = rows.where(F.size("row.places") > 0).join(F.broadcast(stats), how="inner", on=F.lit(True))
+    return hits.select("id", q.scores(row, F.col("stats"), slop).alias("s")).select("id", "s.*")
+
+
+def phrase_hits(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, query: str,
+                slop: int) -> DataFrame:
+    """(id, phrase_freq, least_slop) of documents holding the query tokens
+    within `slop` moves; no relevance statistics are needed."""
+    q = LiteralQuery(spark, query)
+    rows = doc_tokens(docs, id_col, text_col).select("id", q.row(F.col("toks")).alias("row"))
+    found = rows.where(F.size("row.places") > 0).select("id", q.phrase(F.col("row"), slop).alias("p"))
+    return found.where(F.col("p.least").isNotNull()).select(
+        "id", F.col("p.freq").alias("phrase_freq"), F.col("p.least").cast("int").alias("least_slop"))
+
+
+def rank(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *, slop: int | None = None,
          k1: float = K1, b: float = B) -> DataFrame:
     """Score documents against every query of `qtok`.
 
-    Returns (qid, id, match, phrase_freq, least_slop, score, dl, avg_len,
-    sum_idf) with one row per (query, document) holding at least one query
-    token.  With `slop` the sloppy-phrase score is added; without it
-    ``score == match``.  `terms`, the token list of a single literal query,
-    lets occurrences be picked inside each row and the query side be
-    broadcast.
-
-    The text is scanned and analysed once: documents emit a length row and
-    their query-term occurrences, which are written once to the shared
-    folder.  Corpus statistics, document frequencies, term frequencies and
-    phrase windows all come from that copy.  Occurrences joined with their
-    query slots are stored bucketed by (query, document), so the
-    term-frequency, match and phrase stages share one exchange; BM25 is summed
-    by hash aggregates, and only documents holding every slot of a query of
-    two or more tokens collect their occurrences for the phrase fold.
+    Returns (qid, id, match, phrase_freq, least_slop, score) with one row per
+    (query, document) holding at least one query token.  With `slop` the
+    sloppy-phrase score is added; without it ``score == match``.
+
+    Only terms that some query holds leave the text.  They are written once,
+    with their positions gathered for each document; lengths come from the same
+    scan.
     """
-    bounded = terms is not None
-    dt = doc_tokens(docs, id_col, text_col)
-    if bounded:
-        small = True
-        stream = _doc_stream(dt, qtok, terms)
-    else:
-        small = qtok.count() <= MAX_BROADCAST_QUERY_ROWS
-        stream = _doc_stream(dt, qtok, None, broadcast_terms=small)
-    stream = materialize(stream, "query-term-occurrences")
-    doc_rows = stream.where(F.col("term").isNull())
-    occ = stream.where(F.col("term").isNotNull())
-    stats = doc_rows.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avg_len"))
-    # Document frequency: distinct (term, document) pairs counted per term
-    # with a map-side partial count, so a term in every document is spread.
-    dfs = occ.select("term", "id").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    # The statistics side is a global aggregate: exactly one row.
+    lengths = doc_tokens(docs, id_col, text_col).select(F.size("toks").alias("dl")).where("dl > 0")
+    stats = lengths.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avg_len"))
+    held = doc_tokens(docs, id_col, text_col).select("id", F.size("toks").alias("dl"), F.posexplode("toks").alias("pos", "term"))
+    wanted = held.join(qtok.select("term").distinct(), "term", "left_semi")
+    places = materialize(wanted.groupBy("term", "id", "dl").agg(F.collect_list("pos").alias("positions")), "query-places")
+    return rank_places(places, stats, qtok, slop=slop, k1=k1, b=b)
+
+
+def rank_places(places: DataFrame, stats: DataFrame, qtok: DataFrame, *, slop: int | None = None,
+                k1: float = K1, b: float = B) -> DataFrame:
+    """The ranking of :func:`rank` from (term, id, positions, dl) rows and one
+    row of statistics (n_docs, avg_len).
+
+    Equal queries are scored once.  BM25 is summed over one row for each query
+    slot and document; positions are joined again only for documents that hold
+    every slot of a query of two or more tokens.
+    """
+    slots = qtok.groupBy("qid").agg(F.sort_array(F.collect_list(F.struct("slot", "term"))).alias("slots"))
+    slots = slots.select("qid", F.col("slots.term").alias("terms"))
+    texts = slots.select("terms").distinct()
+    dfs = places.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     weights = (dfs.join(F.broadcast(stats), how="inner", on=F.lit(True))
                .select("term", idf(F.col("n_docs"), F.col("df")).alias("idf"), "avg_len"))
-    qw = qtok.join(_maybe_broadcast(weights, bounded), "term")
-    sum_idf = qw.groupBy("qid").agg(F.sum("idf").alias("sum_idf"))
-    qw = qw.join(_maybe_broadcast(sum_idf, bounded), "qid")
-    if not bounded:
-        # One row per query token: written once so the statistics behind it
-        # are computed a single time for all the stages below.
-        qw = materialize(qw, "query-weights")
-    slots = (occ.join(_maybe_broadcast(qw, small), "term")
-             .select("qid", "id", "slot", (F.col("pos") - F.col("slot")).alias("shift"), "dl", "n_slots",
-                     "idf", "avg_len", "sum_idf"))
-    if bounded:
-        # One literal query: its occurrences are few next to the text, so
-        # they are simply hash-partitioned by (query, document).
-        slots = slots.repartition("qid", "id")
-    else:
-        # Stored bucketed by (query, document): the term-frequency, match
-        # and phrase stages and the join between them read the buckets in
-        # place, whichever columns each needs.
-        slots = materialize_bucketed(slots, "query-slots", ["qid", "id"])
-    tf = (slots.groupBy("qid", "id", "slot")
-          .agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl"), F.first("n_slots").alias("n_slots"),
-               F.first("idf").alias("idf"), F.first("avg_len").alias("avg_len"), F.first("sum_idf").alias("sum_idf")))
-    match = (tf.groupBy("qid", "id")
-             .agg(F.sum(F.col("idf") * saturation(F.col("tf"), F.col("dl"), F.col("avg_len"), k1, b)).alias("match"),
-                  F.first("dl").alias("dl"), F.first("avg_len").alias("avg_len"), F.first("sum_idf").alias("sum_idf"),
-                  F.first("n_slots").alias("n_slots"), F.sum("tf").alias("tf"),
-                  (F.count(F.lit(1)) == F.first("n_slots")).alias("_all_slots")))
+    words = texts.select("terms", F.posexplode("terms").alias("slot", "term")).join(weights, "term", "left")
+    # Written once, so that the statistics behind the weights are computed once.
+    words = materialize(words.select(F.xxhash64("terms").alias("query"), "slot", "term", "idf", "avg_len",
+                                     F.size("terms").alias("n_slots")), "query-weights")
+    sum_idf = words.groupBy("query").agg(F.sum("idf").alias("sum_idf"))
+    hits = places.select("term", "id", "dl", F.size("positions").alias("tf")).join(words.where("idf is not null"), "term")
+    match = hits.groupBy("query", "id").agg(
+        F.sum(F.col("idf") * saturation(F.col("tf"), F.col("dl"), F.col("avg_len"), k1, b)).alias("match"),
+        F.sum("tf").alias("tf"), F.count(F.lit(1)).alias("held"), F.first("n_slots").alias("n_slots"),
+        F.first("dl").alias("dl"), F.first("avg_len").alias("avg_len"))
     if slop is None:
-        return match.select("qid", "id", "match", F.lit(None).cast("double").alias("phrase_freq"),
-                            F.lit(None).cast("int").alias("least_slop"), F.col("match").alias("score"),
-                            "dl", "avg_len", "sum_idf")
-    # A phrase window needs every slot.  With one slot every occurrence is a
-    # window of width 0, so the phrase frequency is the term frequency; only
-    # longer queries fold their occurrences.
-    multi = match.where(F.col("_all_slots") & (F.col("n_slots") > 1)).select("qid", "id")
-    folded = sloppy_phrase(slots.join(multi, ["qid", "id"], "left_semi"), slop)
-    single = F.col("_all_slots") & (F.col("n_slots") == 1)
-    out = match.join(folded, ["qid", "id"], "left").select(
-        "qid", "id", "match", "dl", "avg_len", "sum_idf",
-        F.when(single, F.col("tf").cast("double")).otherwise(F.col("phrase_freq")).alias("phrase_freq"),
-        F.when(single, F.lit(0)).otherwise(F.col("least_slop")).alias("least_slop"))
-    bonus = phrase_score(F.col("phrase_freq"), k1=k1, b=b)
-    return out.select("qid", "id", "match", "phrase_freq", "least_slop",
-                      (F.col("match") + F.coalesce(bonus, F.lit(0.0))).alias("score"),
-                      "dl", "avg_len", "sum_idf")
+        out = match.select("query", "id", "match", F.lit(None).cast("double").alias("phrase_freq"),
+                           F.lit(None).cast("int").alias("least_slop"), F.col("match").alias("score"))
+    else:
+        match = materialize(match, "query-matches")
+        # A phrase window needs every slot.  With one slot every occurrence is a
+        # window of width 0, so the phrase frequency is the term frequency.
+        every = match.where("held = n_slots and n_slots > 1").select("query", "id")
+        shifts = (every.join(words.select("query", "slot", "term", "n_slots"), "query").join(places, ["term", "id"])
+                  .select("query", "id", "slot", "n_slots", F.explode("positions").alias("pos"))
+                  .select("query", "id", "slot", "n_slots", (F.col("pos") - F.col("slot")).alias("shift")))
+        single = F.expr("held = n_slots and n_slots = 1")
+        joined = (match.join(sloppy_phrase(shifts, slop), ["query", "id"], "left").join(sum_idf, "query")
+                  .withColumn("phrase_freq", F.when(single, F.col("tf").cast("double")).otherwise(F.col("phrase_freq")))
+                  .withColumn("least_slop", F.when(single, F.lit(0)).otherwise(F.col("least_slop"))))
+        bonus = F.coalesce(phrase_score(F.col("phrase_freq"), k1=k1, b=b), F.lit(0.0))
+        out = joined.select("query", "id", "match", "phrase_freq", "least_slop", (F.col("match") + bonus).alias("score"))
+    return slots.select("qid", F.xxhash64("terms").alias("query")).join(out, "query").drop("query")
 
 
 def phrase_score(phrase_freq: Column, k1: float = K1, b: float = B) -> Column:
@@ -239,20 +255,9 @@ def phrase_score(phrase_freq: Column, k1: float = K1, b: float = B) -> Column:
     return F.col("sum_idf") * saturation(phrase_freq, F.col("dl"), F.col("avg_len"), k1, b)
 
 
-def phrase_hits(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, query: str,
-                slop: int) -> DataFrame:
-    """(id, phrase_freq, least_slop) of documents holding the query tokens
-    within `slop` moves; no relevance statistics are needed."""
-    qt, toks = literal_query(spark, query)
-    occ = _occurrences(doc_tokens(docs, id_col, text_col), qt, toks)
-    slots = (occ.join(F.broadcast(qt), "term").withColumn("shift", F.col("pos") - F.col("slot"))
-             .repartition("qid", "id"))
-    return sloppy_phrase(slots, slop).drop("qid")
-
-
 def sloppy_phrase(slots: DataFrame, slop: int) -> DataFrame:
-    """(qid, id, phrase_freq, least_slop) from slot occurrences
-    (qid, id, slot, shift, n_slots); documents without a window drop out.
+    """(query, id, phrase_freq, least_slop) from slot occurrences
+    (query, id, slot, shift, n_slots); documents without a window drop out.
 
     The occurrences of one (query, document) -- bounded by the document's
     length -- are collected, sorted by shift and folded once: the fold keeps
@@ -261,12 +266,12 @@ def sloppy_phrase(slots: DataFrame, slop: int) -> DataFrame:
     grow, ``lo`` never decreases, so the first window seen for a ``lo`` is
     the one with the smallest ``hi``.
     """
-    grouped = slots.groupBy("qid", "id").agg(
+    grouped = slots.groupBy("query", "id").agg(
         F.array_sort(F.collect_list(F.struct(F.col("shift").alias("s"), F.col("slot").alias("j")))).alias("occ"),
         F.first("n_slots").alias("n"))
-    folded = grouped.select("qid", "id", _phrase_fold(F.col("occ"), F.col("n"), slop).alias("r"))
+    folded = grouped.select("query", "id", _phrase_fold(F.col("occ"), F.col("n"), slop).alias("r"))
     return (folded.where(F.col("r.least").isNotNull())
-            .select("qid", "id", F.col("r.freq").alias("phrase_freq"), F.col("r.least").cast("int").alias("least_slop")))
+            .select("query", "id", F.col("r.freq").alias("phrase_freq"), F.col("r.least").cast("int").alias("least_slop")))
 
 
 def _phrase_fold(occ: Column, n_slots: Column, slop: int) -> Column:
@@ -305,14 +310,6 @@ def _phrase_fold(occ: Column, n_slots: Column, slop: int) -> Column:
     return F.aggregate(occ, init, step, finish)
 
 
-def search(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, query: str, *,
-           slop: int | None = None) -> DataFrame:
-    """Hit table (id, match, phrase_freq, least_slop, score) of one literal query.
-    A token-less query matches nothing."""
-    qt, toks = literal_query(spark, query)
-    return rank(docs, id_col, text_col, qt, terms=toks, slop=slop).drop("qid")
-
-
 def match_counts(spark: SparkSession, docs: DataFrame, id_col: str, text_col: str, query: str) -> DataFrame:
     """(id, matched, n_query_terms): distinct query tokens each document holds.
     Computed inside each row with array functions, so it needs no shuffle."""

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import utc_date
 from quarry.functions.text import highlight_terms, literal_tokens, tokens
 from quarry.operators import paging, ranking
+from quarry.operators.clauses import Bool, Holds, Text, bool_search
+from quarry.operators.postings import TermIndex
 from quarry.plans.sqltext import bm25_sql, tokens_sql
-from quarry.session import read_table
+from quarry.session import new_location, read_table
 
 FLAGSHIP_QUERY = "java spark"
 FLAGSHIP_SLOP = 50
@@ -85,28 +89,49 @@ def search_batch(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
 
 def must_spark_and_title_java(spark: SparkSession, base: str) -> DataFrame:
     """Both required: content token 'spark' and title token 'java'; scores add."""
-    a = _articles(spark, base)
-    sa = ranking.search(spark, a, "id", "content", "spark").select("id", F.col("score").alias("a"))
-    sb = ranking.search(spark, a, "id", "title", "java").select("id", F.col("score").alias("b"))
-    return sa.join(sb, "id").select("id", (F.col("a") + F.col("b")).alias("score"))
+    return bool_search(_articles(spark, base), "id", Bool(must=[Text("content", "spark"), Text("title", "java")]))
 
 
 def visible_search(spark: SparkSession, base: str) -> DataFrame:
     """BM25 for 'search engine' over all articles, then only visible ones kept;
     the filter adds no score and does not change the statistics."""
-    a = _articles(spark, base)
-    hits = ranking.search(spark, a, "id", "content", "search engine")
-    visible = a.where(F.col("hidden") == F.lit(False)).select("id")
-    return hits.join(visible, "id", "left_semi").select("id", "score")
+    visible = Holds(F.col("hidden") == F.lit(False))
+    return bool_search(_articles(spark, base), "id", Bool(must=[Text("content", "search engine")], filters=[visible]))
 
 
 def title_or_content_java(spark: SparkSession, base: str) -> DataFrame:
     """Optional clauses: 8 x BM25('java' on title) + BM25('java' on content)."""
-    a = _articles(spark, base)
-    ta = ranking.search(spark, a, "id", "title", "java").select("id", F.col("score").alias("t"))
-    ca = ranking.search(spark, a, "id", "content", "java").select("id", F.col("score").alias("c"))
-    j = ta.join(ca, "id", "full_outer")
-    return j.select("id", (F.lit(8.0) * F.coalesce("t", F.lit(0.0)) + F.coalesce("c", F.lit(0.0))).alias("score"))
+    return bool_search(_articles(spark, base), "id",
+                       Bool(should=[Text("title", "java", boost=8.0), Text("content", "java")]))
+
+
+def composed_search(spark: SparkSession, base: str) -> DataFrame:
+    """Articles of 2018 to 2022 about 'spark cluster' that are not hidden; a
+    title with 'java' adds its score and the tag 'java' adds 8."""
+    return bool_search(_articles(spark, base), "id", Bool(
+        must=[Text("content", "spark cluster")],
+        should=[Text("title", "java"), Holds(F.array_contains("tag", "java"), boost=8.0)],
+        filters=[Holds(F.col("post_date").between(datetime.date(2018, 1, 1), datetime.date(2022, 12, 31)))],
+        must_not=[Holds(F.col("hidden"))]))
+
+
+# -------------------------------------------------------- saved index ---
+
+INDEXED_FIELDS = ["title", "sub_title", "content"]
+
+
+def _content_index(spark: SparkSession, base: str, fields: list[str]) -> TermIndex:
+    return TermIndex.build(_articles(spark, base), "id", fields, new_location(spark, "article-index"))
+
+
+def term_index(spark: SparkSession, base: str) -> DataFrame:
+    """The postings of titles, subtitles and content, saved as a term index."""
+    return _content_index(spark, base, INDEXED_FIELDS).postings().drop("bucket")
+
+
+def indexed_proximity(spark: SparkSession, base: str) -> DataFrame:
+    """The flagship ranking answered from a saved index, without its text."""
+    return _content_index(spark, base, ["content"]).search("content", FLAGSHIP_QUERY, FLAGSHIP_SLOP).select("id", "score")
 
 
 def fuzzy_titles(spark: SparkSession, base: str, query: str = "sprak serach") -> DataFrame:
@@ -203,6 +228,13 @@ SELECT id, score, ordinal, (SELECT count(*) FROM h) AS total, (SELECT max(score)
   SELECT id, score, row_number() OVER (ORDER BY score DESC, id) AS ordinal FROM h) WHERE ordinal BETWEEN 21 AND 30"""
 PROXIMITY_SQL = f"SELECT id, score FROM ({bm25_sql('articles', 'id', 'content', ['java', 'spark'], 50)})"
 PROXIMITY_SUMMARY_SQL = f"SELECT count(*) AS total, max(score) AS max_score FROM ({PROXIMITY_SQL})"
+TERM_INDEX_SQL = " UNION ALL ".join(f"""SELECT '{f}' AS field, term, id, list(pos ORDER BY pos) AS positions, doc_len FROM (
+  SELECT id, len(t)::INT AS doc_len, (generate_subscripts(t, 1) - 1)::INT AS pos, unnest(t) AS term
+  FROM (SELECT id, {tokens_sql(f)} AS t FROM articles)) GROUP BY term, id, doc_len""" for f in INDEXED_FIELDS)
+COMPOSED_SEARCH_SQL = f"""SELECT a.id, m.score + coalesce(t.score, 0) + CASE WHEN list_contains(a.tag, 'java') THEN 8 ELSE 0 END AS score
+FROM articles a JOIN ({bm25_sql('articles', 'id', 'content', ['spark', 'cluster'])}) m USING (id)
+LEFT JOIN ({bm25_sql('articles', 'id', 'title', ['java'])}) t USING (id)
+WHERE a.post_date BETWEEN DATE '2018-01-01' AND DATE '2022-12-31' AND a.hidden IS DISTINCT FROM true"""
 MUST_BOTH_SQL = f"""SELECT a.id, a.score + b.score AS score
 FROM ({bm25_sql('articles', 'id', 'content', ['spark'])}) a JOIN ({bm25_sql('articles', 'id', 'title', ['java'])}) b
 USING (id)"""

@@ -3,14 +3,14 @@ changes, bulk import and export, and the highlighted people search."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import day_range, parse_mixed_timestamp
 from quarry.functions.documents import PEOPLE_COLUMNS
-from quarry.functions.text import highlight_terms, literal_tokens, tokens
+from quarry.functions.text import highlight_where, literal_tokens, tokens
 from quarry.operators import aggs, changes, filters, paging
-from quarry.operators.ranking import fuzzy_token_match
+from quarry.operators.ranking import edits_to
 from quarry.plans.sqltext import mixed_ts_sql
 from quarry.session import new_location, read_table
 from quarry.sources import catalog, documents
@@ -81,35 +81,6 @@ def create_collection(spark: SparkSession, base: str) -> DataFrame:
     return spark.table(name)
 
 
-def collection_exists(spark: SparkSession, base: str) -> DataFrame:
-    """Whether collections exist: the person collection once registered, and
-    a name never created."""
-    name = _collection_name("people")
-    missing = _collection_name("never_created")
-    _people(spark, base).createOrReplaceTempView(name)
-    rows = [(name, catalog.table_exists(spark, name)), (missing, catalog.table_exists(spark, missing))]
-    return spark.createDataFrame(rows, "name string, exists boolean")
-
-
-def drop_collection(spark: SparkSession, base: str) -> DataFrame:
-    """Existence of a person collection before creation, after creation and
-    after dropping it."""
-    name = _collection_name("people_collection")
-    states = [("before_create", catalog.table_exists(spark, name))]
-    create_collection_as(spark, base, name)
-    states.append(("after_create", catalog.table_exists(spark, name)))
-    catalog.drop_table(spark, name)
-    states.append(("after_drop", catalog.table_exists(spark, name)))
-    return spark.createDataFrame(states, "stage string, exists boolean")
-
-
-def create_collection_as(spark: SparkSession, base: str, name: str) -> DataFrame:
-    src = _people(spark, base)
-    catalog.create_table(spark, name, src.schema, new_location(spark, name))
-    src.write.insertInto(name)
-    return spark.table(name)
-
-
 # ------------------------------------------------------------ filters ---
 
 def name_prefix(spark: SparkSession, base: str) -> DataFrame:
@@ -279,42 +250,38 @@ def widen_schema_import(spark: SparkSession, base: str) -> DataFrame:
 SEARCH_QUERY = "peazio"
 
 
-def _people_search(spark: SparkSession, base: str, query: str = SEARCH_QUERY):
-    """(matches, scores): people matching the fuzzy name/account search or a
-    substring clause, with per-field highlight terms and clause scores."""
-    p = _people(spark, base).select("id", "name", "account")
-    qterms = literal_tokens(spark, query)
-    fuzzy = fuzzy_token_match(p, "id", ["name", "account"], qterms)
-    needle = query.lower()
-    # Per person and field: the tokens to tag (fuzzy hits), best edit count.
-    per_field = fuzzy.groupBy("id", "field").agg(F.collect_set("term").alias("terms"), F.min("edits").alias("edits"))
-    name_f = per_field.where(F.col("field") == "name").select("id", F.col("terms").alias("name_terms"),
-                                                              F.col("edits").alias("name_edits"))
-    acct_f = per_field.where(F.col("field") == "account").select("id", F.col("terms").alias("acct_terms"),
-                                                                 F.col("edits").alias("acct_edits"))
-    j = p.join(name_f, "id", "left").join(acct_f, "id", "left")
-
-    def contains(toks):
-        return F.filter(toks, lambda t: F.instr(t, needle) > 0)
-
-    acct_sub = F.coalesce(contains(tokens("account")), F.array().cast("array<string>"))
-    empty = F.array().cast("array<string>")
-    j = j.withColumns({
-        "_name_terms": F.coalesce("name_terms", empty),
-        "_acct_terms": F.array_union(F.coalesce("acct_terms", empty), acct_sub),
-        "_a": F.col("name_terms").isNotNull() | F.col("acct_terms").isNotNull(),
-        "_b": F.size(acct_sub) > 0,
-        "_c": F.coalesce(F.instr(F.col("name"), query) > 0, F.lit(False)),
-    })
-    return j.where(F.col("_a") | F.col("_b") | F.col("_c"))
+def _people_search(spark: SparkSession, base: str, query: str = SEARCH_QUERY) -> DataFrame:
+    """People with a name or account token close to the query, an account token
+    that holds it, or a name token that holds it in its own case: both fields
+    with these tokens tagged, the edits of the closest token of each, and
+    whether account or name hold the query."""
+    needle, qterms = query.lower(), literal_tokens(spark, query)
+
+    def edits(token: Column) -> Column:
+        return F.array_min(F.array(*[edits_to(token, q) for q in qterms]))
+
+    def in_name(token: Column) -> Column:
+        return F.contains(token, F.lit(query))
+
+    def in_account(token: Column) -> Column:
+        return F.contains(F.lower(token), F.lit(needle))
+
+    def closest(field: str) -> Column:
+        return F.array_min(F.transform(tokens(field), edits))
+
+    found = _people(spark, base).select(
+        "id", highlight_where("name", lambda t: edits(F.lower(t)).isNotNull() | in_name(t)).alias("name_highlight"),
+        highlight_where("account", lambda t: edits(F.lower(t)).isNotNull() | in_account(t)).alias("account_highlight"),
+        closest("name").alias("name_edits"), closest("account").alias("account_edits"),
+        F.coalesce(F.exists(tokens("account"), in_account), F.lit(False)).alias("in_account"),
+        F.coalesce(in_name(F.col("name")), F.lit(False)).alias("in_name"))
+    return found.where(F.col("name_highlight").isNotNull() | F.col("account_highlight").isNotNull())
 
 
 def search_highlight(spark: SparkSession, base: str) -> DataFrame:
     """Fuzzy search of name and account for 'peazio', or the substring in
     either; matched tokens wrapped in red span tags, original case kept."""
-    m = _people_search(spark, base)
-    return m.select("id", highlight_terms("name", F.col("_name_terms")).alias("name_highlight"),
-                    highlight_terms("account", F.col("_acct_terms")).alias("account_highlight"))
+    return _people_search(spark, base).select("id", "name_highlight", "account_highlight")
 
 
 def search_ranked_page(spark: SparkSession, base: str) -> DataFrame:
@@ -323,18 +290,12 @@ def search_ranked_page(spark: SparkSession, base: str) -> DataFrame:
     Score: the better field's fuzzy closeness (1 - edits / 6 for the best
     token of a field, best field wins) plus 1 for each substring clause that
     holds; ties by id."""
-    m = _people_search(spark, base)
-    n = float(len(SEARCH_QUERY))
-
-    def closeness(e):
-        return F.coalesce(F.lit(1.0) - e / F.lit(n), F.lit(0.0))
-
-    score = (F.greatest(closeness(F.col("name_edits")), closeness(F.col("acct_edits")))
-             + F.col("_b").cast("double") + F.col("_c").cast("double"))
-    scored = m.withColumn("score", score)
+    edits = F.least("name_edits", "account_edits")
+    closeness = F.coalesce(F.lit(1.0) - edits / F.lit(float(len(SEARCH_QUERY))), F.lit(0.0))
+    score = closeness + F.col("in_account").cast("double") + F.col("in_name").cast("double")
+    scored = _people_search(spark, base).withColumn("score", score)
     page = paging.paginate(scored, [F.col("score").desc(), F.col("id").asc()], 0, 10, "rank")
-    return page.select("id", "score", highlight_terms("name", F.col("_name_terms")).alias("name_highlight"),
-                       highlight_terms("account", F.col("_acct_terms")).alias("account_highlight"), "rank")
+    return page.select("id", "score", "name_highlight", "account_highlight", "rank")
 
 
 # ------------------------------------------- reference SQL (DuckDB) ---

@@ -30,7 +30,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     d = tempfile.mkdtemp(prefix="quarry-")
-    spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)
     return d
 
@@ -62,21 +61,6 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(location)
 
 
-def materialize_bucketed(df: DataFrame, name: str, keys: list[str], buckets: int | None = None) -> DataFrame:
-    """Like :func:`materialize`, but the stored rows are bucketed by `keys`
-    (``spark.sql.shuffle.partitions`` buckets unless given).
-
-    Every later aggregate or join on those keys reads the buckets in place,
-    with no further exchange, whichever columns it needs.  The table is
-    registered under a fresh name in the session catalog."""
-    spark = df.sparkSession
-    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    table = f"{name.replace('-', '_')}_{uuid.uuid4().hex[:12]}"
-    (df.write.format("parquet").option("path", new_location(spark, name))
-     .bucketBy(n, *keys).saveAsTable(table))
-    return spark.table(table)
-
-
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "quarry") -> SparkSession:
     """A local session configured the way the jobs expect (UTC, AQE on)."""
     return (SparkSession.builder.master(f"local[{cores}]").appName(app)

@@ -1,5 +1,4 @@
-"""Collections in the catalog: create and load, existence, drop; and the
-multi-collection scan keeps every row."""
+"""A collection created in the catalog and loaded keeps every row."""
 
 from quarry.plans import people
 from quarry.session import read_table
@@ -10,8 +9,3 @@ def test_create_collection_round_trip(spark, odd):
     made = people.create_collection(spark, odd)
     assert same_rows(rows_of_spark(made), rows_of_spark(read_table(spark, odd, "people")))
 
-
-def test_exists_and_drop(spark, odd):
-    assert [r["exists"] for r in people.collection_exists(spark, odd).collect()] == [True, False]
-    stages = {r["stage"]: r["exists"] for r in people.drop_collection(spark, odd).collect()}
-    assert stages == {"before_create": False, "after_create": True, "after_drop": False}

@@ -60,6 +60,9 @@ CASES = [
     (articles.must_spark_and_title_java, articles.MUST_BOTH_SQL),
     (articles.visible_search, articles.VISIBLE_SEARCH_SQL),
     (articles.title_or_content_java, articles.TITLE_OR_CONTENT_SQL),
+    (articles.composed_search, articles.COMPOSED_SEARCH_SQL),
+    (articles.term_index, articles.TERM_INDEX_SQL),
+    (articles.indexed_proximity, articles.PROXIMITY_SQL),
     (articles.best_field, articles.BEST_FIELD_SQL),
     (articles.view_range, articles.VIEW_RANGE_SQL),
     (articles.top_tags, articles.TOP_TAGS_SQL),
