@@ -25,7 +25,7 @@ PEOPLE_DDL = "id string, " + ", ".join(f"{f} {t}" for f, t in PEOPLE_FIELDS)
 _NUMERIC = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
-def _field_checks(fcol: str, typ: str) -> tuple[Column, Column, Column]:
+def field_checks(fcol: str, typ: str) -> tuple[Column, Column, Column]:
     """(present, compatible, typed value) of one field, given the column
     `fcol` holding that field's VARIANT (SQL null when the key is absent)."""
     fv = F.col(fcol)
@@ -43,6 +43,9 @@ def _field_checks(fcol: str, typ: str) -> tuple[Column, Column, Column]:
     elif typ == "double":
         ok = is_null | t.rlike(_NUMERIC)
         val = F.expr(f"try_variant_get(`{fcol}`, '$', 'double')")
+    elif typ == "array<string>":
+        ok = is_null | t.isin("ARRAY<STRING>", "ARRAY<VOID>")
+        val = F.expr(f"try_variant_get(`{fcol}`, '$', 'array<string>')")
     else:
         raise ValueError(f"unsupported field type {typ}")
     ok = F.coalesce(~present | ok, F.lit(False))
@@ -80,7 +83,7 @@ def parse_documents(df: DataFrame, body: str, fields: list[tuple[str, str]] = PE
                         f"{key} not a non-empty string"))
         cols[f"{prefix}{key}"] = F.when(kt == "STRING", kval)
     for name, typ in fields:
-        present, ok, val = _field_checks(fcols[name], typ)
+        present, ok, val = field_checks(fcols[name], typ)
         cols[f"{prefix}{name}"] = val
         cols[f"{prefix}{name}__present"] = F.coalesce(present & is_obj, F.lit(False))
         reasons.append((~ok, f"{name} has incompatible type"))

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import day_range
-from quarry.functions.text import wildcard_to_like
+from quarry.functions.text import whitespace_tokens, wildcard_to_like
 
 
 def term(field: str, value) -> Column:
@@ -56,6 +56,13 @@ def wildcard(field: str, pattern: str) -> Column:
     return F.col(field).like(wildcard_to_like(pattern))
 
 
+def word_wildcard(field: str, pattern: str) -> Column:
+    """Some word of the field fits the wildcard as a whole, case ignored.  Words
+    are runs of characters other than white space; null has none."""
+    like = wildcard_to_like(pattern.lower())
+    return F.coalesce(F.exists(whitespace_tokens(field), lambda w: w.like(like)), F.lit(False))
+
+
 def must_not(pred: Column) -> Column:
     """Negation that keeps rows where the clause is unknown (null field)."""
     return ~F.coalesce(pred, F.lit(False))

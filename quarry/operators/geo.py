@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from quarry.functions.geo import (M_PER_DEG, arc_distance_m, bounding_box, plane_distance_m,
                                   round_half_down, valid_point)
 from quarry.operators.paging import global_rank, top_k, top_k_per_group
+from quarry.session import materialize
 
 ARC = "arc"
 PLANE = "plane"
@@ -112,3 +113,27 @@ def nearby_batch(origins: DataFrame, points: DataFrame, origin_id: str, point_id
     ranked = top_k_per_group(pairs, [origin_id], [F.col("distance").asc(), F.col(point_id).asc()], size,
                              tiebreak_cols=[point_id])
     return ranked.withColumn("distance_m", round_half_down(F.col("distance")))
+
+
+def nearest_join(points: DataFrame, places: DataFrame, point_id: str, place_id: str, reach_m: float,
+                 first_m: float = 20_000.0, kind: str = PLANE) -> DataFrame:
+    """(point_id, place_id, distance) of the nearest place to every point, up to
+    `reach_m` away; ties go to the smaller place_id.
+
+    The search goes outwards: points with a place within `first_m` are settled by
+    the places in that circle, only the others look four times as far, and so on.
+    So each point meets about the places near it and not all in reach.  Both
+    tables need columns lat and lon; invalid positions take no part.
+    """
+    left = points.where(valid_point("lat", "lon")).select(F.col(point_id).alias("_point"), "lat", "lon")
+    origins = places.select(F.col(place_id).alias("_place"), F.col("lat").alias("_olat"), F.col("lon").alias("_olon"))
+    found, radius = None, min(first_m, reach_m)
+    while True:
+        pairs = radius_join(origins, left, radius, kind)
+        best = materialize(pairs.groupBy("_point").agg(F.min(F.struct("distance", "_place")).alias("_best")), "nearest")
+        found = best if found is None else found.unionByName(best)
+        if radius >= reach_m:
+            break
+        left = materialize(left.join(best, "_point", "left_anti"), "not-near")
+        radius = min(4 * radius, reach_m)
+    return found.select(F.col("_point").alias(point_id), F.col("_best._place").alias(place_id), "_best.distance")

@@ -189,8 +189,9 @@ def rank(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *, slop:
          k1: float = K1, b: float = B) -> DataFrame:
     """Score documents against every query of `qtok`.
 
-    Returns (qid, id, match, phrase_freq, least_slop, score) with one row per
-    (query, document) holding at least one query token.  With `slop` the
+    Returns (qid, id, match, phrase_freq, least_slop, score, every_slot) with one
+    row per (query, document) holding at least one query token; `every_slot`
+    tells whether it holds all.  With `slop` the
     sloppy-phrase score is added; without it ``score == match``.
 
     Only terms that some query holds leave the text.  They are written once,
@@ -232,7 +233,8 @@ def rank_places(places: DataFrame, stats: DataFrame, qtok: DataFrame, *, slop: i
         F.first("dl").alias("dl"), F.first("avg_len").alias("avg_len"))
     if slop is None:
         out = match.select("query", "id", "match", F.lit(None).cast("double").alias("phrase_freq"),
-                           F.lit(None).cast("int").alias("least_slop"), F.col("match").alias("score"))
+                           F.lit(None).cast("int").alias("least_slop"), F.col("match").alias("score"),
+                           F.expr("held = n_slots").alias("every_slot"))
     else:
         match = materialize(match, "query-matches")
         # A phrase window needs every slot.  With one slot every occurrence is a
@@ -246,7 +248,8 @@ def rank_places(places: DataFrame, stats: DataFrame, qtok: DataFrame, *, slop: i
                   .withColumn("phrase_freq", F.when(single, F.col("tf").cast("double")).otherwise(F.col("phrase_freq")))
                   .withColumn("least_slop", F.when(single, F.lit(0)).otherwise(F.col("least_slop"))))
         bonus = F.coalesce(phrase_score(F.col("phrase_freq"), k1=k1, b=b), F.lit(0.0))
-        out = joined.select("query", "id", "match", "phrase_freq", "least_slop", (F.col("match") + bonus).alias("score"))
+        out = joined.select("query", "id", "match", "phrase_freq", "least_slop", (F.col("match") + bonus).alias("score"),
+                            F.expr("held = n_slots").alias("every_slot"))
     return slots.select("qid", F.xxhash64("terms").alias("query")).join(out, "query").drop("query")
 
 

@@ -12,8 +12,9 @@ from quarry.functions.text import highlight_terms, literal_tokens, tokens
 from quarry.operators import paging, ranking
 from quarry.operators.clauses import Bool, Holds, Text, bool_search
 from quarry.operators.postings import TermIndex
+from quarry.operators.spelling import closest_words
 from quarry.plans.sqltext import bm25_sql, tokens_sql
-from quarry.session import new_location, read_table
+from quarry.session import materialize, new_location, read_table
 
 FLAGSHIP_QUERY = "java spark"
 FLAGSHIP_SLOP = 50
@@ -165,6 +166,35 @@ def title_highlight(spark: SparkSession, base: str, query: str = "Java") -> Data
     return _articles(spark, base).select("id", hl.alias("title_highlight")).where(F.col("title_highlight").isNotNull())
 
 
+def spelling_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    """Every searched word with the requests and articles that hold it, and the
+    closest word of article content if none does."""
+    def holders(texts: DataFrame, field: str, word: str, count: str) -> DataFrame:
+        words = texts.select(F.explode(F.array_distinct(tokens(field))).alias(word))
+        return words.groupBy(word).agg(F.count(F.lit(1)).alias(count))
+
+    vocabulary = materialize(holders(_articles(spark, base), "content", "term", "articles"), "vocabulary")
+    searched = holders(read_table(spark, base, "search_requests"), "query_text", "token", "requests")
+    counted = materialize(searched.join(vocabulary.withColumnRenamed("term", "token"), "token", "left"), "searched-words")
+    near = closest_words(counted.where("articles is null").select("token"), vocabulary)
+    return counted.join(near, "token", "left").select(
+        "token", "requests", F.coalesce("articles", F.lit(0).cast("long")).alias("articles"), "suggestion", "edits")
+
+
+def search_recall(spark: SparkSession, base: str) -> DataFrame:
+    """For every logged search, the articles that hold any of its words, all of
+    them, and all of them close together."""
+    req = read_table(spark, base, "search_requests").withColumn("words", F.array_distinct(tokens("query_text")))
+    queries = req.select(F.col("request_id").alias("qid"), F.posexplode("words").alias("slot", "term"),
+                         F.size("words").alias("n_slots"))
+    hits = ranking.rank(_articles(spark, base), "id", "content", queries, slop=FLAGSHIP_SLOP)
+    counts = hits.groupBy(F.col("qid").alias("request_id")).agg(
+        F.count(F.lit(1)).alias("any_hits"), F.count_if("every_slot").alias("all_hits"), F.count_if(F.col("phrase_freq") > 0).alias("near_hits"))
+    zero = F.lit(0).cast("long")
+    return req.select("request_id").join(counts, "request_id", "left").select(
+        "request_id", *[F.coalesce(c, zero).alias(c) for c in ("any_hits", "all_hits", "near_hits")])
+
+
 # ---------------------------------------------------------- analytics ---
 
 def view_range(spark: SparkSession, base: str) -> DataFrame:

@@ -74,6 +74,16 @@ def nearest_areas(spark: SparkSession, base: str) -> DataFrame:
                       F.col("rank").cast("int"))
 
 
+def people_per_area(spark: SparkSession, base: str) -> DataFrame:
+    """Every area with the number of located people to whom it is the nearest,
+    at most 1,500 km away by plane distance."""
+    areas = read_table(spark, base, "areas")
+    nearest = geo.nearest_join(_locations(spark, base), areas, "id", "area_id", 1_500_000.0)
+    counts = nearest.groupBy("area_id").agg(F.count(F.lit(1)).alias("people"))
+    return (areas.select("area_id", "complete_path").join(counts, "area_id", "left")
+            .select("area_id", "complete_path", F.coalesce("people", F.lit(0).cast("long")).alias("people")))
+
+
 # ------------------------------------------- reference SQL (DuckDB) ---
 
 _C = ("39.929986", "116.395645")
@@ -107,3 +117,9 @@ NEAREST_AREAS_SQL = f"""SELECT request_id, area_id, complete_path, ceil(d - 0.5)
     WHERE r.lat BETWEEN -90 AND 90 AND r.lon BETWEEN -180 AND 180
       AND a.lat BETWEEN -90 AND 90 AND a.lon BETWEEN -180 AND 180) WHERE d <= 1500000)
 WHERE rank <= 20"""
+PEOPLE_PER_AREA_SQL = """WITH p AS (SELECT id, lat, lon FROM locations WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+a AS (SELECT area_id, lat, lon FROM areas WHERE lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180),
+d AS (SELECT p.id, a.area_id, abs(p.lon - a.lon) AS x, radians(p.lat - a.lat) AS y, cos(radians(p.lat + a.lat) / 2) AS c FROM p, a),
+n AS (SELECT id, min({'d': 6371008.7714 * sqrt((radians(least(x, 360 - x)) * c) ^ 2 + y ^ 2), 'a': area_id}) AS best FROM d GROUP BY id)
+SELECT a.area_id, a.complete_path, count(n.id) AS people FROM areas a
+LEFT JOIN (SELECT id, best.a AS area_id FROM n WHERE best.d <= 1500000) n USING (area_id) GROUP BY ALL"""

@@ -6,11 +6,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import parse_mixed_timestamp, utc_date
+from quarry.functions.dates import parse_mixed_timestamp, utc_date, utc_instant
 from quarry.functions.text import has_token, literal_tokens, tokens
 from quarry.operators import aggs, filters, paging, ranking
 from quarry.plans.sqltext import mixed_ts_sql, tokens_sql
-from quarry.session import new_location, read_table
+from quarry.session import materialize, new_location, read_table
 from quarry.sources.documents import LOG_COLUMNS, ingest_logs, write_table
 
 ENTITY_QUERY = "java 程序员 书 推荐"
@@ -167,9 +167,49 @@ def compound_search_ranked(spark: SparkSession, base: str, q: str = "timeout ret
                       F.col("fields.entity_id").alias("entity_id"), F.col("fields.message").alias("message"), "rank")
 
 
+def incident_search(spark: SparkSession, base: str, size: int = 50) -> DataFrame:
+    """The newest error or warning logs with a code of 500 to 599 but 503, from
+    after 10 March to before 20 March 2024, with the number of all that match."""
+    def word(pattern: str) -> Column:
+        return filters.word_wildcard("message", pattern)
+
+    span = (F.col("log_time") > utc_instant("2024-03-10")) & (F.col("log_time") < utc_instant("2024-03-20"))
+    found = _logs(spark, base).where(span & word("code=5??") & (word("error") | word("warn")) & ~word("code=503"))
+    # Redelivered copies are equal; few rows are left to compare.
+    hits = materialize(_one_per_id(found.select("id", "log_time", "appli_name", "message"),
+                                   ["id", "log_time", "appli_name", "message"]), "incidents")
+    top = paging.top_k(hits, [F.col("log_time").desc(), F.col("id").asc()], size)
+    # The total is a global aggregate: exactly one row.
+    total = hits.agg(F.count(F.lit(1)).alias("total"))
+    return top.join(F.broadcast(total), how="inner", on=F.lit(True)).select(
+        "id", "log_time", "appli_name", "message", "rank", "total")
+
+
+def entity_search(spark: SparkSession, base: str, q: str = "peazoi trudi", entities: str = "e0000001 e0000319",
+                  lo_day: str = "2024-03-05", hi_day: str = "2024-03-20") -> DataFrame:
+    """status 4 AND fuzzy content match AND event time in range AND any of the
+    entity ids; first 100 by id, port, entity_id and message returned."""
+    wanted = F.array(*map(F.lit, literal_tokens(spark, entities)))
+    terms = literal_tokens(spark, q)
+    cheap = (_logs(spark, base).where(filters.term("status", 4))
+             .where(filters.date_range(parse_mixed_timestamp("fields_timestamp"), lo_day, hi_day)
+                    & F.arrays_overlap(tokens("fields.entity_id"), wanted)))
+    fuzzy = F.exists(tokens("content"), lambda t: F.array_min(F.array(
+        *[ranking.edits_to(t, term) for term in terms])).isNotNull())
+    rows = _one_per_id(cheap.where(fuzzy).select("id", "fields"), ["id", "fields"])
+    return paging.top_k(rows, [F.col("id").asc()], 100).select("id", "fields.port", "fields.entity_id", "fields.message")
+
+
 # ------------------------------------------- reference SQL (DuckDB) ---
 
 _ERROR_TOKEN = f"coalesce(list_contains({tokens_sql('message')}, 'error'), false)"
+INCIDENTS_SQL = r"""WITH l AS (SELECT DISTINCT id, log_time, appli_name, message,
+  regexp_extract_all(lower(message), '[^ \t\n\r\f\v]+') AS w FROM logs),
+h AS (SELECT * FROM l WHERE log_time > TIMESTAMP '2024-03-10' AND log_time < TIMESTAMP '2024-03-20'
+  AND len(list_filter(w, lambda x: x LIKE 'code=5__')) > 0 AND list_has_any(w, ['error', 'warn'])
+  AND NOT list_contains(w, 'code=503'))
+SELECT id, log_time, appli_name, message, (row_number() OVER (ORDER BY log_time DESC, id))::INT AS rank,
+       count(*) OVER () AS total FROM h QUALIFY rank <= 50"""
 STATUS_FOUR_SQL = "SELECT id, status, appli_name FROM logs WHERE status = 4"
 CHOSEN_FIELDS_SQL = ("SELECT id, CASE WHEN fields IS NULL THEN NULL ELSE {'port': fields.port, "
                      "'entity_id': fields.entity_id, 'message': fields.message} END AS fields FROM logs")

@@ -73,3 +73,10 @@ def test_json_line_checks(spark):
     got = [(r["d__valid"], r["d_id"], r["d_age"]) for r in df.collect()]
     assert [g[0] for g in got] == [True, False, False, True, False, False, False, False, False, False, False]
     assert got[0][2] == 31
+
+
+@pytest.mark.parametrize("text", ["\t2001-02-03T04:05:06Z\n", "2001-02-03T12:05:06+0800", " 2001-02-03T12:05:06+08\r\n",
+                                  "2001-02-03T00:35:06.000-03:30", "981173106000\x0b"])
+def test_dates_in_white_space_and_with_short_offsets(spark, text):
+    parsed = spark.createDataFrame([(text,)], "t string").select(F.unix_seconds(parse_mixed_timestamp("t")).alias("s"))
+    assert parsed.first()["s"] == 981173106

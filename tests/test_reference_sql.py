@@ -47,6 +47,8 @@ CASES = [
     (locations.by_distance, locations.BY_DISTANCE_SQL),
     (locations.nearby_people, locations.NEARBY_SQL),
     (locations.nearby_people_per_request, locations.NEARBY_PER_REQUEST_SQL),
+    (locations.people_per_area, locations.PEOPLE_PER_AREA_SQL),
+    (logs.incident_search, logs.INCIDENTS_SQL),
     (locations.nearest_areas, locations.NEAREST_AREAS_SQL),
     (articles.content_tokens, articles.CONTENT_TOKENS_SQL),
     (articles.content_term_stats, articles.CONTENT_TERM_STATS_SQL),
