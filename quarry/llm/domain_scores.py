@@ -11,13 +11,17 @@ own, so the models grow with the corpus and no task may hold one whole:
 1. Texts are gathered into blocks, in which words are numbered.
 2. Each block sends its distinct words and pairs with their counts, cut into
    parts by hash.  The task of a part adds up the counts of all blocks and
-   answers each block with the totals of what it sent.
-3. Each block computes the losses of its texts from the answers.
+   answers each block with the totals of what it shares with others.
+3. Each block computes the losses of its texts from its own counts and the answers.
+
+Parts, and then blocks, take turns in a few rounds, so that the shuffled rows of
+one round are gone before the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -93,10 +97,15 @@ class Block:
         n[self.start] = chosen[self.opening].sum()
         return n
 
+    def both_counts(self, first: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """:meth:`counts` for all texts and for those that are a `target`."""
+        return self.counts(np.ones(len(self.pair_at), bool)), self.counts(np.repeat(target, np.diff(first)))
+
 
-def _send_counts(parts: int):
-    """Blocks to one row for each part of the hashes that they hold."""
-    limits = np.array([k * 2**64 // parts for k in range(1, parts)], np.uint64)
+def _send_counts(parts: int, low: int, high: int):
+    """Blocks to one row for each part of the hashes from `low` to below `high`:
+    where its items begin in the block, and their hashes and counts."""
+    limits = np.array([k * 2**64 // parts for k in range(low, min(high + 1, parts))], np.uint64)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,60 +113,70 @@ def _send_counts(parts: int):
                 words, at, first, target = (batch[c][row].values.to_numpy(zero_copy_only=False)
                                             for c in ("words", "at", "first", "target"))
                 block = Block(words, at, first)
-                ends = np.append(np.searchsorted(block.items, limits), len(block.items))
-                some = np.flatnonzero(np.diff(ends, prepend=0))
+                cuts = np.searchsorted(block.items, limits)
+                cuts = np.append(cuts, len(block.items)) if high == parts else cuts
+                some, sent = np.flatnonzero(np.diff(cuts)), slice(cuts[0], cuts[-1])
+                ends = cuts[1:][some] - cuts[0]
                 yield pa.record_batch(
-                    [pa.array(some), pa.array(np.full(len(some), batch["block"][row].as_py())),
-                     _lists(block.items.view(np.int64), ends[some]), _lists(block.counts(np.ones(len(at), bool)).astype(np.int32), ends[some]),
-                     _lists(block.counts(np.repeat(target, np.diff(first))).astype(np.int32), ends[some])],
-                    ["part", "block", "items", "n", "n_target"])
+                    [pa.array(low + some), pa.array(np.full(len(some), batch["block"][row].as_py())),
+                     pa.array(cuts[:-1][some].astype(np.int32)), _lists(block.items.view(np.int64)[sent], ends),
+                     *(_lists(n.astype(np.int32)[sent], ends) for n in block.both_counts(first, target))],
+                    ["part", "block", "begin", "items", "n", "n_target"])
 
     return send
 
 
 def _add_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows sorted by part, with the totals of all blocks in place of their
-    counts.  The first row of each batch also tells how many different words its
-    parts have, and how many running ones in all and in target documents."""
+    """Rows sorted by part to the totals of all blocks, for the items (`at`, their
+    places in the block) of which other blocks have some too.  The first row of
+    each batch also tells how many different words its parts have, and how many
+    running ones in all and in target documents."""
     for sent in whole_groups(batches, "part", 1):
         if not len(sent):
             continue
         lists = sent["items"].combine_chunks()
         items, code = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-        ends = np.cumsum(lists.value_lengths().to_numpy())
+        sizes = lists.value_lengths().to_numpy()
+        ends = np.cumsum(sizes)
+        own = [sent[c].combine_chunks().flatten().to_numpy() for c in ("n", "n_target")]
         is_word = (items & 1).astype(bool)
-        totals = [np.bincount(code, sent[c].combine_chunks().flatten().to_numpy(), len(items)).astype(np.int64)
-                  for c in ("n", "n_target")]
+        totals = [np.bincount(code, n, len(items)).astype(np.int64) for n in own]
+        shared = np.flatnonzero(totals[0][code] != own[0])
+        at = np.arange(len(code)) + np.repeat(sent["begin"].to_numpy() - ends + sizes, sizes)
+        kept = np.searchsorted(shared, ends)
         sums = [np.append(x, np.zeros(len(sent) - 1, np.int64)) for x in (is_word.sum(), *(t[is_word].sum() for t in totals))]
-        yield pa.record_batch([sent["part"].combine_chunks(), sent["block"].combine_chunks(),
-                               *(_lists(t[code], ends) for t in totals), *map(pa.array, sums)],
-                              ["part", "block", "n", "n_target", "words", "running", "running_target"])
+        yield pa.record_batch([sent["block"].combine_chunks(), _lists(at[shared].astype(np.int32), kept),
+                               *(_lists(t[code[shared]], kept) for t in totals), *map(pa.array, sums)],
+                              ["block", "at", "n", "n_target", "words", "running", "running_target"])
 
 
 def _score_blocks(words: int, running: int, running_target: int, weight: float):
-    """Blocks with their answers, in the order of the parts, to the losses of their texts."""
+    """Blocks with the totals of what they share to the losses of their texts."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                hashes, at, first = (batch[c][row].values.to_numpy() for c in ("words", "at", "first"))
-                block, answers = Block(hashes, at, first), dict(zip(("part", "n", "n_target"), batch["answers"][row].values.flatten()))
+                hashes, at, first, target = (batch[c][row].values.to_numpy(zero_copy_only=False)
+                                             for c in ("words", "at", "first", "target"))
+                block = Block(hashes, at, first)
+                shared = dict(zip(("at", "n", "n_target"), batch["shared"][row].values.flatten()))
                 n = np.diff(first).astype(np.int64)
                 losses = []
-                for column, total in (("n_target", running_target), ("n", running)):
-                    count = answers[column].flatten().to_numpy()
+                for count, column, total in zip(block.both_counts(first, target), ("n", "n_target"), (running, running_target)):
+                    count[shared["at"].flatten().to_numpy()] = shared[column].flatten().to_numpy()
                     single = count + 1.0
                     loss = -np.log((count[block.pair] + weight * single[block.word] / (total + words))
                                    / (single[block.before] + weight))
                     sums = np.concatenate([[0.0], np.cumsum(loss[block.pair_at])])
                     losses.append(pa.array(np.diff(sums[first]) / np.maximum(n, 1)))
                 yield pa.record_batch([batch["ids"][row].values, pa.array(n), *losses],
-                                      ["doc_id", "n_words", "target_loss", "background_loss"])
+                                      ["doc_id", "n_words", "background_loss", "target_loss"])
 
     return score
 
 
-def score_documents(docs: DataFrame, is_target: DataFrame, weight: float = 50.0, part_items: int = 1 << 19) -> DataFrame:
+def score_documents(docs: DataFrame, is_target: DataFrame, weight: float = 50.0, part_items: int = 1 << 19,
+                    rounds: int = 4) -> DataFrame:
     """(doc_id, n_words, target_loss, background_loss, score) of every row of `docs`.
 
     `is_target` holds the doc_id of every target document.  Losses are means
@@ -165,36 +184,44 @@ def score_documents(docs: DataFrame, is_target: DataFrame, weight: float = 50.0,
     The chance of a word after another is the count of the pair, smoothed by
     `weight` times the part of the word, counted once more than it occurs, in
     all words; the start of a text counts as a word.  Without target documents
-    the target model is uniform.  `part_items` bounds what one task holds, not
-    what is counted.
+    the target model is uniform.  `part_items` bounds what one task holds, and
+    `rounds` divides what is on disk at a time; neither changes what is counted.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     mark = unused(docs, "target")
     chosen = is_target.select("doc_id").distinct().withColumn(mark, F.lit(True))
-    texts = (docs.join(chosen.hint("merge"), "doc_id", "left")
+    texts = (docs.join(chosen, "doc_id", "left")
              .select("doc_id", "text", F.coalesce(mark, F.lit(False)).alias("target")))
     blocks = materialize(texts.mapInArrow(
         _number_words, f"block long, ids array<{kind}>, target array<boolean>, first array<int>, words array<long>, "
-                       "at array<int>, size long"), "word_blocks")
-    parts = -(-(blocks.agg(F.sum("size")).first()[0] or 1) // part_items)
-    answers = materialize(
+                       "at array<int>, size long"), "word_blocks").withColumn("turn", F.pmod(F.xxhash64("block"), F.lit(rounds)))
+    parts = max(rounds, -(-(blocks.agg(F.sum("size")).first()[0] or 1) // part_items))
+    added = [materialize(
         blocks.select("block", "target", "first", "words", "at")
-        .mapInArrow(_send_counts(parts), "part long, block long, items array<long>, n array<int>, n_target array<int>")
+        .mapInArrow(_send_counts(parts, k * parts // rounds, (k + 1) * parts // rounds),
+                    "part long, block long, begin int, items array<long>, n array<int>, n_target array<int>")
         .repartition("part").sortWithinPartitions("part")
-        .mapInArrow(_add_counts, "part long, block long, n array<long>, n_target array<long>, "
-                                 "words long, running long, running_target long"), "word_counts")
-    sums = [n or 0 for n in answers.agg(F.sum("words"), F.sum("running"), F.sum("running_target")).first()]
-    answered = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("part", "n", "n_target"))).alias("answers"))
-    losses = (blocks.select("block", "ids", "first", "words", "at").join(answered.hint("merge"), "block")
-              .mapInArrow(_score_blocks(*sums, weight),
-                          f"doc_id {kind}, n_words long, target_loss double, background_loss double"))
+        .mapInArrow(_add_counts, "block long, at array<int>, n array<long>, n_target array<long>, "
+                                 "words long, running long, running_target long"), "word_counts") for k in range(rounds)]
+    totals = reduce(DataFrame.unionByName, added)
+    sums = [n or 0 for n in totals.agg(F.sum("words"), F.sum("running"), F.sum("running_target")).first()]
+    totals = totals.withColumn("turn", F.pmod(F.xxhash64("block"), F.lit(rounds)))
     # A block is a row of many megabytes, so Python gets one at a time.
     spark, before = docs.sparkSession, docs.sparkSession.conf.get(BATCH_ROWS)
     spark.conf.set(BATCH_ROWS, "1")
+    losses = []
     try:
-        losses = materialize(losses, "losses")
+        for k in range(rounds):
+            shared = (totals.where(F.col("turn") == k).groupBy("block")
+                      .agg(F.collect_list(F.struct("at", "n", "n_target")).alias("shared")))
+            scored = (blocks.where(F.col("turn") == k).select("block", "ids", "target", "first", "words", "at")
+                      .join(shared.hint("merge"), "block")
+                      .mapInArrow(_score_blocks(*sums, weight),
+                                  f"doc_id {kind}, n_words long, background_loss double, target_loss double"))
+            losses.append(materialize(scored, "losses"))
     finally:
         spark.conf.set(BATCH_ROWS, before)
+    losses = reduce(DataFrame.unionByName, losses).select("doc_id", "n_words", "target_loss", "background_loss")
     return losses.withColumn("score", F.col("background_loss") - F.col("target_loss"))
 
 
