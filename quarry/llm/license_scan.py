@@ -9,7 +9,8 @@ The windows make retrieval sure.  A notice of m shingles that keeps three
 quarters of them after single-word edits, each of which breaks at least four
 neighbours, keeps at least four in a row if m >= 5.  These are a window of the
 text and one of the notice at once, so every band agrees.  Shorter notices are
-looked up by windows of one shingle.
+looked up by windows of one shingle, and notices of fewer than five words by
+their whole word sequence.
 
 Everything happens within a document's row, so nothing is shuffled.
 """
@@ -38,6 +39,23 @@ NOTICES = {
     "BSD conditions": "Redistribution and use in source and binary forms, with or without modification, are permitted "
                       "provided that the following conditions are met",
     "MPL-2.0 header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MIT distribution": "Distributed under the MIT License",
+    "MIT terms": "This project is licensed under the terms of the MIT license",
+    "LGPL header": "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
+    "LGPL mention": "licensed under the GNU Lesser General Public License",
+    "AGPL header": "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
+    "AGPL mention": "licensed under the GNU Affero General Public License",
+    "ISC grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                 "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "zlib grant": "Permission is granted to anyone to use this software for any purpose, including commercial "
+                  "applications, and to alter it and redistribute it freely",
+    "BSL-1.0 mention": "Distributed under the Boost Software License, Version 1.0",
+    "BSD mention": "governed by a BSD-style license that can be found in the LICENSE file",
+    "EPL-2.0 header": "This program and the accompanying materials are made available under the terms of the Eclipse "
+                      "Public License 2.0",
+    "CC0 dedication": "has waived all copyright and related or neighboring rights",
+    "All rights reserved": "All rights reserved",
     "CC BY 4.0 mention": "Licensed under CC BY 4.0",
     "CC BY-SA 4.0 mention": "Licensed under CC BY-SA 4.0",
     "CC BY-NC 4.0 mention": "Licensed under CC BY-NC 4.0",
@@ -53,6 +71,18 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
+def _word_hashes(text: str | Column) -> Column:
+    text = F.col(text) if isinstance(text, str) else text
+    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    return F.transform(words, lambda w: F.xxhash64(w))
+
+
+def _joined(words: Column, size: int) -> Column:
+    """Hashes of all windows of `size` words."""
+    starts = F.slice(words, 1, F.greatest(F.size(words) - (size - 1), F.lit(0)))
+    return F.transform(starts, lambda word, i: F.xxhash64(word, *[F.get(words, i + k) for k in range(1, size)]))
+
+
 def shingles(text: str | Column) -> Column:
     """Hashes of the five-word shingles of a text in order, repeats included.
 
@@ -60,15 +90,7 @@ def shingles(text: str | Column) -> Column:
     punctuation and comment signs within a notice do not matter.  Null and
     texts of fewer than five words have none.
     """
-    text = F.col(text) if isinstance(text, str) else text
-    words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), 0)
-
-    def joined(hashes: Column) -> Column:
-        starts = F.slice(hashes, 1, F.greatest(F.size(hashes) - (SHINGLE_WORDS - 1), F.lit(0)))
-        return F.transform(starts, lambda word, i: F.xxhash64(
-            word, *[F.get(hashes, i + k) for k in range(1, SHINGLE_WORDS)]))
-
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), joined)
+    return _let(_word_hashes(text), lambda words: _joined(words, SHINGLE_WORDS))
 
 
 def window_band(hashes: Column, width: int, band: int) -> Column:
@@ -88,9 +110,9 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, containm
     `docs` and notice that its text holds.
 
     `n_shingles` counts the distinct shingles of the notice, `n_found` those of
-    them in the whole text; their ratio is at least `containment`.  Null and
-    short texts hold no notice, notices of fewer than five words are never
-    found, and repeated rows are reported each.  `notices` becomes part of the
+    them in the whole text; their ratio is at least `containment`.  A notice of
+    fewer than five words is a single shingle.  Null and empty texts hold no
+    notice, and repeated rows are reported each.  `notices` becomes part of the
     query plan: meant for up to some hundred notices.  Other columns of `docs`
     are ignored.
     """
@@ -100,15 +122,26 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, containm
                     .otherwise(F.array().cast("array<long>")) for width, band in widths])
     known = [r.asDict() for r in
              spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(dict(notices))), "map<string, string>")))
-             .select(F.col("key").alias("notice"), F.array_distinct(shingles("value")).alias("shingles"))
-             .where(F.size("shingles") > 0).withColumn("bands", own).collect()]
+             .select(F.col("key").alias("notice"), _word_hashes("value").alias("words"))
+             .select("notice", F.least(F.size("words"), F.lit(SHINGLE_WORDS)).alias("size"),
+                     F.array(*[F.array_distinct(_joined(F.col("words"), k)) for k in range(1, SHINGLE_WORDS + 1)]).alias("joined"))
+             .where("size > 0").select("notice", "size", F.get("joined", F.col("size") - 1).alias("shingles"))
+             .withColumn("bands", own).collect()]
     table = F.from_json(F.lit(json.dumps([r | {"bands": sum(r["bands"], [])} for r in known])),
                         "array<struct<notice: string, shingles: array<long>, bands: array<long>>>")
 
+    def short(words: Column) -> Column:
+        """The notices of fewer than five words among all windows of their size."""
+        found = [F.array().cast("array<long>")]
+        for size in sorted({r["size"] for r in known} - {SHINGLE_WORDS}):
+            values = sorted({v for r in known if r["size"] == size for v in r["shingles"]})
+            found.append(F.filter(_joined(words, size), lambda v: v.isin(values)))
+        return F.array_distinct(F.concat(*found))
+
     def retrieved(hashes: Column) -> Column:
         found = []
         for k, (width, band) in enumerate(widths):
-            values = sorted({v for r in known for v in r["bands"][k]})
+            values = sorted({v for r in known if r["size"] == SHINGLE_WORDS for v in r["bands"][k]})
             found.append(F.filter(window_band(hashes, width, band), lambda v: v.isin(values)))
         return F.array_distinct(F.concat(*found))
 
@@ -119,8 +152,9 @@ def find_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, containm
             F.size(F.array_intersect(t["shingles"], row["hashes"])).cast("long").alias("n_found"),
             F.size(t["shingles"]).cast("long").alias("n_shingles")))
 
-    found = _let(shingles("text"), lambda h: _let(
-        F.struct(h.alias("hashes"), retrieved(h).alias("bands")),
+    both = _let(_word_hashes("text"), lambda w: F.struct(_joined(w, SHINGLE_WORDS).alias("hashes"), short(w).alias("short")))
+    found = _let(both, lambda b: _let(
+        F.struct(F.concat(b["hashes"], b["short"]).alias("hashes"), F.concat(retrieved(b["hashes"]), b["short"]).alias("bands")),
         lambda row: F.when(F.size(row["bands"]) > 0, verified(row))))
     return (docs.select("doc_id", F.inline(found)).withColumn("containment", F.col("n_found") / F.col("n_shingles"))
             .where(F.col("containment") >= containment))

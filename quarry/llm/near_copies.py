@@ -235,10 +235,17 @@ def near_copy_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", s
 
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """`docs`, with their columns, without those that have a near copy with a
-    smaller doc_id in their group."""
+    smaller doc_id in their group.  Of rows with the same doc_id one stays, that
+    with the smallest text."""
     name = unused(docs, "copy_of")
-    copies = near_copy_groups(docs).where("component_id != doc_id").select(F.col("doc_id").alias(name))
-    return docs.join(copies, docs["doc_id"] == copies[name], "left_anti")
+    copies = near_copy_groups(docs).where("component_id != doc_id").select(F.col("doc_id").alias(name)).distinct()
+    kept = docs.join(copies, docs["doc_id"] == copies[name], "left_anti")
+    again = docs.groupBy(F.col("doc_id").alias(name)).count().where(F.col("count") > 1).select(name)
+    same = F.col("doc_id").eqNullSafe(F.col(name))
+    rest = [c for c in docs.columns if c != "doc_id"]
+    one = F.min(F.struct("text", *[c for c in rest if c != "text"])).alias(name)
+    repeated = kept.join(again, same, "left_semi").groupBy("doc_id").agg(one).select("doc_id", f"{name}.*")
+    return kept.join(again, same, "left_anti").unionByName(repeated.select(*docs.columns))
 
 
 def document_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

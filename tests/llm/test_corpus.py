@@ -192,6 +192,13 @@ def test_scores_count_every_word_and_pair(spark, part_items):
         assert [r["target_loss"], r["background_loss"]] == pytest.approx([loss(run, *m) for m in models])
 
 
+def test_one_row_of_each_group_stays(spark):
+    text = " ".join(f"w{k}" for k in range(60))
+    rows = [(4, text), (4, text), (4, text), (9, text + " more"), (5, "other"), (5, "alone"), (6, None), (None, "x"), (None, "x")]
+    kept = near_copies.keep_one_of_each(spark.createDataFrame([(i, t, None, None, None) for i, t in rows], SCHEMA))
+    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.collect()) == [("4", text), ("5", "alone"), ("6", None), ("None", "x")]
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert near_copies.keep_one_of_each(none).count() == 0

@@ -8,17 +8,22 @@ import re
 from quarry.llm.license_scan import NOTICES, find_notices
 
 
-def _shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[k:k + 5]) for k in range(len(words) - 4)}
+def _words(text):
+    return re.findall(r"[^\W_]+", (text or "").lower())
+
+
+def _shingles(text, size):
+    words = _words(text)
+    return {tuple(words[k:k + size]) for k in range(len(words) - size + 1)}
 
 
 def _expected(rows, notices):
     found = {}
     for doc_id, text, *_ in rows:
         for name, notice in notices.items():
-            whole = _shingles(notice)
-            n = len(whole & _shingles(text))
+            size = min(5, len(_words(notice)))
+            whole = _shingles(notice, size)
+            n = len(whole & _shingles(text, size))
             if whole and n >= 0.75 * len(whole):
                 found[doc_id, name] = (n, len(whole))
     return found
@@ -51,4 +56,5 @@ def test_repeated_rows_and_missing_input(spark):
     assert [tuple(r)[:2] for r in find_notices(docs).collect()] == [(None, "MIT mention")] * 2
     assert find_notices(docs, {}).count() == 0
     assert find_notices(docs, {"short": "too short", "none": ""}).count() == 0
+    assert find_notices(docs, {"short": "mit license"}).count() == 2
     assert find_notices(spark.createDataFrame([], schema)).count() == 0
