@@ -183,14 +183,24 @@ def _id_lists(rows: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)))
 
 
+CODED = "struct<ids: array<int>, bytes: binary>"
+
+
+def _with_bytes(coder: ByteCoder, rows: list[bytes]) -> pa.Array:
+    """Ids beside the bytes that they decode to."""
+    decoded = pa.array([coder.decode(np.frombuffer(ids, "<u4")) for ids in rows], pa.binary())
+    return pa.StructArray.from_arrays([_id_lists(rows), decoded], ["ids", "bytes"])
+
+
 def encoded(text: str | Column, ranks: bytes, pattern: str = WORDS_NUMBERS_SIGNS) -> Column:
-    """The token ids (array of int) of a text; a null text has none."""
+    """The token ids of a text and the bytes that they decode to, as a struct
+    (ids, bytes); a null text has none."""
 
     def encode(texts: pa.Array) -> pa.Array:
         coder = _coder(ranks, pattern)
-        return _id_lists([i for _, data, bounds in bytetext.blocks(texts, 1 << 20) for i in coder.encode(data, bounds)])
+        return _with_bytes(coder, [i for _, data, bounds in bytetext.blocks(texts, 1 << 20) for i in coder.encode(data, bounds)])
 
-    return F.arrow_udf(encode, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(encode, CODED).asNondeterministic()(text)
 
 
 def decoded(ids: str | Column, ranks: bytes, pattern: str = WORDS_NUMBERS_SIGNS) -> Column:
@@ -255,7 +265,7 @@ def stitched(coder: ByteCoder, chunks: list[dict], size: int) -> bytes:
 
 
 def encode_long_texts(docs: DataFrame, ranks: bytes, pattern: str, size: int, overlap: int) -> DataFrame:
-    """(doc_id, ids) of texts whose chunks are encoded by different tasks.
+    """(doc_id, ids, bytes) of texts whose chunks are encoded by different tasks.
 
     Equal rows are encoded once and then repeated."""
 
@@ -269,11 +279,11 @@ def encode_long_texts(docs: DataFrame, ranks: bytes, pattern: str, size: int, ov
 
     def stitch(texts: pa.Array) -> pa.Array:
         coder = _coder(ranks, pattern)
-        return _id_lists([stitched(coder, chunks.as_py(), size) for chunks in texts])
+        return _with_bytes(coder, [stitched(coder, chunks.as_py(), size) for chunks in texts])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     chunk = F.arrow_udf(split, "struct<ends: array<int>, counts: array<int>, ids: array<int>>").asNondeterministic()
-    whole = F.arrow_udf(stitch, "array<int>").asNondeterministic()
+    whole = F.arrow_udf(stitch, CODED).asNondeterministic()
     texts = docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
     chunks = (texts.withColumn("digest", F.sha2("text", 256))
               .mapInArrow(_chunks(size, overlap),
@@ -281,13 +291,14 @@ def encode_long_texts(docs: DataFrame, ranks: bytes, pattern: str, size: int, ov
               .repartition("digest", "number").withColumn("c", chunk("body", "last")))
     return (chunks.groupBy("doc_id", "digest", "copies")
             .agg(F.sort_array(F.collect_list(F.struct("number", "body", "c.ends", "c.counts", "c.ids"))).alias("chunks"))
-            .select("doc_id", whole("chunks").alias("ids"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
-            .select("doc_id", "ids"))
+            .select("doc_id", whole("chunks").alias("c"), F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+            .select("doc_id", "c.*"))
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = WORDS_NUMBERS_SIGNS, size: int = 1 << 16,
                      overlap: int = 256) -> DataFrame:
-    """(doc_id, ids): the token ids of every row of `docs`.
+    """(doc_id, ids, bytes): the token ids of every row of `docs` and the bytes
+    that they decode to.
 
     Texts of up to `size` characters are encoded where they are read; longer
     ones are cut into chunks of that size and spread over the tasks.  A null
@@ -296,7 +307,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, pattern: str = WORDS_NUMBERS
     """
     docs = docs.select("doc_id", "text")
     is_long = F.coalesce(F.length("text") > size, F.lit(False))
-    short = docs.where(~is_long).select("doc_id", encoded("text", ranks, pattern).alias("ids"))
+    short = docs.where(~is_long).select("doc_id", encoded("text", ranks, pattern).alias("c")).select("doc_id", "c.*")
     return short.unionByName(encode_long_texts(docs.where(is_long), ranks, pattern, size, overlap))
 
 
@@ -309,4 +320,4 @@ def document_byte_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return coded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(decoded("ids", ranks), 256).alias("decoded_sha256"))
+        F.sha2("bytes", 256).alias("decoded_sha256"))

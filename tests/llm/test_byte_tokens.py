@@ -43,8 +43,8 @@ def test_ids_equal_the_library(docs, ranks, library, size, overlap):
 
 def test_decoding_gives_the_bytes_back(docs, ranks):
     coded = byte_tokens.encode_documents(docs.where("doc_id is not null"), ranks, size=100)
-    for r in coded.select("doc_id", byte_tokens.decoded("ids", ranks).alias("b")).collect():
-        assert bytes(r["b"]) == (TEXTS[r["doc_id"]] or "").encode()
+    for r in coded.select("doc_id", byte_tokens.decoded("ids", ranks).alias("b"), "bytes").collect():
+        assert bytes(r["b"]) == bytes(r["bytes"]) == (TEXTS[r["doc_id"]] or "").encode()
 
 
 def test_null_ids_and_empty_tables(spark, docs, ranks):
