@@ -14,6 +14,10 @@ document with a smaller id.  Strings are found by prefix-free parsing:
    dictionary bring equal strings together and give the first document of each.
 4. The parse, the phrases of each document in order, carries this back to the
    documents.
+
+A trigger with more phrases than one task should hold has its phrases dealt to
+several groups.  Each group settles what it can and passes on the strings of which
+it holds no earlier document, one row for each place; these meet by string.
 """
 
 from __future__ import annotations
@@ -33,6 +37,11 @@ from quarry.session import materialize, read_table
 TRIGGER = 16
 LAST = 2**63 - 1
 PLACE = np.uint64((1 << 26) - 1)
+# A place holds, from the lowest bit: the further starts of the phrase (6 bits), the
+# distance to its trigger (6), its first start (31), its group if the trigger is dealt (20).
+START, GROUP_AT, GROUPS = (1 << 31) - 1, 43, (1 << 20) - 1
+PHRASES = 30_000
+SPAN_NAMES = ["doc", "start", "end", "string"]
 
 
 def _runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -67,9 +76,7 @@ def _joined(start: np.ndarray, end: np.ndarray, owner: np.ndarray) -> tuple[np.n
 
 
 def _parse(length: int):
-    """Texts to triggers (trigger, doc, place).  A place packs the first start
-    of the phrase, the trigger's distance from it and the number of further
-    starts, the last two in 6 bits each.
+    """Texts to triggers (trigger, doc, place).
 
     A phrase that a smaller id of the same batch holds needs no search: it
     becomes part of a finished span (end, doc, -1 - start), so large groups of
@@ -121,7 +128,8 @@ def _phrases(length: int):
                     text = (text.as_py() or "").encode()
                     for place in found.values.to_pylist():
                         size = (place & 63) + length
-                        body = text[place >> 12:(place >> 12) + size]
+                        start = place >> 12 & START
+                        body = text[start:start + size]
                         if len(body) == size:
                             docs.append(doc)
                             places.append(place)
@@ -132,9 +140,9 @@ def _phrases(length: int):
     return cut
 
 
-def first_documents(phrases: pa.Array, doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def first_documents(phrases: pa.Array, doc: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The smallest `doc` of each string of `length` bytes in `phrases`, one
-    string after the other, and where each phrase's strings begin among them."""
+    string after the other, the strings, and where each phrase's begin."""
     coded = phrases.dictionary_encode()
     code, words = coded.indices.to_numpy(), coded.dictionary.cast(pa.large_binary())
     holder = np.full(len(words), LAST)
@@ -152,46 +160,63 @@ def first_documents(phrases: pa.Array, doc: np.ndarray, length: int) -> tuple[np
     new = np.append(True, suffixes[order][1:] != suffixes[order][:-1])
     first = np.empty(len(order), np.int64)
     first[order] = np.minimum.reduceat(holder[owner[order]], np.flatnonzero(new))[np.cumsum(new) - 1]
-    return first, begin[code]
+    return first, suffixes, begin[code]
 
 
 def _resolve(length: int):
-    """Phrases, sorted by trigger, to the spans that smaller ids hold."""
+    """Phrases, sorted by group, to the spans that smaller ids of the group hold.
+    Of dealt triggers, the strings without such an id follow, each with its start."""
 
     def resolve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "trigger", 30_000):
+        for table in whole_groups(batches, "trigger", PHRASES):
             if not len(table):
                 continue
             doc, place = table["doc"].to_numpy(), table["place"].to_numpy()
-            first, begin = first_documents(table["phrase"].combine_chunks(), doc, length)
+            first, strings, begin = first_documents(table["phrase"].combine_chunks(), doc, length)
             counts = (place & 63) + 1
             row = np.repeat(np.arange(len(doc)), counts)
             nth = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
             held = first[begin[row] + nth] < doc[row]
-            start = ((place >> 12)[row] + nth)[held]
-            a, b, owner = _joined(start, start + length, row[held])
-            yield pa.record_batch([pa.array(doc[owner]), pa.array(a), pa.array(b)], ["doc", "start", "end"])
+            start = (place >> 12 & START)[row] + nth
+            a, b, owner = _joined(start[held], start[held] + length, row[held])
+            yield pa.record_batch([pa.array(doc[owner]), pa.array(a), pa.array(b), pa.nulls(len(a), pa.binary())], SPAN_NAMES)
+            open_ = np.flatnonzero(~held & (place >> GROUP_AT > 0)[row])
+            for part in np.array_split(open_, len(open_) // 100_000 + 1):
+                yield pa.record_batch([pa.array(doc[row[part]]), pa.array(start[part]), pa.array(start[part] + length),
+                                       pa.array([x[:length] for x in strings[begin[row[part]] + nth[part]].tolist()],
+                                                pa.binary())], SPAN_NAMES)
 
     return resolve
 
 
-def repeated_spans(docs: DataFrame, length: int = 50) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 50, phrases_a_group: int = PHRASES) -> DataFrame:
     """Spans (doc, start, end), in bytes of the UTF-8 text, of the columns doc
-    and text of `docs` that are to be removed.  Spans may overlap."""
-    rows = docs.mapInArrow(_parse(length), "trigger long, doc long, place long")
+    and text of `docs` that are to be removed.  Spans may overlap.  A trigger with
+    more than `phrases_a_group` phrases is dealt to groups of about that size."""
+    # Finished spans need no partner: mixing their row into the key spreads them.
+    finished, mixed = F.col("place") < 0, F.col("trigger").bitwiseXOR(F.xxhash64("doc", "place"))
+    rows = (docs.mapInArrow(_parse(length), "trigger long, doc long, place long")
+            .withColumn("trigger", F.when(finished, mixed).otherwise(F.col("trigger"))))
     by_trigger = Window.partitionBy("trigger")
+    groups = F.least(F.ceil(F.col("phrases") / phrases_a_group), F.lit(GROUPS))
+    group = F.when(groups > 1, 1 + F.pmod(F.xxhash64("doc", "place"), groups)).otherwise(0)
     shared = materialize(
-        rows.withColumn("first", F.min("doc").over(by_trigger)).withColumn("last", F.max("doc").over(by_trigger))
-        .where("first < last or place < 0")
-        .select("doc", "place", F.when(F.col("place") < 0, F.col("trigger")).alias("end")), "shared_triggers")
+        rows.withColumns({"first": F.min("doc").over(by_trigger), "last": F.max("doc").over(by_trigger),
+                          "phrases": F.count("*").over(by_trigger)})
+        .where(finished | (F.col("first") < F.col("last")))
+        .select("doc", F.when(finished, F.col("place")).otherwise(F.col("place") + F.shiftleft(group, GROUP_AT)).alias("place"),
+                F.when(finished, mixed).alias("end")), "shared_triggers")
     found = shared.where("place >= 0").groupBy("doc").agg(F.collect_list("place").alias("found"))
     phrases = docs.join(found.hint("merge"), "doc").mapInArrow(_phrases(length), "doc long, place long, phrase binary")
     ahead = F.shiftright("place", 6).bitwiseAND(63).cast("int") + 1
-    trigger = F.xxhash64(F.substring("phrase", ahead, F.lit(TRIGGER)))
+    trigger = F.xxhash64(F.substring("phrase", ahead, F.lit(TRIGGER)), F.shiftright("place", GROUP_AT))
     searched = (phrases.repartition(trigger).withColumn("trigger", trigger).sortWithinPartitions("trigger")
-                .mapInArrow(_resolve(length), "doc long, start long, end long"))
-    finished = shared.where("place < 0").select("doc", (-1 - F.col("place")).alias("start"), "end")
-    return materialize(searched.union(finished), "repeated_spans")
+                .mapInArrow(_resolve(length), "doc long, start long, end long, string binary"))
+    spans = materialize(searched.union(shared.where(finished).select(
+        "doc", (-1 - F.col("place")).alias("start"), "end", F.lit(None).cast("binary"))), "repeated_spans")
+    dealt = (spans.where("string is not null").withColumn("first", F.min("doc").over(Window.partitionBy("string")))
+             .where("first < doc"))
+    return spans.where("string is null").select("doc", "start", "end").union(dealt.select("doc", "start", "end"))
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -213,7 +238,8 @@ def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
                                       ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50) -> tuple[DataFrame, str]:
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 50,
+                    phrases_a_group: int = PHRASES) -> tuple[DataFrame, str]:
     """`docs` with one more column, whose name is returned too: a struct
     (n_bytes, n_removed, n_spans, kept_sha256, kept) of each text without its
     repeated bytes.
@@ -225,7 +251,7 @@ def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     """
     result, doc, spans = (unused(docs, n) for n in ("without_repeats", "order_key", "repeated"))
     keyed = docs.withColumn(doc, F.coalesce(F.col(key).cast("long"), F.lit(LAST)))
-    found = (repeated_spans(keyed.select(F.col(doc).alias("doc"), F.col(text).alias("text")), length)
+    found = (repeated_spans(keyed.select(F.col(doc).alias("doc"), F.col(text).alias("text")), length, phrases_a_group)
              .groupBy(F.col("doc").alias(doc)).agg(F.collect_list(F.struct("start", "end")).alias(spans)))
     udf = F.arrow_udf(_cut, "struct<n_bytes: long, n_removed: long, n_spans: long, kept_sha256: string, kept: string>")
     return (keyed.join(found.hint("merge"), doc, "left").withColumn(result, udf.asNondeterministic()(text, F.col(spans)))

@@ -43,8 +43,9 @@ def _by_id(df):
     return {r["doc_id"]: r for r in df.collect()}
 
 
-def test_passages_found_by_brute_force(docs):
-    rows, name = repeats.without_repeats(docs)
+@pytest.mark.parametrize("phrases_a_group", [repeats.PHRASES, 2])
+def test_passages_found_by_brute_force(docs, phrases_a_group):
+    rows, name = repeats.without_repeats(docs.repartition(5), phrases_a_group=phrases_a_group)
     got = {r["doc_id"]: r[name] for r in rows.collect()}
     first = {}
     for r in sorted(docs.collect(), key=lambda r: r["doc_id"]):
