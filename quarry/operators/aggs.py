@@ -3,10 +3,10 @@ and a final aggregate, so a hot bucket never gathers its rows in one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.paging import top_k, top_k_per_group
+from quarry.operators.paging import top_k
 
 
 def terms_agg(df: DataFrame, key: str, size: int = 10, *, distinct_per: str | None = None,
@@ -34,24 +34,30 @@ def metric_stats(df: DataFrame, field: str, prefix: str) -> DataFrame:
                   F.count(field).alias(f"{prefix}_count"), F.count(F.lit(1)).alias("doc_count"))
 
 
-def shard_top_terms(df: DataFrame, key: str, size: int = 10, shards: int = 5, route_col: str | None = None,
-                    shard_size: int | None = None) -> DataFrame:
-    """Top terms computed the way a sharded search server does it.
+# Values that one summary keeps.  A count is off by at most 3.5 / 2^19 (0.0007%) of
+# the rows summarised, and exact while they hold no more different values than this.
+TRACKED = 300_000
+# Values estimated for each place asked for, so that ties are cut by value.
+SPARE = 100
 
-    Rows are routed to `shards` by a hash of `route_col`; every shard keeps
-    its `shard_size` (default size * 1.5 + 10) largest buckets; the union of
-    those lists is the candidate set, whose counts are then summed exactly.
-    Memory is bounded by shards * shard_size buckets, counts of returned
-    buckets are exact, and a bucket is only missed if it is outside the top
-    list of every shard.
-    """
-    shard_size = shard_size or int(size * 1.5 + 10)
-    base = df.where(F.col(key).isNotNull())
-    route = F.col(route_col) if route_col else F.col(key)
-    per_shard = (base.groupBy(F.pmod(F.xxhash64(route), F.lit(shards)).alias("_shard"), key)
-                 .agg(F.count(F.lit(1)).alias("_n")))
-    cands = top_k_per_group(per_shard, ["_shard"], [F.col("_n").desc(), F.col(key).asc()], shard_size,
-                            tiebreak_cols=[key]).select(key).distinct()
-    # Bounded by shards * shard_size rows.
-    exact = base.join(F.broadcast(cands), key, "left_semi").groupBy(key).agg(F.count(F.lit(1)).alias("doc_count"))
-    return top_k(exact, [F.col("doc_count").desc(), F.col(key).asc()], size)
+
+def summarize_terms(df: DataFrame, key: str, by: list[str], tracked: int = TRACKED) -> DataFrame:
+    """One mergeable summary of the most frequent non-null values of `key` for each
+    group: the `by` columns and ``summary``, whose size is bounded whatever the rows."""
+    return (df.where(F.col(key).isNotNull()).groupBy(*by)
+            .agg(F.expr(f"approx_top_k_accumulate(`{key}`, {tracked})").alias("summary")))
+
+
+def merge_summaries(summaries: DataFrame, by: list[str], tracked: int = TRACKED) -> DataFrame:
+    """One summary for each group of `by`, as if its rows had been summarised at once."""
+    return summaries.groupBy(*by).agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"))
+
+
+def summary_top_terms(summaries: DataFrame, key: str, by: list[str], size: int = 10, count: str = "doc_count") -> DataFrame:
+    """The `size` most frequent values of each summary as `key`, with their number and
+    rank 1..size, ties by value."""
+    found = (summaries.select(*by, F.explode(F.expr(f"approx_top_k_estimate(summary, {size * SPARE})")).alias("found"))
+             .select(*by, F.col("found.item").alias(key), F.col("found.count").alias(count)))
+    # At most size * SPARE rows for each summary.
+    rank = F.row_number().over(Window.partitionBy(*by).orderBy(F.col(count).desc(), key))
+    return found.withColumn("rank", rank).where(F.col("rank") <= size)

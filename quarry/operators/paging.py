@@ -67,6 +67,30 @@ def paginate(df: DataFrame, order, from_: int = 0, size: int = 10, ordinal_col:
     return top_k(df, order, size, ordinal_col, from_).withColumn(ordinal_col, F.col(ordinal_col).cast("bigint"))
 
 
+def save_pages(df: DataFrame, order, size: int, location: str) -> DataFrame:
+    """Write `df` in `order`, a total order, as pages of `size` rows at `location`:
+    its columns plus ``page`` and ``line``, both from 1.
+
+    The files follow the order, so their statistics let a reader that goes on after
+    some page skip what lies before it (see `rows_after`)."""
+    at = F.col("place") - 1
+    pages = global_rank(df, order, "place").select(
+        (F.floor(at / size) + 1).alias("page"), (at % size + 1).cast("int").alias("line"), *df.columns)
+    pages.sortWithinPartitions("page", "line").write.parquet(location)
+    return df.sparkSession.read.parquet(location)
+
+
+def rows_after(saved: DataFrame, page: int, line: int) -> DataFrame:
+    """All saved rows after row `line` of page `page`.  The bound on the page reaches
+    the Parquet reader."""
+    return saved.where((F.col("page") >= page) & ((F.col("page") > page) | (F.col("line") > line)))
+
+
+def next_page(saved: DataFrame, page: int, line: int) -> DataFrame:
+    """The rows after row `line` of page `page`, as many as a page holds."""
+    return rows_after(saved, page, line).where((F.col("page") == page) | ((F.col("page") == page + 1) & (F.col("line") <= line)))
+
+
 def top_k_per_group(df: DataFrame, group_cols: list[str], order, k: int, rank_col: str = "rank",
                     tiebreak_cols: list[str] | None = None, salt_buckets: int = SALT_BUCKETS) -> DataFrame:
     """The first k rows of every group by `order` with rank 1..k.

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.dates import day_range, utc_instant
-from quarry.operators import aggs, filters
-from quarry.session import new_location, read_table
+from quarry.functions.dates import day_range, utc_date, utc_instant
+from quarry.operators import aggs, filters, paging
+from quarry.session import materialize, new_location, read_table
 from quarry.sources import documents
 
 
@@ -47,6 +47,26 @@ def export_december_nids(spark: SparkSession, base: str, lo_day: str = "2019-12-
     return documents.read_lines(spark, loc).select(F.col("line").alias("nid"))
 
 
+def week_top_nids(spark: SparkSession, base: str) -> DataFrame:
+    """For every day the ten busiest nids of the seven days up to it.
+
+    One summary a day is saved; a week is merged from seven of them, so a new day
+    costs a scan of that day alone."""
+    t = _intercepts(spark, base).where("nid is not null and intercept_time is not null")
+    days = materialize(aggs.summarize_terms(t.withColumn("day", utc_date("intercept_time")), "nid", ["day"]), "nid-days")
+    reach = F.explode(F.sequence(F.col("day"), F.date_add("day", 6))).alias("day")
+    weeks = aggs.merge_summaries(days.select(reach, "summary").join(days.select("day"), "day", "left_semi"), ["day"])
+    return aggs.summary_top_terms(weeks, "nid", ["day"], 10, "intercepts").select("day", "nid", "intercepts", "rank")
+
+
+def page_export(spark: SparkSession, base: str, size: int = 5000) -> DataFrame:
+    """All intercepts in time order, saved as pages of 5,000.  A reader that stopped
+    goes on with `paging.next_page` or `paging.rows_after`."""
+    t = _intercepts(spark, base).select("intercept_id", "nid", "intercept_time")
+    return paging.save_pages(t, [F.col("intercept_time").asc_nulls_last(), "intercept_id"], size,
+                             new_location(spark, "intercept-pages"))
+
+
 # ------------------------------------------- reference SQL (DuckDB) ---
 
 TOP_NIDS_SQL = """SELECT nid, doc_count, rank::INT AS rank FROM (
@@ -58,3 +78,12 @@ RANGE_SCAN_SQL = ("SELECT intercept_id, nid, intercept_time FROM intercepts WHER
                   "BETWEEN TIMESTAMPTZ '2019-11-20 00:00:00+00' AND TIMESTAMPTZ '2019-12-05 12:00:00+00'")
 DECEMBER_NIDS_SQL = ("SELECT coalesce(nid, '') AS nid FROM intercepts WHERE intercept_time >= "
                      "TIMESTAMPTZ '2019-12-01 00:00:00+00' AND intercept_time < TIMESTAMPTZ '2019-12-21 00:00:00+00'")
+WEEK_TOP_NIDS_SQL = """WITH d AS (
+  SELECT (intercept_time AT TIME ZONE 'UTC')::DATE AS day, nid, count(*) AS n FROM intercepts
+  WHERE nid IS NOT NULL AND intercept_time IS NOT NULL GROUP BY ALL),
+w AS (SELECT e.day, d.nid, sum(d.n)::BIGINT AS intercepts FROM (SELECT DISTINCT day FROM d) e
+  JOIN d ON d.day BETWEEN e.day - 6 AND e.day GROUP BY ALL)
+SELECT day, nid, intercepts, (row_number() OVER (PARTITION BY day ORDER BY intercepts DESC, nid))::INT AS rank
+FROM w QUALIFY rank <= 10"""
+PAGE_EXPORT_SQL = """SELECT (place - 1) // 5000 + 1 AS page, ((place - 1) % 5000 + 1)::INT AS line, intercept_id, nid, intercept_time
+FROM (SELECT *, row_number() OVER (ORDER BY intercept_time NULLS LAST, intercept_id) AS place FROM intercepts)"""

@@ -3,6 +3,8 @@ compound log search."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from quarry.operators import aggs, filters, paging, ranking
 from quarry.plans.sqltext import mixed_ts_sql, tokens_sql
 from quarry.session import materialize, new_location, read_table
 from quarry.sources.documents import LOG_COLUMNS, ingest_logs, write_table
+from quarry.sources.parts import PartedTable
 
 ENTITY_QUERY = "java 程序员 书 推荐"
 
@@ -103,10 +106,33 @@ def entity_half_match(spark: SparkSession, base: str) -> DataFrame:
     return m.where((F.col("matched") >= need) & (F.col("matched") > 0)).select("id", "matched")
 
 
-def top_apps_sharded(spark: SparkSession, base: str) -> DataFrame:
-    """Top ten applications by log count from per-shard top lists."""
-    return aggs.shard_top_terms(_logs(spark, base), "appli_name", 10, shards=5, route_col="id") \
-        .select("appli_name", "doc_count", F.col("rank").cast("int"))
+def top_apps_approximate(spark: SparkSession, base: str) -> DataFrame:
+    """Top ten applications by log count, from summaries of bounded size that each
+    task makes of its rows."""
+    summary = aggs.summarize_terms(_logs(spark, base), "appli_name", [])
+    return aggs.summary_top_terms(summary, "appli_name", []).select("appli_name", "doc_count", "rank")
+
+
+def day_store(spark: SparkSession, base: str, delivered_from: str = "2024-03-25 00:00:00",
+              cleared_day: str = "2024-03-10", cleared_app: str = "gateway-edge") -> DataFrame:
+    """What each day of a log store gained, lost and holds after a late delivery (the
+    logs from `delivered_from` on) was merged into it and one application's logs of
+    one day were deleted.
+
+    The store keeps logs by the UTC day of their event; a change writes files only
+    for the days it touches."""
+    typed = ingest_logs(_logs(spark, base)).withColumn("day", utc_date("event_time"))
+    store = PartedTable(spark, new_location(spark, "log-days"), typed.schema, "day")
+    late = F.col("log_time") >= utc_instant(delivered_from)
+    first = store.add(typed.where(~late), "id")
+    added = store.add(typed.where(late), "id")
+    removed = store.delete((F.col("day") == F.lit(cleared_day).cast("date")) & (F.col("appli_name") == cleared_app))
+    left = store.read().groupBy("day").agg(F.count("*").alias("rows"))
+    counts = [df.select("day", *[(F.col("rows") * int(df is one)).alias(name) for name, one in
+                                 (("logs", left), ("added", added), ("removed", removed))])
+              for df in (first, added, removed, left)]
+    return (reduce(DataFrame.union, counts).groupBy("day")
+            .agg(*[F.sum(c).alias(c) for c in ("logs", "added", "removed")]))
 
 
 # ---------------------------------------------------- compound search ---
@@ -237,5 +263,10 @@ TOP_APPS_SQL = """SELECT appli_name, doc_count, rank::INT AS rank FROM (
   FROM logs WHERE appli_name IS NOT NULL GROUP BY appli_name) WHERE rank <= 10"""
 EVENT_DAYS_SQL = f"""SELECT id, event_time FROM (SELECT id, {mixed_ts_sql('fields_timestamp')} AS event_time FROM logs)
 WHERE event_time >= TIMESTAMP '2024-03-10' AND event_time < TIMESTAMP '2024-03-13'"""
+DAY_STORE_SQL = f"""WITH l AS (SELECT DISTINCT id, appli_name, log_time >= TIMESTAMPTZ '2024-03-25 00:00:00+00' AS late,
+  ({mixed_ts_sql('fields_timestamp')})::DATE AS day FROM logs),
+m AS (SELECT *, coalesce(day = DATE '2024-03-10' AND appli_name = 'gateway-edge', false) AS gone FROM l)
+SELECT day, count(*) FILTER (NOT gone) AS logs, count(*) FILTER (late) AS added, count(*) FILTER (gone) AS removed
+FROM m GROUP BY day"""
 TYPED_LOGS_SQL = f"""SELECT DISTINCT id, status, appli_name, content, message, {mixed_ts_sql('fields_timestamp')} AS event_time,
        log_time, fields FROM logs"""

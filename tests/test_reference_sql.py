@@ -35,9 +35,12 @@ CASES = [
     (logs.status_four_buckets_and_gateway_hits, logs.POST_FILTER_SQL),
     (logs.status_four_page, logs.STATUS_FOUR_PAGE_SQL),
     (logs.entity_half_match, logs.ENTITY_HALF_SQL),
-    (logs.top_apps_sharded, logs.TOP_APPS_SQL),
+    (logs.top_apps_approximate, logs.TOP_APPS_SQL),
+    (logs.day_store, logs.DAY_STORE_SQL),
     (intercepts.top_nids, intercepts.TOP_NIDS_SQL),
     (intercepts.listed_nids, intercepts.LISTED_NIDS_SQL),
+    (intercepts.week_top_nids, intercepts.WEEK_TOP_NIDS_SQL),
+    (intercepts.page_export, intercepts.PAGE_EXPORT_SQL),
     (intercepts.range_scan, intercepts.RANGE_SCAN_SQL),
     (intercepts.export_december_nids, intercepts.DECEMBER_NIDS_SQL),
     (locations.distance_to_center, locations.DISTANCE_TO_CENTER_SQL),

@@ -131,6 +131,20 @@ def test_change_stream_over_many_files_that_cut_batches(spark, base):
         assert same_rows(rows_of_spark(streams.change_apply(spark, root, state)), want)
 
 
+def test_change_stream_folds_each_file_once(spark, base):
+    log = read_table(spark, base, "people_changes")
+    root, state = tempfile.mkdtemp(prefix="tables-", dir="/tmp"), tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    read_table(spark, base, "people").write.parquet(f"{root}/people.parquet")
+    for rest in (1, 0):  # neither half of the log is a piece of it in order
+        log.where(F.col("change_id") % 2 == rest).coalesce(1).write.mode("append").parquet(f"{root}/people_changes.parquet")
+        got = rows_of_spark(streams.change_apply(spark, root, state))
+        files = set(spark.read.parquet(f"{state}/folds").inputFiles())
+        if rest:
+            first = files
+    assert same_rows(got, rows_of_spark(people.apply_changes(spark, base)))
+    assert first < files  # the second run wrote the new changes only
+
+
 def test_daily_counts_over_many_files(spark, base):
     root = _folder_table(spark, base, "intercepts", ["intercept_id"], 3)
     assert same_rows(rows_of_spark(streams.intercept_daily_counts(spark, root)),
