@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.paging import top_k
+from quarry.operators.paging import top_k, top_k_per_group
+from quarry.session import materialize
 
 
 def terms_agg(df: DataFrame, key: str, size: int = 10, *, distinct_per: str | None = None,
@@ -34,6 +35,30 @@ def metric_stats(df: DataFrame, field: str, prefix: str) -> DataFrame:
                   F.count(field).alias(f"{prefix}_count"), F.count(F.lit(1)).alias("doc_count"))
 
 
+def marking_terms(docs: DataFrame, group: str, words: str, marked: str, size: int = 10, least: int = 3) -> DataFrame:
+    """(group, rank, word, marked_docs, docs, score): for every value of `group`, null
+    included, the words that are more common in its marked documents than in all.
+
+    `words` is an array column, in which repeats count once; `marked` is a boolean one.
+    With e and a the parts of the marked and of all documents that hold a word, its
+    score is (e - a) * e / a.  Words in fewer than `least` marked documents take no part.
+    """
+    # A null word stands for the document itself, so one aggregate counts words and documents.
+    each = F.explode(F.concat(F.array(F.lit(None).cast("string")), F.coalesce(F.array_distinct(words), F.array())))
+    counts = materialize(docs.select(group, marked, each.alias("word")).groupBy(group, "word").agg(
+        F.count("*").alias("docs"), F.count_if(marked).alias("marked_docs")), "word-counts")
+    totals = counts.where("word is null and marked_docs > 0").select(
+        F.col(group).alias("_group"), F.col("docs").alias("_docs"), F.col("marked_docs").alias("_marked"))
+    part, overall = F.col("marked_docs") / F.col("_marked"), F.col("docs") / F.col("_docs")
+    # Compared as whole numbers, so that equal parts are never taken for different ones.
+    more = F.col("marked_docs") * F.col("_docs") > F.col("docs") * F.col("_marked")
+    found = (counts.where(F.col("word").isNotNull() & (F.col("marked_docs") >= least))
+             .join(totals, F.col(group).eqNullSafe(F.col("_group"))).where(more)
+             .withColumn("score", (part - overall) * part / overall))
+    return top_k_per_group(found, [group], [F.round("score", 6).desc(), F.col("word").asc()], size, tiebreak_cols=["word"]) \
+        .select(group, "rank", "word", "marked_docs", "docs", "score")
+
+
 # Values that one summary keeps.  A count is off by at most 3.5 / 2^19 (0.0007%) of
 # the rows summarised, and exact while they hold no more different values than this.
 TRACKED = 300_000

@@ -14,8 +14,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.geo import (M_PER_DEG, arc_distance_m, bounding_box, plane_distance_m,
+from quarry.functions.geo import (EARTH_RADIUS_M, M_PER_DEG, arc_distance_m, bounding_box, plane_distance_m,
                                   round_half_down, valid_point)
+from quarry.operators.groups import connected
 from quarry.operators.paging import global_rank, top_k, top_k_per_group
 from quarry.session import materialize
 
@@ -137,3 +138,73 @@ def nearest_join(points: DataFrame, places: DataFrame, point_id: str, place_id:
         left = materialize(left.join(best, "_point", "left_anti"), "not-near")
         radius = min(4 * radius, reach_m)
     return found.select(F.col("_point").alias(point_id), F.col("_best._place").alias(place_id), "_best.distance")
+
+
+def _beyond(low, high, other_low, other_high):
+    """Squared gap between two boxes, each given by its least and greatest corner."""
+    gaps = [F.greatest(other_low[a] - high[a], low[a] - other_high[a], F.lit(0.0)) for a in "xyz"]
+    return gaps[0] * gaps[0] + gaps[1] * gaps[1] + gaps[2] * gaps[2]
+
+
+def groups_within(points: DataFrame, reach_m: float, point_id: str = "id") -> DataFrame:
+    """(point_id, group_id, members): the groups of points that are linked, directly
+    or through others, by steps of at most `reach_m` (inclusive, great circle).
+
+    group_id is the smallest point_id of the group.  Points without a valid position
+    take no part.
+
+    The sphere is cut into cubes small enough that all points of one are linked, so
+    whole cubes are joined and not points, and poles and the date line need no care.
+    Neighbouring cubes are first compared by their outermost points.  Single points
+    are compared only between cubes that are near each other and not yet in one
+    group, and only those within reach of the other cube's points: in crowded places,
+    where most pairs would be, the cubes are in one group by then.
+    """
+    chord = 2 * EARTH_RADIUS_M * math.sin(min(reach_m / (2 * EARTH_RADIUS_M), math.pi / 2))
+    # Margins cover rounding; the arc distance decides in the end.
+    edge, wide = chord / math.sqrt(3) * 0.9999, (chord * 1.0001 + 1e-3) ** 2
+    lat, lon = F.radians("lat"), F.radians("lon")
+    xyz = F.struct((F.cos(lat) * F.cos(lon) * EARTH_RADIUS_M).alias("x"), (F.cos(lat) * F.sin(lon) * EARTH_RADIUS_M).alias("y"),
+                   (F.sin(lat) * EARTH_RADIUS_M).alias("z"))
+    placed = (points.where(valid_point("lat", "lon")).select(F.col(point_id).alias("point"), "lat", "lon", xyz.alias("at"))
+              .withColumn("cube", F.struct(*[F.floor(F.col(f"at.{a}") / edge).alias(a) for a in "xyz"])))
+    spot = F.struct("lat", "lon")
+    outer = [pick(spot, F.col(f"at.{a}")) for a in "xyz" for pick in (F.min_by, F.max_by)]
+    cubes = materialize(placed.groupBy("cube").agg(
+        F.min("point").alias("node"), F.count("*").alias("n"), F.array_distinct(F.array(*outer)).alias("outer"),
+        F.struct(*[F.min(f"at.{a}").alias(a) for a in "xyz"]).alias("low"),
+        F.struct(*[F.max(f"at.{a}").alias(a) for a in "xyz"]).alias("high")), "cubes")
+
+    steps = [(x, y, z) for x in range(-2, 3) for y in range(-2, 3) for z in range(-2, 3) if (x, y, z) > (0, 0, 0)]
+    around = F.array(*[F.struct(*[(F.col(f"cube.{a}") + d).alias(a) for a, d in zip("xyz", step)]) for step in steps])
+    mine = cubes.select(F.struct("node", "cube", "outer", "low", "high").alias("a"), F.explode(around).alias("cube"))
+    pairs = mine.join(cubes.select("cube", F.struct("node", "cube", "outer", "low", "high").alias("b")), "cube").select("a", "b")
+    pairs = pairs.where(_beyond(F.col("a.low"), F.col("a.high"), F.col("b.low"), F.col("b.high")) <= wide)
+    touching = F.exists("a.outer", lambda p: F.exists("b.outer", lambda q: arc_distance_m(
+        p["lat"], p["lon"], q["lat"], q["lon"]) <= reach_m))
+    pairs = materialize(pairs.withColumn("linked", touching), "near-cubes")
+    links = pairs.where("linked").select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    roots = connected(links)
+
+    def root_of(df: DataFrame, node: str, name: str) -> DataFrame:
+        named = roots.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
+        return df.join(named, F.col(node) == F.col("_node"), "left").withColumn(name, F.coalesce("_root", F.col(node))).drop("_node", "_root")
+
+    apart = root_of(root_of(pairs.where("not linked"), "a.node", "ra"), "b.node", "rb").where("ra != rb")
+
+    def facing(own: str, other: str) -> DataFrame:
+        """The different positions of one cube of each pair within reach of the other cube's points."""
+        near = _beyond(F.col("at"), F.col("at"), F.col(f"{other}.low"), F.col(f"{other}.high")) <= wide
+        sides = apart.select(F.col(f"{own}.cube").alias("cube"), "a", "b")
+        return (placed.join(sides, "cube").where(near)
+                .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"), F.col("lat").alias(f"{own}_lat"), F.col("lon").alias(f"{own}_lon"))
+                .distinct())
+
+    met = (facing("a", "b").join(facing("b", "a"), ["a", "b"])
+           .where(arc_distance_m("a_lat", "a_lon", "b_lat", "b_lon") <= reach_m).select("a", "b").distinct())
+    # The stars found so far stand for all links between them.
+    roots = connected(met.union(roots))
+    grouped = materialize(root_of(cubes.select("cube", "node", "n"), "node", "group_id"), "cube-groups")
+    sizes = grouped.groupBy("group_id").agg(F.sum("n").alias("members"))
+    return (placed.select("point", "cube").join(grouped.select("cube", "group_id"), "cube").join(sizes, "group_id")
+            .select(F.col("point").alias(point_id), "group_id", "members"))

@@ -12,6 +12,7 @@ from quarry.functions.text import highlight_terms, literal_tokens, tokens
 from quarry.operators import paging, ranking
 from quarry.operators.clauses import Bool, Holds, Text, bool_search
 from quarry.operators.postings import TermIndex
+from quarry.operators.related import related
 from quarry.operators.spelling import closest_words
 from quarry.plans.sqltext import bm25_sql, tokens_sql
 from quarry.session import materialize, new_location, read_table
@@ -195,6 +196,11 @@ def search_recall(spark: SparkSession, base: str) -> DataFrame:
         "request_id", *[F.coalesce(c, zero).alias(c) for c in ("any_hits", "all_hits", "near_hits")])
 
 
+def related_articles(spark: SparkSession, base: str) -> DataFrame:
+    """For every article the five others most like it by its 25 most characteristic words."""
+    return related(_articles(spark, base), "id", "content")
+
+
 # ---------------------------------------------------------- analytics ---
 
 def view_range(spark: SparkSession, base: str) -> DataFrame:
@@ -261,6 +267,17 @@ PROXIMITY_SUMMARY_SQL = f"SELECT count(*) AS total, max(score) AS max_score FROM
 TERM_INDEX_SQL = " UNION ALL ".join(f"""SELECT '{f}' AS field, term, id, list(pos ORDER BY pos) AS positions, doc_len FROM (
   SELECT id, len(t)::INT AS doc_len, (generate_subscripts(t, 1) - 1)::INT AS pos, unnest(t) AS term
   FROM (SELECT id, {tokens_sql(f)} AS t FROM articles)) GROUP BY term, id, doc_len""" for f in INDEXED_FIELDS)
+RELATED_SQL = f"""WITH d AS (SELECT id, {tokens_sql('content')} AS toks FROM articles),
+st AS (SELECT count(*)::DOUBLE AS n, avg(len(toks)) AS avgdl FROM d WHERE len(toks) > 0),
+tf AS (SELECT id, term, count(*) AS tf, any_value(dl) AS dl
+       FROM (SELECT id, len(toks) AS dl, unnest(toks) AS term FROM d) GROUP BY id, term),
+w AS (SELECT term, count(*) AS df, ln(1 + ((SELECT n FROM st) - count(*) + 0.5) / (count(*) + 0.5)) AS idf FROM tf GROUP BY term),
+p AS (SELECT id, term, tf * idf AS weight,
+             idf * tf * 2.2 / (tf + 1.2 * (0.25 + 0.75 * dl / (SELECT avgdl FROM st))) AS part FROM tf JOIN w USING (term) WHERE df > 1),
+k AS (SELECT id, term FROM p QUALIFY row_number() OVER (PARTITION BY id ORDER BY weight DESC, term) <= 25),
+s AS (SELECT k.id, p.id AS related_id, sum(part) AS score FROM k JOIN p USING (term) WHERE k.id <> p.id GROUP BY ALL)
+SELECT id, (row_number() OVER (PARTITION BY id ORDER BY round(score, 6) DESC, related_id))::INT AS rank, related_id, score
+FROM s QUALIFY rank <= 5"""
 COMPOSED_SEARCH_SQL = f"""SELECT a.id, m.score + coalesce(t.score, 0) + CASE WHEN list_contains(a.tag, 'java') THEN 8 ELSE 0 END AS score
 FROM articles a JOIN ({bm25_sql('articles', 'id', 'content', ['spark', 'cluster'])}) m USING (id)
 LEFT JOIN ({bm25_sql('articles', 'id', 'title', ['java'])}) t USING (id)

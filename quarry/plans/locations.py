@@ -74,6 +74,12 @@ def nearest_areas(spark: SparkSession, base: str) -> DataFrame:
                       F.col("rank").cast("int"))
 
 
+def people_groups(spark: SparkSession, base: str) -> DataFrame:
+    """The group of every located person: people at most 80 m apart, directly or
+    through others, with the number of people in it."""
+    return geo.groups_within(_locations(spark, base), 80.0).withColumnRenamed("members", "people")
+
+
 def people_per_area(spark: SparkSession, base: str) -> DataFrame:
     """Every area with the number of located people to whom it is the nearest,
     at most 1,500 km away by plane distance."""

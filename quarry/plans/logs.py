@@ -113,6 +113,15 @@ def top_apps_approximate(spark: SparkSession, base: str) -> DataFrame:
     return aggs.summary_top_terms(summary, "appli_name", []).select("appli_name", "doc_count", "rank")
 
 
+def error_words(spark: SparkSession, base: str) -> DataFrame:
+    """For every application the ten words that mark the content of its error logs,
+    compared with all its logs."""
+    # Redelivered copies are equal, so distinct rows are logs.
+    logs = _logs(spark, base).select("id", "appli_name", "content", has_token("message", "error").alias("error")).distinct()
+    found = aggs.marking_terms(logs.withColumn("words", tokens("content")), "appli_name", "words", "error")
+    return found.select("appli_name", "rank", "word", F.col("marked_docs").alias("error_logs"), F.col("docs").alias("logs"), "score")
+
+
 def day_store(spark: SparkSession, base: str, delivered_from: str = "2024-03-25 00:00:00",
               cleared_day: str = "2024-03-10", cleared_app: str = "gateway-edge") -> DataFrame:
     """What each day of a log store gained, lost and holds after a late delivery (the
@@ -236,6 +245,15 @@ h AS (SELECT * FROM l WHERE log_time > TIMESTAMP '2024-03-10' AND log_time < TIM
   AND NOT list_contains(w, 'code=503'))
 SELECT id, log_time, appli_name, message, (row_number() OVER (ORDER BY log_time DESC, id))::INT AS rank,
        count(*) OVER () AS total FROM h QUALIFY rank <= 50"""
+ERROR_WORDS_SQL = f"""WITH l AS (SELECT DISTINCT id, appli_name, content, {_ERROR_TOKEN} AS error FROM logs),
+t AS (SELECT appli_name, count(*) AS n, count(*) FILTER (error) AS ne FROM l GROUP BY appli_name),
+w AS (SELECT appli_name, error, unnest(list_distinct({tokens_sql('content')})) AS word FROM l),
+c AS (SELECT appli_name, word, count(*) FILTER (error) AS error_logs, count(*) AS logs FROM w GROUP BY appli_name, word),
+s AS (SELECT c.*, error_logs / ne AS e, logs / n AS a, (e - a) * e / a AS score
+      FROM c JOIN t ON c.appli_name IS NOT DISTINCT FROM t.appli_name
+      WHERE error_logs >= 3 AND error_logs * n > logs * ne)
+SELECT appli_name, (row_number() OVER (PARTITION BY appli_name ORDER BY round(score, 6) DESC, word))::INT AS rank,
+       word, error_logs, logs, score FROM s QUALIFY rank <= 10"""
 STATUS_FOUR_SQL = "SELECT id, status, appli_name FROM logs WHERE status = 4"
 CHOSEN_FIELDS_SQL = ("SELECT id, CASE WHEN fields IS NULL THEN NULL ELSE {'port': fields.port, "
                      "'entity_id': fields.entity_id, 'message': fields.message} END AS fields FROM logs")

@@ -231,6 +231,13 @@ def change_outcomes(spark: SparkSession, base: str) -> DataFrame:
     return changes.change_outcomes(_people(spark, base), log)
 
 
+def version_history(spark: SparkSession, base: str) -> DataFrame:
+    """Every state of every person under the change log, written as a table from which
+    `changes.as_of` reads the people as they were after any batch."""
+    log = changes.parse_change_log(_changes(spark, base))
+    return documents.write_table(changes.version_history(_people(spark, base), log), new_location(spark, "people-versions"))
+
+
 def export_json(spark: SparkSession, base: str) -> DataFrame:
     """People written as JSON lines (null fields omitted); returns each
     written line with its key."""

@@ -69,6 +69,8 @@ CASES = [
     (articles.term_index, articles.TERM_INDEX_SQL),
     (articles.indexed_proximity, articles.PROXIMITY_SQL),
     (articles.best_field, articles.BEST_FIELD_SQL),
+    (articles.related_articles, articles.RELATED_SQL),
+    (logs.error_words, logs.ERROR_WORDS_SQL),
     (articles.view_range, articles.VIEW_RANGE_SQL),
     (articles.top_tags, articles.TOP_TAGS_SQL),
     (articles.tag_values, articles.TAG_VALUES_SQL),
