@@ -238,9 +238,13 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     smaller doc_id in their group.  Of rows with the same doc_id one stays, that
     with the smallest text."""
     name = unused(docs, "copy_of")
+    # Both lists of keys are written first: while they are short, Spark then knows it and
+    # leaves the texts where they are.
     copies = near_copy_groups(docs).where("component_id != doc_id").select(F.col("doc_id").alias(name)).distinct()
+    copies = materialize(copies, "copies")
     kept = docs.join(copies, docs["doc_id"] == copies[name], "left_anti")
     again = docs.groupBy(F.col("doc_id").alias(name)).count().where(F.col("count") > 1).select(name)
+    again = materialize(again, "repeated-keys")
     same = F.col("doc_id").eqNullSafe(F.col(name))
     rest = [c for c in docs.columns if c != "doc_id"]
     one = F.min(F.struct("text", *[c for c in rest if c != "text"])).alias(name)
