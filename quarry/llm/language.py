@@ -198,7 +198,7 @@ def _held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def keep_known_language(docs: DataFrame, strangest: float = 1.5) -> DataFrame:
+def keep_known_language(docs: DataFrame, strangest: float = 2.0) -> DataFrame:
     """The rows of `docs`, with their columns, that are text in a learned language.
 
     Dropped are null texts, texts without a letter, and those that need more than
