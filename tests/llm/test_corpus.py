@@ -10,11 +10,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm import (domain_scores, language, near_copies, packing, pieces, quality_rules, repeats, sharding,
                         top_scores)
+from quarry.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -208,3 +210,11 @@ def test_empty_tables(spark):
     assert sharding.shard_documents(none, 4).count() == 0
     assert domain_scores.score_documents(none, none).count() == 0
     assert packing.pack_documents(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).count() == 0
+
+
+def test_blocks_of_words_are_written_in_small_row_groups(spark):
+    # Readers hold a row group at a time.
+    wide = spark.range(0, 12, 1, 1).select("id", F.transform(F.sequence(F.lit(1), F.lit(300_000)), lambda k: F.xxhash64(k, "id")).alias("words"))
+    (file,) = materialize(wide, "wide", **domain_scores.SMALL_GROUPS).inputFiles()
+    groups = pq.ParquetFile(file.removeprefix("file://")).metadata
+    assert max(groups.row_group(k).total_byte_size for k in range(groups.num_row_groups)) < 1 << 24
