@@ -238,6 +238,23 @@ def rank_best(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, k: i
     return _over_query_blocks(docs, id_col, text_col, qtok, answer, f"query long, id {kind}, score double", block_postings)
 
 
+def count_hits(docs: DataFrame, id_col: str, text_col: str, qtok: DataFrame, *, slop: int,
+               block_postings: int = BLOCK_POSTINGS) -> DataFrame:
+    """(qid, any_hits, all_hits, near_hits): how many documents of :func:`rank` hold a token
+    of the query, every token, and every token within `slop` moves.  Queries without a
+    hit drop out."""
+    def answer(postings: pa.Table, queries: pa.Table) -> pa.Table:
+        block, slots = Block(postings), queries["words"].combine_chunks().value_lengths().to_numpy()
+        found = [(row, np.count_nonzero(held), np.count_nonzero(held == slots[row]), 0 if freq is None else np.count_nonzero(freq))
+                 for row, _, held, freq in _block_matches(block, postings, queries, slop)]
+        rows, *counts = np.array(found, np.int64).reshape(-1, 4).T
+        return pa.table([queries["query"].take(pa.array(rows)), *map(pa.array, counts)], ["query", *names])
+
+    names = ["any_hits", "all_hits", "near_hits"]
+    counts = _over_query_blocks(docs, id_col, text_col, qtok, answer, "query long, any_hits long, all_hits long, near_hits long", block_postings)
+    return counts.groupBy("qid").agg(*[F.sum(n).alias(n) for n in names])
+
+
 def _block_matches(block: Block, postings: pa.Table, queries: pa.Table, slop: int):
     """(row, match, held, phrase_freq) of each query with a hit in the block, the last
     three for every document; phrase_freq is None if no document holds every slot."""

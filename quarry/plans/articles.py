@@ -188,9 +188,7 @@ def search_recall(spark: SparkSession, base: str) -> DataFrame:
     req = read_table(spark, base, "search_requests").withColumn("words", F.array_distinct(tokens("query_text")))
     queries = req.select(F.col("request_id").alias("qid"), F.posexplode("words").alias("slot", "term"),
                          F.size("words").alias("n_slots"))
-    hits = ranking.rank(_articles(spark, base), "id", "content", queries, slop=FLAGSHIP_SLOP)
-    counts = hits.groupBy(F.col("qid").alias("request_id")).agg(
-        F.count(F.lit(1)).alias("any_hits"), F.count_if("every_slot").alias("all_hits"), F.count_if(F.col("phrase_freq") > 0).alias("near_hits"))
+    counts = ranking.count_hits(_articles(spark, base), "id", "content", queries, slop=FLAGSHIP_SLOP).withColumnRenamed("qid", "request_id")
     zero = F.lit(0).cast("long")
     return req.select("request_id").join(counts, "request_id", "left").select(
         "request_id", *[F.coalesce(c, zero).alias(c) for c in ("any_hits", "all_hits", "near_hits")])

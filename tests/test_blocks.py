@@ -45,3 +45,11 @@ def test_best_hits_equal_those_of_the_full_ranking(spark, docs, queries):
     assert [r[:3] for r in got] == [r[:3] for r in want]
     assert [r["score"] for r in got] == pytest.approx([r["score"] for r in want])
     assert written <= docs.select(F.explode(F.array_distinct(F.split("text", " ")))).count()
+
+
+def test_hit_counts_equal_those_of_the_full_ranking(spark, docs, queries):
+    hits = ranking.rank(docs, "id", "text", queries, slop=5)
+    want = hits.groupBy("qid").agg(F.count("*"), F.count_if("every_slot"), F.count_if(F.col("phrase_freq") > 0))
+    got, written = _written_rows(spark, lambda: ranking.count_hits(docs, "id", "text", queries, slop=5, block_postings=700))
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want.collect()))
+    assert written <= docs.select(F.explode(F.array_distinct(F.split("text", " ")))).count()
