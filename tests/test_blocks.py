@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import ranking
 from quarry.operators.paging import top_k_per_group
+from quarry.operators.related import related
 from quarry.session import shared_dir
 
 
@@ -53,3 +54,12 @@ def test_hit_counts_equal_those_of_the_full_ranking(spark, docs, queries):
     got, written = _written_rows(spark, lambda: ranking.count_hits(docs, "id", "text", queries, slop=5, block_postings=700))
     assert sorted(map(tuple, got)) == sorted(map(tuple, want.collect()))
     assert written <= docs.select(F.explode(F.array_distinct(F.split("text", " ")))).count()
+
+
+def test_related_documents_do_not_depend_on_blocks(spark, docs):
+    want = sorted(related(docs, "id", "text").collect())
+    got, written = _written_rows(spark, lambda: related(docs, "id", "text", block_postings=700))
+    got.sort()
+    assert [r[:3] for r in got] == [r[:3] for r in want]
+    assert [r["score"] for r in got] == pytest.approx([r["score"] for r in want])
+    assert written <= docs.select(F.explode(F.array_distinct(F.split("text", " ")))).count()
