@@ -1,6 +1,7 @@
 """Streaming jobs: fed in several files, stopped, fed more and resumed from
 the same checkpoint, their final results equal the batch jobs."""
 
+import os
 import tempfile
 
 import pytest
@@ -151,6 +152,14 @@ def test_daily_counts_over_many_files(spark, base):
                      rows_of_spark(streams.intercept_daily_counts(spark, base)))
 
 
+@pytest.mark.parametrize("job, name, order, checkpoint", [
+    (streams.log_hourly_counts, "logs", "id", "checkpoint")])
+def test_small_files_share_a_micro_batch(spark, base, job, name, order, checkpoint):
+    root, state = _folder_table(spark, base, name, [order], 5), tempfile.mkdtemp(prefix="state-", dir="/tmp")
+    assert same_rows(rows_of_spark(job(spark, root, state)), rows_of_spark(job(spark, base)))
+    assert [n for n in os.listdir(f"{state}/{checkpoint}/commits") if n.isdigit()] == ["0"]
+
+
 def test_empty_stream_gives_an_empty_table(spark, base):
     root = tempfile.mkdtemp(prefix="tables-", dir="/tmp")
     read_table(spark, base, "logs").limit(0).write.parquet(f"{root}/logs.parquet")
