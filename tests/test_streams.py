@@ -155,7 +155,8 @@ def test_daily_counts_over_many_files(spark, base):
 @pytest.mark.parametrize("job, name, order, checkpoint", [
     (streams.log_hourly_counts, "logs", "id", "checkpoint"),
     (streams.intercept_daily_counts, "intercepts", "intercept_id", "checkpoint"),
-    (streams.json_import, "people_json", "line_no", "checkpoint-winners")])
+    (streams.json_import, "people_json", "line_no", "checkpoint-winners"),
+    (streams.log_ingest, "logs", "id", "checkpoint")])
 def test_small_files_share_a_micro_batch(spark, base, job, name, order, checkpoint):
     root, state = _folder_table(spark, base, name, [order], 5), tempfile.mkdtemp(prefix="state-", dir="/tmp")
     assert same_rows(rows_of_spark(job(spark, root, state)), rows_of_spark(job(spark, base)))
