@@ -26,6 +26,9 @@ occurrences of query terms only, never by pairing occurrences.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -67,7 +70,7 @@ def term_frequencies(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def stats_from_frequencies(tf: DataFrame) -> DataFrame:
-    """One row: n_docs and avg_len from a term-frequency table."""
+    """One row: n_docs and avg_len from rows with the id and length (dl) of their document."""
     per_doc = tf.groupBy("id").agg(F.first("dl").alias("dl"))
     return per_doc.agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avg_len"))
 
@@ -437,18 +440,25 @@ def swap_edit_distance(col: Column, term: str, max_edits: int) -> Column:
     return F.least(*parts) if len(parts) > 1 else parts[0]
 
 
-def edits_to(term: Column, query_term: str) -> Column:
-    """Edits between `term` and a query token, null beyond AUTO fuzziness.
+def may_match(term: Column, query_term: str) -> Column:
+    """A cheap test that every term within AUTO fuzziness of a query token passes.
 
-    Spark's thresholded ``levenshtein`` (a swap counts two there) is a cheap
-    pre-filter: an edit distance of k with swaps implies a plain one of at
-    most 2k.  Only the survivors get the swap-aware distance.
+    Spark's thresholded ``levenshtein`` counts a swap as two edits: an edit
+    distance of k with swaps implies a plain one of at most 2k.
     """
     k = auto_edits(len(query_term))
+    if k == 0:
+        return term == query_term
+    return (F.abs(F.length(term) - len(query_term)) <= k) & (F.levenshtein(term, F.lit(query_term), 2 * k) >= 0)
+
+
+def edits_to(term: Column, query_term: str) -> Column:
+    """Edits between `term` and a query token, null beyond AUTO fuzziness.
+    Only terms that pass the cheap test get the swap-aware distance."""
+    k = auto_edits(len(query_term))
     if k == 0:
         return F.when(term == query_term, F.lit(0))
-    near = (F.abs(F.length(term) - len(query_term)) <= k) & (F.levenshtein(term, F.lit(query_term), 2 * k) >= 0)
-    edits = F.when(near, swap_edit_distance(term, query_term, k))
+    edits = F.when(may_match(term, query_term), swap_edit_distance(term, query_term, k))
     return F.when(edits <= k, edits)
 
 
@@ -472,13 +482,20 @@ def fuzzy_rank(docs: DataFrame, id_col: str, text_col: str, query_terms: list[st
                max_expansions: int = 50, k1: float = K1, b: float = B) -> DataFrame:
     """(id, score): per query token the best held expansion scores
     bm25(term) * (1 - edits / min(len(query token), len(term))); scores add
-    over query tokens.  Vocabulary, statistics and term frequencies all come
-    from one term-frequency table."""
-    tf_all = term_frequencies(docs, id_col, text_col)
-    stats = stats_from_frequencies(tf_all)
-    exp = fuzzy_expansions(tf_all.select("term").distinct(), query_terms, max_expansions)
+    over query tokens.
+
+    Only terms that may be close to a query token leave their row, so no task
+    counts all words of its documents.  They are written once, with the
+    document's length; the exact distance is taken once for each term."""
+    near = materialize(doc_tokens(docs, id_col, text_col).select(
+        "id", F.size("toks").alias("dl"),
+        F.filter("toks", lambda t: reduce(or_, [may_match(t, q) for q in query_terms], F.lit(False))).alias("terms")), "near-terms")
+    stats = stats_from_frequencies(near.where("dl > 0"))
+    held = near.select("id", "dl", F.explode("terms").alias("term"))
+    exp = fuzzy_expansions(held.select("term").distinct(), query_terms, max_expansions)
     # At most max_expansions rows per query token: bounded, safe to broadcast.
-    tf = tf_all.join(F.broadcast(exp.select("term").distinct()), "term", "left_semi")
+    tf = (held.join(F.broadcast(exp.select("term").distinct()), "term", "left_semi")
+          .groupBy("id", "term").agg(F.count(F.lit(1)).alias("tf"), F.first("dl").alias("dl")))
     dfs = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
     w = dfs.join(F.broadcast(stats), how="inner", on=F.lit(True)) \
         .select("term", idf(F.col("n_docs"), F.col("df")).alias("idf"), "avg_len")

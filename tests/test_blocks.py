@@ -1,4 +1,4 @@
-"""Searches over blocks of documents: equal to scoring every pair, without writing the pairs."""
+"""Searches that write no row for each pair of a query or a word with a document, and their scores."""
 
 import os
 import random
@@ -63,3 +63,10 @@ def test_related_documents_do_not_depend_on_blocks(spark, docs):
     assert [r[:3] for r in got] == [r[:3] for r in want]
     assert [r["score"] for r in got] == pytest.approx([r["score"] for r in want])
     assert written <= docs.select(F.explode(F.array_distinct(F.split("text", " ")))).count()
+
+
+def test_fuzzy_ranking_writes_no_row_for_each_word(spark, docs):
+    exact = {r["id"]: r["score"] for r in ranking.search(spark, docs, "id", "text", "all").collect()}
+    got, written = _written_rows(spark, lambda: ranking.fuzzy_rank(docs, "id", "text", ["alll"]))  # one edit from "all"
+    assert {r["id"]: r["score"] for r in got} == pytest.approx({i: score * 2 / 3 for i, score in exact.items()})
+    assert written <= docs.count()
